@@ -36,6 +36,15 @@ def months_between_text(start: Column, end: Column) -> Column:
     return month_index(end) - month_index(start)
 
 
+def month_start_sequence(first: Column, last: Column) -> Column:
+    """Array of the first days of every month from ``first`` to ``last`` (``yyyy-MM``) inclusive."""
+    start = F.to_date(F.concat(first, F.lit("-01")))
+    end = F.to_date(F.concat(last, F.lit("-01")))
+    return F.when(start <= end, F.sequence(start, end, F.expr("INTERVAL 1 MONTH"))).otherwise(
+        F.array().cast("array<date>")
+    )
+
+
 def month_sequence(first: Column, last: Column) -> Column:
     """Array of every ``yyyy-MM`` from ``first`` to ``last`` inclusive (empty when ``last`` < ``first``)."""
     start = F.to_date(F.concat(first, F.lit("-01")))

@@ -42,19 +42,29 @@ def count_forces(spark: SparkSession, data_dir: str, output_root: str | None = N
     return spark.read.schema("forces BIGINT").json(path)
 
 
+def publish_stats(
+    spark: SparkSession,
+    stops: DataFrame,
+    root: str,
+    as_of: dt.date | None = None,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Publish force statistics of ``stops`` under ``root/<as-of month>``; return the published lines
+    read back with their label, force id, document text and typed values."""
+    label = snapshot_label(as_of or dt.date.today())
+    path = sink_snapshot(ops.stats_document(ops.force_stats(stops)), root, label, overwrite=overwrite)
+    lines = spark.read.text(path).select(F.col("value").alias("line"))
+    return parse_stats_lines(lines).select(F.lit(label).alias("label"), F.col("line").alias("document"), "*")
+
+
 def publish_stats_snapshot(
     spark: SparkSession,
     data_dir: str,
     as_of: dt.date | None = None,
     overwrite: bool = False,
     output_root: str | None = None,
-    stops: DataFrame | None = None,
 ) -> DataFrame:
     """Publish force statistics as JSON documents under the as-of month; return what was published."""
-    label = snapshot_label(as_of or dt.date.today())
     root = output_root or run_dir(spark, "publish_stats_snapshot")
-    stops = stops if stops is not None else read_table(spark, data_dir, STOP_HISTORY)
-    path = sink_snapshot(ops.stats_document(ops.force_stats(stops)), root, label, overwrite=overwrite)
-    lines = spark.read.text(path)
-    parsed = parse_stats_lines(lines.select(F.col("value").alias("line")))
-    return parsed.select(F.lit(label).alias("label"), "force_id", F.col("line").alias("document"))
+    published = publish_stats(spark, read_table(spark, data_dir, STOP_HISTORY), root, as_of, overwrite)
+    return published.select("label", "force_id", "document")
