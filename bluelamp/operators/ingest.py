@@ -102,9 +102,9 @@ def defining_runs(parsed: DataFrame) -> DataFrame:
     )
 
 
-def clean_records(rows: DataFrame) -> DataFrame:
-    """Explode usable fetches into the six store columns; provenance comes from the fetch."""
-    exploded = rows.select("force_id", "month", F.explode("recs").alias("r"))
+def clean_records(rows: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Explode usable fetches into the six store columns (plus ``keep``); provenance comes from the fetch."""
+    exploded = rows.select("force_id", "month", *keep, F.explode("recs").alias("r"))
     r = F.col("r")
     return exploded.select(
         "force_id",
@@ -113,6 +113,7 @@ def clean_records(rows: DataFrame) -> DataFrame:
         fill_unknown(r.getItem("officer_defined_ethnicity")).alias("officer_defined_ethnicity"),
         fill_unknown(r.getItem("age_range")).alias("age_range"),
         classify_outcome(r.getItem("outcome")).alias("outcome_class"),
+        *keep,
     )
 
 
