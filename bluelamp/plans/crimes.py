@@ -156,3 +156,11 @@ SELECT o.crime_id, o.category_code, o.category_name, o.date, o.person_id,
 FROM crime_outcomes o JOIN crime_reports c ON c.id = o.crime_id
 WHERE c.id IN (SELECT id FROM ({CRIMES_NEAR_DEFAULT_POINT_SQL}))
 """
+
+
+def crime_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 5, iterations: int = 10) -> DataFrame:
+    from bluelamp.operators.clustering import crime_hotspot_clusters as clusters
+    from bluelamp.session import shared_dir
+
+    shared_dir(spark)
+    return clusters(_crimes(spark, data_dir), k, iterations)

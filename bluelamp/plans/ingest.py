@@ -112,3 +112,12 @@ def monthly_refresh(
         spark, scan_store(spark, store), f"{root}/spark-output", as_of=as_of, overwrite=overwrite
     )
     return published.select("force_id", *stats_ops.STATS_COLUMNS)
+
+
+def fetch_and_store_payloads(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
+    """Fetch each request once, write the answers under ``root/payloads`` and return them."""
+    from bluelamp.sources.fetch import fetch_payloads
+
+    path = f"{root}/payloads"
+    fetch_payloads(requests).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)

@@ -68,3 +68,13 @@ def publish_stats_snapshot(
     root = output_root or run_dir(spark, "publish_stats_snapshot")
     published = publish_stats(spark, read_table(spark, data_dir, STOP_HISTORY), root, as_of, overwrite)
     return published.select("label", "force_id", "document")
+
+
+def outcome_class_model(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Train the outcome model on the stop store, save it, and return held-out metrics."""
+    from bluelamp.operators.model import outcome_class_model as fit_and_score
+    from bluelamp.session import shared_dir
+
+    shared_dir(spark)
+    root = output_root or run_dir(spark, "outcome_class_model")
+    return fit_and_score(read_table(spark, data_dir, STOP_HISTORY), model_path=f"{root}/model")
