@@ -91,8 +91,14 @@ def merge_month_into_history(spark: SparkSession, data_dir: str, output_root: st
 
 
 def refresh_stats_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Force statistics over the history with each ingested month replaced (one lazy plan)."""
-    merged = ops.merge_months(read_table(spark, data_dir, "stop_history"), ops.ingest_stop_month(_parsed(spark, data_dir)))
+    """Force statistics over the history with each ingested month replaced.
+
+    Payloads are parsed once and checkpointed: both the set of replaced months and the new
+    rows come from that copy, so bodies are not parsed twice.
+    """
+    shared_dir(spark)
+    parsed = _parsed(spark, data_dir).select("run_id", "run_at", "force_id", "month", "status", "recs").checkpoint()
+    merged = ops.merge_months(read_table(spark, data_dir, "stop_history"), ops.ingest_stop_month(parsed))
     return stats_ops.force_stats(merged)
 
 
