@@ -127,7 +127,7 @@ def _polygon_sql(poly) -> str:
         if alat == blat:
             continue
         terms.append(
-            f"CASE WHEN ((lat > {alat}) <> (lat > {blat})) AND "
+            f"CASE WHEN (({alat} > lat) <> ({blat} > lat)) AND "
             f"({alng} + (lat - {alat}) * ({blng} - ({alng})) / ({blat} - {alat}) > lng) THEN 1 ELSE 0 END"
         )
     return " + ".join(terms)
