@@ -308,3 +308,27 @@ GROUP BY ALL
 APPROX_DISTINCT_STREETS_SQL = """
 SELECT month, count(DISTINCT street_id) AS streets FROM crime_reports GROUP BY month
 """
+
+
+def crime_outcome_mix(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
+    """Per crime category, how its outcome rows split over outcome categories (share in percent).
+
+    Outcome rows are first counted per (crime, outcome category), so the join to crimes carries
+    one row per pair instead of every repeated outcome row.
+    """
+    per_crime = outcomes.groupBy("crime_id", "category_code").agg(F.count(F.lit(1)).alias("n"))
+    crime_side = crimes.select(F.col("id").alias("crime_id"), "category")
+    mix = per_crime.join(crime_side, on="crime_id", how="inner").groupBy("category", "category_code").agg(
+        F.sum("n").alias("outcomes")
+    )
+    return mix.withColumn(
+        "share", F.col("outcomes") * F.lit(100.0) / F.sum("outcomes").over(Window.partitionBy("category"))
+    )
+
+
+CRIME_OUTCOME_MIX_SQL = """
+SELECT c.category, o.category_code, count(*) AS outcomes,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY c.category) AS share
+FROM crime_outcomes o JOIN crime_reports c ON c.id = o.crime_id
+GROUP BY c.category, o.category_code
+"""

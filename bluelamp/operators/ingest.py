@@ -324,3 +324,40 @@ SELECT f.id AS force_id, span.month
 FROM force_directory f, span
 WHERE NOT EXISTS (SELECT 1 FROM stop_history h WHERE h.force_id = f.id AND h.month = span.month)
 """
+
+
+def stop_location_density(parsed: DataFrame, per_degree: int = 100) -> DataFrame:
+    """Stops per month and grid cell, from the records each month's defining run keeps.
+
+    Only records whose location carries decimal latitude and longitude text are placed; cells
+    are computed exactly on that text, as for crimes.
+    """
+    from bluelamp.functions.geo import grid_cell, placed
+
+    usable = parsed.where(F.col("status") == OK)
+    chosen = usable.join(F.broadcast(defining_runs(parsed)), on=["month", "run_at", "run_id"], how="left_semi")
+    records = flatten_stop_records(chosen)
+    cells = records.where(placed(F.col("latitude"), F.col("longitude"))).select(
+        "month", grid_cell(F.col("latitude"), per_degree).alias("lat_cell"),
+        grid_cell(F.col("longitude"), per_degree).alias("lng_cell"),
+    )
+    return cells.groupBy("month", "lat_cell", "lng_cell").agg(F.count(F.lit(1)).alias("stops"))
+
+
+STOP_LOCATION_DENSITY_SQL = f"""
+WITH {_INGESTED_SQL},
+located AS (
+  SELECT s.month, e.elem -> 'location' ->> 'latitude' AS lat, e.elem -> 'location' ->> 'longitude' AS lng
+  FROM statuses s JOIN best b ON b.month = s.month AND b.run_id = s.run_id
+  JOIN elements e ON e.fetch_id = s.fetch_id
+  WHERE s.status = 'ok'
+)
+SELECT month,
+       CAST(floor(CAST(lat AS DECIMAL(38, 12)) * 100) AS BIGINT) AS lat_cell,
+       CAST(floor(CAST(lng AS DECIMAL(38, 12)) * 100) AS BIGINT) AS lng_cell,
+       count(*) AS stops
+FROM located
+WHERE regexp_full_match(lat, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+  AND regexp_full_match(lng, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
+GROUP BY ALL
+"""

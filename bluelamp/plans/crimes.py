@@ -164,3 +164,7 @@ def crime_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 5, itera
 
     shared_dir(spark)
     return clusters(_crimes(spark, data_dir), k, iterations)
+
+
+def crime_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.crime_outcome_mix(_outcomes(spark, data_dir), _crimes(spark, data_dir))

@@ -127,3 +127,7 @@ def fetch_and_store_payloads(spark: SparkSession, requests: DataFrame, root: str
     path = f"{root}/payloads"
     fetch_payloads(requests).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+def stop_location_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.stop_location_density(_parsed(spark, data_dir))
