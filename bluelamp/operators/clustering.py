@@ -21,16 +21,13 @@ def placed_points(crimes: DataFrame) -> DataFrame:
     )
 
 
-def seed_centres(points: DataFrame, k: int, buckets: int = 64) -> DataFrame:
+def seed_centres(points: DataFrame, k: int) -> DataFrame:
     """The ``k`` densest grid cells of each month (ties by cell), as starting centres."""
     cells = points.groupBy(
         "month", F.floor(F.col("lat") * 100).alias("cy"), F.floor(F.col("lng") * 100).alias("cx")
     ).agg(F.count(F.lit(1)).alias("n"), F.avg("lat").alias("lat"), F.avg("lng").alias("lng"))
     order = [F.col("n").desc(), F.col("cy"), F.col("cx")]
-    local = cells.withColumn("b", F.pmod(F.xxhash64("cy", "cx"), F.lit(buckets))).withColumn(
-        "r", F.row_number().over(Window.partitionBy("month", "b").orderBy(*order))
-    ).where(F.col("r") <= k)
-    ranked = local.withColumn("cluster", F.row_number().over(Window.partitionBy("month").orderBy(*order)) - 1)
+    ranked = cells.withColumn("cluster", F.row_number().over(Window.partitionBy("month").orderBy(*order)) - 1)
     return ranked.where(F.col("cluster") < k).select("month", F.col("cluster").cast("int"), "lat", "lng")
 
 

@@ -2,7 +2,8 @@
 
 Filters are column predicates applied before any join; joins between crimes and outcomes are
 equi-joins on the crime id (crime ids are unique, so outcomes never multiply). Per-month
-rankings first aggregate, then rank within hash buckets, so no month's streets meet in one task.
+rankings aggregate first and keep a partial top-k per partition before the shuffle by month,
+so no month's streets meet in one task.
 """
 
 from __future__ import annotations
@@ -197,11 +198,12 @@ def orphan_outcomes(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
     return per_crime.join(crimes.select(F.col("id").alias("crime_id")), on="crime_id", how="left_anti")
 
 
-def street_hotspots(crimes: DataFrame, top: int = 10, buckets: int = 64) -> DataFrame:
+def street_hotspots(crimes: DataFrame, top: int = 10) -> DataFrame:
     """The ``top`` streets by crimes in each month (ties by street id), with the least street name.
 
-    Ranking runs twice: within (month, hash bucket of street) and then over the bucket winners,
-    so a month's final window holds at most ``top * buckets`` rows.
+    Streets are aggregated per month first; the rank filter lets Spark insert a partial
+    group limit before the shuffle by month, so each month's final window receives at most
+    ``top`` rows from every partition, however many streets the month has.
     """
     per_street = (
         crimes.where(F.col("street_id").isNotNull())
@@ -209,11 +211,7 @@ def street_hotspots(crimes: DataFrame, top: int = 10, buckets: int = 64) -> Data
         .agg(F.count(F.lit(1)).alias("crimes"), F.min("street_name").alias("street_name"))
     )
     order = [F.col("crimes").desc(), F.col("street_id").asc()]
-    bucket = F.pmod(F.xxhash64("street_id"), F.lit(buckets))
-    local = per_street.withColumn("bucket", bucket).withColumn(
-        "r", F.row_number().over(Window.partitionBy("month", "bucket").orderBy(*order))
-    ).where(F.col("r") <= top)
-    ranked = local.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(*order)))
+    ranked = per_street.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(*order)))
     return ranked.where(F.col("rank") <= top).select("month", "rank", "street_id", "street_name", "crimes")
 
 
