@@ -140,17 +140,29 @@ def crime_counts_by_category_month(crimes: DataFrame) -> DataFrame:
     return crimes.groupBy("month", "category").agg(F.count(F.lit(1)).alias("crimes"))
 
 
+def _crime_months(crimes: DataFrame) -> DataFrame:
+    return crimes.select(F.col("id").alias("crime_id"), "category", F.col("month").alias("crime_month"))
+
+
 def _lags(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
-    crime_side = crimes.select(F.col("id").alias("crime_id"), "category", F.col("month").alias("crime_month"))
-    joined = outcomes.select("crime_id", "date").join(crime_side, on="crime_id", how="inner")
+    """One row per outcome row whose crime exists: its crime's category and the lag in months."""
+    joined = outcomes.select("crime_id", "date").join(_crime_months(crimes), on="crime_id", how="inner")
     return joined.select("category", months_between_text(F.col("crime_month"), F.col("date")).alias("lag"))
 
 
 def outcome_lag_by_category(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
-    """Per crime category: outcomes and their lag in calendar months after the crime's month."""
-    return _lags(outcomes, crimes).groupBy("category").agg(
-        F.count(F.lit(1)).alias("outcomes"),
-        F.avg("lag").alias("mean_lag"),
+    """Per crime category: outcomes and their lag in calendar months after the crime's month.
+
+    Outcome rows are counted per (crime, outcome month) before the join, so a crime with very
+    many outcome rows reaches the join as a handful of weighted rows.
+    """
+    weighted = outcomes.groupBy("crime_id", "date").agg(F.count(F.lit(1)).alias("n"))
+    joined = weighted.join(_crime_months(crimes), on="crime_id", how="inner").withColumn(
+        "lag", months_between_text(F.col("crime_month"), F.col("date"))
+    )
+    return joined.groupBy("category").agg(
+        F.sum("n").alias("outcomes"),
+        (F.sum(F.col("lag") * F.col("n")) / F.sum(F.when(F.col("lag").isNotNull(), F.col("n")))).alias("mean_lag"),
         F.min("lag").cast("int").alias("min_lag"),
         F.max("lag").cast("int").alias("max_lag"),
     )
@@ -186,7 +198,7 @@ def latest_outcome_per_crime(outcomes: DataFrame) -> DataFrame:
 
 
 def crimes_without_outcome(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
-    ids = outcomes.select(F.col("crime_id").alias("id"))
+    ids = outcomes.select(F.col("crime_id").alias("id")).distinct()
     return crimes.select("id", "category", "month").join(ids, on="id", how="left_anti")
 
 

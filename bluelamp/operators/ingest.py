@@ -40,8 +40,15 @@ def _has_key(key: str):
     return lambda record: F.map_contains_key(record, F.lit(key))
 
 
-def parse_payloads(payloads: DataFrame) -> DataFrame:
-    """Add ``n_elements`` (null unless the body is a JSON array), ``recs`` and ``status``."""
+def parse_payloads(payloads: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Add ``n_elements`` (null unless the body is a JSON array), ``recs`` and ``status``.
+
+    Payload rows are few and heavy (a body holds a force's whole month), and a Parquet row
+    group cannot be split, so rows are first spread by ``fetch_id`` over ``parallelism``
+    partitions (default: the cluster's cores); parsing then runs on every core.
+    """
+    n = parallelism or payloads.sparkSession.sparkContext.defaultParallelism
+    payloads = payloads.repartition(n, "fetch_id")
     body = F.col("body")
     n = F.json_array_length(body)
     recs = F.when(n.isNotNull(), F.from_json(body, RECORDS_SCHEMA))

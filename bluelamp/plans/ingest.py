@@ -19,8 +19,13 @@ DEFAULT_LAST_MONTH = "2019-12"
 DEFAULT_TEMPLATE = "https://data.police.uk/api/stops-force?force={force}&date={month}"
 
 
-def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.parse_payloads(read_table(spark, data_dir, "stop_payloads"))
+def _parsed(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
+    """Parsed payloads; checkpointed when a job reads them twice, so bodies are parsed once."""
+    parsed = ops.parse_payloads(read_table(spark, data_dir, "stop_payloads"))
+    if reused:
+        shared_dir(spark)
+        parsed = parsed.drop("body").checkpoint()
+    return parsed
 
 
 def payload_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +37,7 @@ def flatten_stop_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.ingest_run_report(_parsed(spark, data_dir))
+    return ops.ingest_run_report(_parsed(spark, data_dir, reused=True))
 
 
 def reporting_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +66,7 @@ def ingest_into_store(spark: SparkSession, payloads: DataFrame, store: str, stat
     same copy even if a task is retried. Returns the ingested stop rows.
     """
     shared_dir(spark)
-    parsed = ops.parse_payloads(payloads).checkpoint()
+    parsed = ops.parse_payloads(payloads).drop("body").checkpoint()
     sink_statuses(ops.payload_statuses(parsed), statuses)
     ingested = ops.ingest_stop_month(parsed)
     sink_month(ingested, store)
@@ -96,8 +101,7 @@ def refresh_stats_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     Payloads are parsed once and checkpointed: both the set of replaced months and the new
     rows come from that copy, so bodies are not parsed twice.
     """
-    shared_dir(spark)
-    parsed = _parsed(spark, data_dir).select("run_id", "run_at", "force_id", "month", "status", "recs").checkpoint()
+    parsed = _parsed(spark, data_dir, reused=True)
     merged = ops.merge_months(read_table(spark, data_dir, "stop_history"), ops.ingest_stop_month(parsed))
     return stats_ops.force_stats(merged)
 
@@ -130,4 +134,4 @@ def fetch_and_store_payloads(spark: SparkSession, requests: DataFrame, root: str
 
 
 def stop_location_density(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.stop_location_density(_parsed(spark, data_dir))
+    return ops.stop_location_density(_parsed(spark, data_dir, reused=True))
