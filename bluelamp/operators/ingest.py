@@ -165,6 +165,19 @@ def reporting_months(payloads: DataFrame, lag: int = 2) -> DataFrame:
     )
 
 
+def tag_provenance(records: DataFrame, force_id, month) -> DataFrame:
+    """Stamp records with the requested force and month (values or columns), not the record's own."""
+    def as_column(value):
+        return value if isinstance(value, Column) else F.lit(value)
+
+    return records.withColumns({"force_id": as_column(force_id), "month": as_column(month)})
+
+
+def project_stops(df: DataFrame) -> DataFrame:
+    """Keep the six store columns, in store order."""
+    return df.select(*STOP_COLUMNS)
+
+
 def stop_record_anomalies(parsed: DataFrame) -> DataFrame:
     """Per parseable fetch: records, timestamps outside the requested month, missing locations and
     records without the ethnicity key; counted with array functions, no explode."""

@@ -64,3 +64,26 @@ def read_snapshot_lines(spark: SparkSession, root: str, folders: list[str] | Non
                    F.element_at(F.split(file_path, "/"), -1))
     return spark.read.text(globs).select(rel.alias("path"), F.lit(None).cast("int").alias("line_no"),
                                          F.col("value").alias("line"))
+
+
+def scan_latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """The newest complete ``yyyy-MM`` folder under ``root``, every part file, as typed per-force rows.
+
+    Completion is the ``_SUCCESS`` marker; folders without it and job folders such as
+    ``get-forces`` never qualify. No rows when no folder qualifies.
+    """
+    from bluelamp.operators.snapshots import STATS_FIELDS, parse_stats_lines
+
+    folders = complete_month_folders(spark, root)
+    if not folders:
+        return spark.createDataFrame([], "folder STRING, force_id STRING, total_starts_and_stops BIGINT, "
+                                         "total_outcomes BIGINT, person_search_percentage DOUBLE, "
+                                         "vehicle_search_percentage DOUBLE, person_vehicle_search_percentage DOUBLE")
+    latest = folders[-1]
+    lines = read_snapshot_lines(spark, root, [latest]).where(F.col("line").isNotNull())
+    return parse_stats_lines(lines).select(F.lit(latest).alias("folder"), *STATS_FIELDS)
+
+
+def scan_named_result(spark: SparkSession, root: str, name: str, schema: str) -> DataFrame:
+    """A named job's JSON result: every part file of ``root/name`` (the marker is skipped)."""
+    return spark.read.schema(schema).json(f"{root.rstrip('/')}/{name}")
