@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bluelamp.operators import ingest as ops
 from bluelamp.operators import stats as stats_ops
 from bluelamp.plans.stats import publish_stats
-from bluelamp.session import run_dir, shared_dir
+from bluelamp.functions.months import snapshot_label
+from bluelamp.session import path_exists, run_dir, shared_dir
 from bluelamp.sources.stop_store import scan_store, sink_month, sink_statuses
 from bluelamp.sources.tables import read_table
 
@@ -115,11 +116,14 @@ def monthly_refresh(
 ) -> DataFrame:
     """The monthly job: ingest, replace months in the store, recompute and publish statistics."""
     root = output_root or run_dir(spark, "monthly_refresh")
+    label = snapshot_label(as_of or dt.date.today())
+    if not overwrite and path_exists(spark, f"{root}/spark-output/{label}"):
+        raise FileExistsError(f"snapshot {label} is already published under {root}/spark-output")
     store = f"{root}/stops"
     load_history_into_store(spark, read_table(spark, data_dir, "stop_history"), store)
     ingest_into_store(spark, read_table(spark, data_dir, "stop_payloads"), store, f"{root}/statuses")
     published = publish_stats(
-        spark, scan_store(spark, store), f"{root}/spark-output", as_of=as_of, overwrite=overwrite
+        spark, scan_store(spark, store), f"{root}/spark-output", as_of=as_of or dt.date.today(), overwrite=overwrite
     )
     return published.select("force_id", *stats_ops.STATS_COLUMNS)
 

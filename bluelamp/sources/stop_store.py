@@ -34,5 +34,11 @@ def scan_store(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sink_statuses(statuses: DataFrame, root: str) -> None:
-    """Append per-fetch statuses, partitioned by month for cheap per-month audits."""
-    statuses.write.mode("append").partitionBy("month").parquet(root)
+    """Write per-fetch statuses partitioned by ingest run; re-ingesting a run replaces only its own
+    partition, so repeating a job never duplicates statuses."""
+    (
+        statuses.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("run_id")
+        .parquet(root)
+    )

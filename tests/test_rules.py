@@ -255,3 +255,20 @@ def test_approx_distinct_streets_small_months_exact(spark):
     df = spark.createDataFrame(rows, "month STRING, street_id INT")
     got = rows_of_spark(crime_ops.approx_distinct_streets(df))
     assert got == [("2019-01", 50), ("2019-02", 50), ("2019-03", 0)]
+
+
+def test_monthly_refresh_twice_with_overwrite_changes_nothing(spark, scratch):
+    from bluelamp.plans import ingest as ingest_plans
+
+    data_dir = os.path.join(data_root(), "odd")
+    as_of = dt.date(2020, 2, 15)
+    first = rows_of_spark(ingest_plans.monthly_refresh(spark, data_dir, as_of=as_of, output_root=scratch))
+    store_before = rows_of_spark(scan_store(spark, f"{scratch}/stops"))
+    statuses_before = spark.read.parquet(f"{scratch}/statuses").count()
+    with pytest.raises(Exception):
+        ingest_plans.monthly_refresh(spark, data_dir, as_of=as_of, output_root=scratch)
+    again = rows_of_spark(ingest_plans.monthly_refresh(spark, data_dir, as_of=as_of, overwrite=True, output_root=scratch))
+    assert again == first
+    assert rows_of_spark(scan_store(spark, f"{scratch}/stops")) == store_before
+    assert spark.read.parquet(f"{scratch}/statuses").count() == statuses_before
+    assert os.path.exists(f"{scratch}/spark-output/2020-02/_SUCCESS")
