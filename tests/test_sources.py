@@ -136,3 +136,29 @@ def test_provenance_and_projection(spark):
     tagged = ingest_ops.project_stops(ingest_ops.tag_provenance(recs, "alpha", "2019-01"))
     assert tagged.columns == ["force_id", "month", "type", "officer_defined_ethnicity", "age_range", "outcome_class"]
     assert tuple(tagged.first())[:2] == ("alpha", "2019-01")
+
+
+def test_officers_by_request_matches_python(spark):
+    from bluelamp.plans import directory as plans
+
+    for scale in ("sf0.01", "odd"):
+        data_dir = os.path.join(data_root(), scale)
+        officers = plans.officers_table(spark, data_dir).orderBy("id").collect()
+        by_force: dict[str, list] = {}
+        for o in officers:
+            by_force.setdefault(o.force_id, []).append({"name": o.name, "rank": o.rank, "bio": o.bio})
+        requests = read_table(spark, data_dir, "force_requests").where(
+            (F.col("method") == "GET") & (F.col("route") == "/dataset/forces/{id}/people")).collect()
+        got = {r.request_id: (r.force_id, json.loads(r.response)) for r in plans.officers_by_request(spark, data_dir).collect()}
+        assert got == {r.request_id: (r.force_id, {"officers": by_force.get(r.force_id, [])}) for r in requests}
+
+
+def test_force_lookups_match_profiles(spark):
+    from bluelamp.plans import directory as plans
+
+    data_dir = _odd()
+    profiles = {r.id: r for r in plans.force_profiles(spark, data_dir).collect()}
+    requests = read_table(spark, data_dir, "force_requests").where(
+        (F.col("method") == "GET") & (F.col("route") == "/dataset/forces/{id}")).collect()
+    got = {r.request_id: tuple(r)[1:] for r in plans.force_lookups(spark, data_dir).collect()}
+    assert got == {r.request_id: tuple(profiles[r.force_id]) for r in requests if r.force_id in profiles}
