@@ -4,8 +4,8 @@ Request bodies are parsed once as variants, so JavaScript-style truthiness can t
 0 from the text "0". Batch inserts and deletes use aggregates per id (first request wins) and
 equi-joins; the full replay of interleaved creations and deletions reduces each id's history to
 "last deletion" and "first valid creation after it", again plain aggregates. Per-request status
-replay needs the state just before each request, which is a running window per force id over
-the requests that touch an id.
+replay needs the state just before each request: a running maximum per id, split by time bucket
+so a hot id never lands in one task.
 """
 
 from __future__ import annotations
@@ -134,12 +134,34 @@ def replay_directory_requests(requests: DataFrame, directory: DataFrame) -> Data
     return kept.unionByName(new_rows)
 
 
-def api_request_replay(requests: DataFrame, directory: DataFrame) -> DataFrame:
+def latest_before(rows: DataFrame, key: str, value_cols: list[str], bucket_unit: str = "hour") -> DataFrame:
+    """For each row, the greatest non-null value of each ``value_cols`` column among earlier rows of
+    the same ``key`` (request order), as ``<col>_before``.
+
+    A running window per key would put a hot key's whole history in one task, so the scan is
+    split by time bucket: a window inside each (key, bucket) gives the in-bucket part, and a
+    running maximum over per-bucket maxima (one row per key and bucket) gives the earlier part.
+    """
+    bucketed = rows.withColumn("_bucket", F.date_trunc(bucket_unit, F.col("received_at")))
+    summary = bucketed.groupBy(key, "_bucket").agg(*[F.max(c).alias(f"_bmax_{c}") for c in value_cols])
+    earlier = Window.partitionBy(key).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    prefix = summary.select(key, "_bucket", *[F.max(f"_bmax_{c}").over(earlier).alias(f"_prev_{c}") for c in value_cols])
+    inside = Window.partitionBy(key, "_bucket").orderBy("received_at", "request_id").rowsBetween(
+        Window.unboundedPreceding, -1
+    )
+    in_bucket = bucketed.select("*", *[F.max(c).over(inside).alias(f"_in_{c}") for c in value_cols])
+    joined = in_bucket.join(prefix, on=[key, "_bucket"], how="left")
+    return joined.select(
+        *rows.columns, *[F.greatest(f"_prev_{c}", f"_in_{c}").alias(f"{c}_before") for c in value_cols]
+    )
+
+
+def api_request_replay(requests: DataFrame, directory: DataFrame, bucket_unit: str = "hour") -> DataFrame:
     """The HTTP status each logged request gets, given the state left by all earlier requests.
 
-    Requests that do not depend on the state are answered directly; the rest run a window per
-    id over the requests touching it: the latest earlier deletion and the latest earlier valid
-    creation decide whether the id is current.
+    Requests that do not depend on the state are answered directly. For the rest, the latest
+    earlier deletion and the latest earlier valid creation of the same id decide whether the id
+    is current; both come from ``latest_before``, which splits each id's history by time.
     """
     parsed = parse_insert_bodies(requests.where(F.col("method") == "POST"))
     post_rows = parsed.select(
@@ -157,14 +179,12 @@ def api_request_replay(requests: DataFrame, directory: DataFrame) -> DataFrame:
     stateful = rows.where((is_lookup | is_delete | is_valid_post) & F.col("key").isNotNull())
     stateless = rows.where(~((is_lookup | is_delete | is_valid_post) & F.col("key").isNotNull()))
 
-    before = Window.partitionBy("key").orderBy("received_at", "request_id").rowsBetween(Window.unboundedPreceding, -1)
     listed = _directory_ids(directory)
-    marked = stateful.join(listed, on="key", how="left").withColumns(
-        {
-            "last_del": F.max(F.when(is_delete, _order())).over(before),
-            "last_post": F.max(F.when(is_valid_post, _order())).over(before),
-        }
+    flagged = stateful.withColumns(
+        {"del_order": F.when(is_delete, _order()), "post_order": F.when(is_valid_post, _order())}
     )
+    marked = latest_before(flagged, "key", ["del_order", "post_order"], bucket_unit).join(listed, on="key", how="left")
+    marked = marked.withColumnsRenamed({"del_order_before": "last_del", "post_order_before": "last_post"})
     current = (
         F.col("last_post").isNotNull() & (F.col("last_del").isNull() | (F.col("last_post") > F.col("last_del")))
     ) | (F.col("last_del").isNull() & F.coalesce(F.col("listed"), F.lit(False)))

@@ -170,3 +170,11 @@ def test_made_up_edge_cases(spark):
     statuses = {r.request_id: (r.status, list(r.failing_fields)) for r in ops.validate_insert_requests(reqs).collect()}
     assert statuses[3] == ("invalid", ["telephone"])
     assert statuses[11] == ("malformed", []) and statuses[12] == ("malformed", [])
+
+
+@pytest.mark.parametrize("unit", ["minute", "day", "year"])
+def test_http_statuses_do_not_depend_on_time_buckets(tables, unit):
+    reqs, directory, rows, dir_rows = tables
+    _, _, _, http = replay(rows, dir_rows)
+    got = {r.request_id: r.http_status for r in ops.api_request_replay(reqs, directory, bucket_unit=unit).collect()}
+    assert got == http
