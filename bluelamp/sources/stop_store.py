@@ -7,6 +7,7 @@ input and leaves every other month's files untouched; an empty input changes not
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bluelamp.functions.stops import STOP_COLUMNS
 
@@ -16,11 +17,18 @@ STORE_SCHEMA = (
 )
 
 
-def sink_month(stops: DataFrame, root: str) -> None:
-    """Replace the months present in ``stops`` under ``root``; other months stay as they are."""
+def sink_month(stops: DataFrame, root: str, writers_per_month: int = 8) -> None:
+    """Replace the months present in ``stops`` under ``root``; other months stay as they are.
+
+    Rows are shuffled by month and a hash of the whole row into ``writers_per_month`` groups,
+    so a month holding a third of all stops is still written by several tasks, each producing
+    one file (identical rows land together, which keeps the split deterministic on retries).
+    """
+    cols = [F.col(c) for c in STOP_COLUMNS]
+    salt = F.pmod(F.xxhash64(*cols), F.lit(writers_per_month))
     (
         stops.select(*STOP_COLUMNS)
-        .repartition("month")
+        .repartition(F.col("month"), salt)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
