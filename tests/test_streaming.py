@@ -84,3 +84,6 @@ def test_stream_ingest_resumes_with_runs_out_of_order(spark):
     got = ingest.stream_ingest_payloads(spark, f"{work}/source", f"{work}/out", max_files_per_trigger=1)
     want = ingest_ops.ingest_stop_month(ingest_ops.parse_payloads(payloads))
     assert rows_of_spark(got) == rows_of_spark(want)
+    statuses = spark.read.parquet(f"{work}/out/statuses").drop("batch_id")
+    expected = ingest_ops.payload_statuses(ingest_ops.parse_payloads(payloads))
+    assert rows_of_spark(statuses.select(*expected.columns)) == rows_of_spark(expected)
