@@ -4,11 +4,12 @@ Each iteration is one distributed pass: every crime picks the nearest of its mon
 (the centres of all months form a table of ``k x months`` rows, broadcast as one array per
 month), then a ``groupBy(month, cluster)`` averages the members. Centres start at the ``k``
 densest 0.01-degree cells of each month and are checkpointed after every iteration, so the
-lineage stays one iteration long.
+lineage stays one iteration long; the points themselves stay cached across iterations.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -52,7 +53,9 @@ def assign(points: DataFrame, centres: DataFrame) -> DataFrame:
 
 def crime_hotspot_clusters(crimes: DataFrame, k: int = 5, iterations: int = 10, tolerance: float = 1e-7) -> DataFrame:
     """Per month: cluster id, centre and number of crimes for ``k`` spatial hotspots."""
-    points = placed_points(crimes).checkpoint()
+    # Points are re-read every iteration: keep them cached (their lineage is one filtered scan,
+    # so a lost block is simply recomputed); the small centre table is checkpointed instead.
+    points = placed_points(crimes).persist(StorageLevel.MEMORY_AND_DISK)
     centres = seed_centres(points, k).checkpoint()
     for _ in range(iterations):
         moved = assign(points, centres).groupBy("month", "cluster").agg(
@@ -68,7 +71,9 @@ def crime_hotspot_clusters(crimes: DataFrame, k: int = 5, iterations: int = 10,
         if shift is None or shift <= tolerance:
             break
     sizes = assign(points, centres).groupBy("month", "cluster").agg(F.count(F.lit(1)).alias("crimes"))
-    return centres.join(sizes, on=["month", "cluster"], how="left").select(
+    result = centres.join(sizes, on=["month", "cluster"], how="left").select(
         "month", "cluster", F.col("lat").alias("centre_lat"), F.col("lng").alias("centre_lng"),
         F.coalesce("crimes", F.lit(0)).cast("bigint").alias("crimes"),
-    )
+    ).checkpoint()
+    points.unpersist()
+    return result

@@ -30,12 +30,13 @@ def labelled_stops(stops: DataFrame) -> DataFrame:
 
 
 def outcome_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
-    indexers = [StringIndexer(inputCol=c, outputCol=f"{c}_ix", handleInvalid="keep") for c in FEATURES]
+    # One multi-column indexer counts the levels of all features in a single pass over the data.
+    indexer = StringIndexer(inputCols=list(FEATURES), outputCols=[f"{c}_ix" for c in FEATURES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in FEATURES], outputCols=[f"{c}_oh" for c in FEATURES],
                             handleInvalid="keep")
     assembler = VectorAssembler(inputCols=[f"{c}_oh" for c in FEATURES], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=max_iter)
-    return Pipeline(stages=[*indexers, encoder, assembler, lr])
+    return Pipeline(stages=[indexer, encoder, assembler, lr])
 
 
 def outcome_class_model(stops: DataFrame, train_fraction: float = 0.8, model_path: str | None = None) -> DataFrame:
