@@ -8,7 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bluelamp.operators import clustering
 from bluelamp.operators import crimes as ops
+from bluelamp.session import shared_dir
 from bluelamp.sources.tables import read_table
 
 # Default search point (decimal degrees) and radius in metres.
@@ -159,11 +161,9 @@ WHERE c.id IN (SELECT id FROM ({CRIMES_NEAR_DEFAULT_POINT_SQL}))
 
 
 def crime_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 5, iterations: int = 10) -> DataFrame:
-    from bluelamp.operators.clustering import crime_hotspot_clusters as clusters
-    from bluelamp.session import shared_dir
-
+    """k-means hotspots per month; iterations checkpoint into the shared folder."""
     shared_dir(spark)
-    return clusters(_crimes(spark, data_dir), k, iterations)
+    return clustering.crime_hotspot_clusters(_crimes(spark, data_dir), k, iterations)
 
 
 def crime_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:

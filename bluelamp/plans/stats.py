@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bluelamp.functions.months import snapshot_label
+from bluelamp.operators import model
 from bluelamp.operators import stats as ops
 from bluelamp.operators.snapshots import parse_stats_lines
-from bluelamp.session import run_dir
+from bluelamp.session import run_dir, shared_dir
 from bluelamp.sources.snapshots import sink_named_result, sink_snapshot
 from bluelamp.sources.tables import read_table
 
@@ -72,9 +73,6 @@ def publish_stats_snapshot(
 
 def outcome_class_model(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Train the outcome model on the stop store, save it, and return held-out metrics."""
-    from bluelamp.operators.model import outcome_class_model as fit_and_score
-    from bluelamp.session import shared_dir
-
     shared_dir(spark)
     root = output_root or run_dir(spark, "outcome_class_model")
-    return fit_and_score(read_table(spark, data_dir, STOP_HISTORY), model_path=f"{root}/model")
+    return model.outcome_class_model(read_table(spark, data_dir, STOP_HISTORY), model_path=f"{root}/model")
