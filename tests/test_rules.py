@@ -272,3 +272,48 @@ def test_monthly_refresh_twice_with_overwrite_changes_nothing(spark, scratch):
     assert rows_of_spark(scan_store(spark, f"{scratch}/stops")) == store_before
     assert spark.read.parquet(f"{scratch}/statuses").count() == statuses_before
     assert os.path.exists(f"{scratch}/spark-output/2020-02/_SUCCESS")
+
+
+def test_crime_search_combines_filters_with_and(spark):
+    crimes = read_table(spark, os.path.join(data_root(), "sf0.01"), "crime_reports")
+    poly = [(52.60, -1.16), (52.60, -1.10), (52.66, -1.10), (52.66, -1.16)]
+    near = {r.id for r in crime_ops.crimes_near_point(crimes, 52.63, -1.13, 2000).collect()}
+    inside = {r.id for r in crime_ops.crimes_in_polygon(crimes, poly).collect()}
+    month = {r.id for r in crime_ops.crimes_by_month(crimes, "2018-06").collect()}
+    got = crime_ops.crime_search(crimes, lat=52.63, lng=-1.13, radius_m=2000, poly=poly, date="2018-06")
+    assert {r.id for r in got.collect()} == near & inside & month
+    assert got.columns == list(crime_ops.CRIME_COLUMNS)
+    assert crime_ops.crime_search(crimes).count() == crimes.count()
+    with pytest.raises(ValueError):
+        crime_ops.crime_search(crimes, lat=52.63)
+
+
+def test_fetch_requests_cover_every_listed_force_and_month(spark):
+    directory = read_table(spark, os.path.join(data_root(), "odd"), "force_directory")
+    got = {(r.force_id, r.month): r.url for r in ingest_ops.build_fetch_requests(
+        directory, "2018-11", "2019-02", "https://feed.example/stops?force={force}&date={month}").collect()}
+    ids = [r.id for r in directory.collect()]
+    months = ["2018-11", "2018-12", "2019-01", "2019-02"]
+    assert got == {(i, m): f"https://feed.example/stops?force={urllib.parse.quote(i, safe='-._~')}&date={m}"
+                   for i in ids for m in months}
+    assert ingest_ops.build_fetch_requests(directory, "2019-02", "2019-01", "{force}{month}").count() == 0
+
+
+def test_published_documents_parse_back_to_the_report(spark, scratch):
+    from bluelamp.plans import stats as stats_plans
+
+    data_dir = os.path.join(data_root(), "odd")
+    out = stats_plans.publish_stats_snapshot(spark, data_dir, as_of=dt.date(2019, 6, 30), output_root=scratch)
+    rows = out.collect()
+    assert {r.label for r in rows} == {"2019-06"}
+    assert os.path.exists(f"{scratch}/2019-06/_SUCCESS")
+    parsed = []
+    for r in rows:
+        doc = json.loads(r.document)
+        assert list(doc) == [r.force_id]
+        body = doc[r.force_id]
+        pct = body["type_percentages"]
+        parsed.append((r.force_id, body["total_starts_and_stops"], body["total_outcomes"], pct["person_search"],
+                       pct["vehicle_search"], pct["person_vehicle_search"]))
+    want = rows_of_spark(stats_ops.force_stats(read_table(spark, data_dir, "stop_history")))
+    assert sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in p) for p in parsed), key=repr) == want
