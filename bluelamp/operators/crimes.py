@@ -238,7 +238,7 @@ def crime_grid_density(crimes: DataFrame, per_degree: int = 100) -> DataFrame:
 def approx_distinct_streets(crimes: DataFrame, rsd: float = 0.02, exact_below: int = 1000) -> DataFrame:
     """Distinct streets per month: a HyperLogLog++ estimate, replaced by the exact count for months
     whose estimate is under ``exact_below`` (so small months are always exact)."""
-    streets = crimes.select("month", "street_id")
+    streets = crimes.select("month", "street_id").where(F.col("month").isNotNull())
     estimate = streets.groupBy("month").agg(F.approx_count_distinct("street_id", rsd).alias("estimate"))
     small = estimate.where(F.col("estimate") < exact_below).select("month")
     exact = (

@@ -217,13 +217,13 @@ def build_fetch_requests(forces: DataFrame, first: str, last: str, template: str
 def force_month_gaps(forces: DataFrame, history: DataFrame) -> DataFrame:
     """Listed forces and months of the store's span with no stored stop of exactly that force and month.
 
-    The span comes from scalar subqueries, each force expands to the span's months, and an
+    The span comes from one scalar subquery (a single scan of the month column), each force expands to the span's months, and an
     anti-join against the store's distinct (force, month) pairs leaves the gaps.
     """
-    first = history.select(F.min("month")).scalar()
-    last = history.select(F.max("month")).scalar()
+    span = history.select(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
     candidates = forces.select(
-        F.col("id").alias("force_id"), F.explode(month_start_sequence(first, last)).alias("start")
+        F.col("id").alias("force_id"),
+        F.explode(month_start_sequence(span.getField("first"), span.getField("last"))).alias("start"),
     ).select("force_id", F.date_format("start", MONTH_FORMAT).alias("month"))
     present = history.select("force_id", "month").distinct()
     return candidates.join(present, on=["force_id", "month"], how="left_anti")
