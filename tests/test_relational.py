@@ -55,3 +55,13 @@ def test_union_keeps_duplicates_by_name(spark):
 def test_snapshot_label_is_the_run_month():
     assert snapshot_label(dt.date(2019, 12, 31)) == "2019-12"
     assert snapshot_label("2020-01-01T00:30:00") == "2020-01"
+
+
+def test_command_line_lists_every_job_and_runs_one(spark, capsys):
+    from bluelamp.__main__ import jobs, main
+
+    names = set(jobs())
+    assert {"force_stats", "crime_search", "api_request_replay", "stream_latest_outcomes"} <= names
+    assert "directory_tables" not in names
+    main(["crimes_near_point", os.path.join(data_root(), "odd"), "--param", "radius_m=250"])
+    assert "distance_m" in capsys.readouterr().out
