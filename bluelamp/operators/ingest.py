@@ -48,12 +48,11 @@ def parse_payloads(payloads: DataFrame, parallelism: int | None = None) -> DataF
     group cannot be split, so rows are first spread by ``fetch_id`` over ``parallelism``
     partitions (default: the cluster's cores); parsing then runs on every core.
     """
-    n = parallelism or payloads.sparkSession.sparkContext.defaultParallelism
-    payloads = payloads.repartition(n, "fetch_id")
+    partitions = parallelism or payloads.sparkSession.sparkContext.defaultParallelism
     body = F.col("body")
-    n = F.json_array_length(body)
-    recs = F.when(n.isNotNull(), F.from_json(body, RECORDS_SCHEMA))
-    parsed = payloads.withColumns({"n_elements": n, "recs": recs})
+    n_elements = F.json_array_length(body)
+    recs = F.when(n_elements.isNotNull(), F.from_json(body, RECORDS_SCHEMA))
+    parsed = payloads.repartition(partitions, "fetch_id").withColumns({"n_elements": n_elements, "recs": recs})
     has_all = F.lit(True)
     for key in REQUIRED_KEYS:
         has_all = has_all & F.exists(F.col("recs"), _has_key(key))
