@@ -23,8 +23,19 @@ MALFORMED, INVALID, VALID = "malformed", "invalid", "valid"
 CREATED, DUPLICATE = "created", "duplicate"
 DELETED, NOT_FOUND = "deleted", "not_found"
 
+FOUND, NOT_FOUND_LOOKUP = "found", "not_found_lookup"
+
 # HTTP status of each outcome, as the directory API answers.
-HTTP_STATUS = {CREATED: 201, INVALID: 422, MALFORMED: 500, DUPLICATE: 500, DELETED: 202, NOT_FOUND: 400}
+HTTP_STATUS = {
+    FOUND: 200,
+    CREATED: 201,
+    DELETED: 202,
+    NOT_FOUND: 400,
+    NOT_FOUND_LOOKUP: 404,
+    INVALID: 422,
+    MALFORMED: 500,
+    DUPLICATE: 500,
+}
 
 
 def _order() -> Column:
@@ -188,17 +199,21 @@ def api_request_replay(requests: DataFrame, directory: DataFrame, bucket_unit: s
     current = (
         F.col("last_post").isNotNull() & (F.col("last_del").isNull() | (F.col("last_post") > F.col("last_del")))
     ) | (F.col("last_del").isNull() & F.coalesce(F.col("listed"), F.lit(False)))
+    code = HTTP_STATUS
     stateful_status = (
-        F.when(is_lookup, F.when(current, 200).otherwise(404))
-        .when(is_delete, F.when(current, 202).otherwise(400))
-        .otherwise(F.when(current, 500).otherwise(201))
+        F.when(is_lookup, F.when(current, code[FOUND]).otherwise(code[NOT_FOUND_LOOKUP]))
+        .when(is_delete, F.when(current, code[DELETED]).otherwise(code[NOT_FOUND]))
+        .otherwise(F.when(current, code[DUPLICATE]).otherwise(code[CREATED]))
     )
     stateless_status = (
-        F.when(F.col("method") == "GET", F.when(F.col("route") == "/dataset/forces/{id}", 404).otherwise(200))
-        .when(F.col("method") == "DELETE", 422)
-        .when(F.col("body_status") == MALFORMED, 500)
-        .when(F.col("body_status") == INVALID, 422)
-        .otherwise(201)
+        F.when(
+            F.col("method") == "GET",
+            F.when(F.col("route") == "/dataset/forces/{id}", code[NOT_FOUND_LOOKUP]).otherwise(code[FOUND]),
+        )
+        .when(F.col("method") == "DELETE", code[INVALID])
+        .when(F.col("body_status") == MALFORMED, code[MALFORMED])
+        .when(F.col("body_status") == INVALID, code[INVALID])
+        .otherwise(code[CREATED])
     )
     return marked.select("request_id", stateful_status.cast("int").alias("http_status")).unionByName(
         stateless.select("request_id", stateless_status.cast("int").alias("http_status"))
