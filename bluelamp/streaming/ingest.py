@@ -36,15 +36,17 @@ def stream_ingest_payloads(spark: SparkSession, source: str, root: str,
         )
         usable = parsed.where(F.col("status") == OK)
         staged = clean_records(usable, keep=("run_at", "run_id"))
-        touched = [r.month for r in usable.select("month").distinct().collect()]
-        if not touched:
+        if usable.isEmpty():
             return
+        touched = usable.select("month").distinct()
         (
             staged.withColumn("batch_id", F.lit(batch_id))
             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
             .partitionBy("month", "batch_id").parquet(stage)
         )
-        staged_rows = spark.read.parquet(stage).where(F.col("month").isin(touched))
+        # The touched months are one row per calendar month; the broadcast semi-join lets dynamic
+        # partition pruning read only their folders of the stage.
+        staged_rows = spark.read.parquet(stage).join(F.broadcast(touched), on="month", how="left_semi")
         best = staged_rows.groupBy("month").agg(F.max(F.struct("run_at", "run_id")).alias("best"))
         chosen = staged_rows.join(F.broadcast(best), on="month").where(
             F.struct("run_at", "run_id") == F.col("best")
