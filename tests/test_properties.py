@@ -66,3 +66,26 @@ def test_grid_cell_matches_exact_decimal_floor(spark, texts):
     got = [r.c for r in spark.createDataFrame([(t,) for t in texts], "t STRING").select(grid_cell(F.col("t")).alias("c")).collect()]
     want = [math.floor(Decimal(t if not t.endswith(".") else t + "0") * 100) for t in texts]
     assert got == want
+
+
+coordinate = st.floats(min_value=52.0, max_value=53.0, allow_nan=False).map(lambda v: round(v, 3))
+longitude = st.floats(min_value=-2.0, max_value=-1.0, allow_nan=False).map(lambda v: round(v, 3))
+
+
+@settings(max_examples=20, deadline=None)
+@given(st.lists(st.tuples(coordinate, longitude), min_size=3, max_size=7),
+       st.lists(st.tuples(coordinate, longitude), min_size=1, max_size=30))
+def test_polygon_rule_matches_python(spark, poly, points):
+    from bluelamp.functions.geo import inside_polygon
+
+    def inside(lat, lng):
+        hits = 0
+        for i, (alat, alng) in enumerate(poly):
+            blat, blng = poly[(i + 1) % len(poly)]
+            if alat != blat and (alat > lat) != (blat > lat) and alng + (lat - alat) * (blng - alng) / (blat - alat) > lng:
+                hits += 1
+        return hits % 2 == 1
+
+    df = spark.createDataFrame(points, "lat DOUBLE, lng DOUBLE")
+    got = [r.i for r in df.select(inside_polygon(F.col("lat"), F.col("lng"), poly).alias("i")).collect()]
+    assert got == [inside(lat, lng) for lat, lng in points]
