@@ -162,3 +162,18 @@ def test_force_lookups_match_profiles(spark):
         (F.col("method") == "GET") & (F.col("route") == "/dataset/forces/{id}")).collect()
     got = {r.request_id: tuple(r)[1:] for r in plans.force_lookups(spark, data_dir).collect()}
     assert got == {r.request_id: tuple(profiles[r.force_id]) for r in requests if r.force_id in profiles}
+
+
+def test_append_to_database_sends_exactly_the_created_forces(spark, monkeypatch):
+    from bluelamp.operators import mutations
+    from bluelamp.plans import directory as plans
+
+    sent = {}
+    monkeypatch.setattr(plans, "sink_jdbc", lambda df, url, table, props=None: sent.update(rows=df.collect(), table=table))
+    data_dir = _odd()
+    rows = plans.append_forces_to_database(spark, data_dir, "jdbc:placeholder", "forces")
+    requests, directory = read_table(spark, data_dir, "force_requests"), read_table(spark, data_dir, "force_directory")
+    after = mutations.forces_after_insert(requests, directory)
+    want = after.join(directory.select("id"), on="id", how="left_anti")
+    assert sent["table"] == "forces"
+    assert sorted(tuple(r) for r in sent["rows"]) == sorted(tuple(r) for r in want.select(*rows.columns).collect())
