@@ -182,8 +182,9 @@ def approx_outcome_lag_quantiles(outcomes: DataFrame, crimes: DataFrame, accurac
 def latest_outcome_per_crime(outcomes: DataFrame) -> DataFrame:
     """Each crime's latest outcome (greatest date; then least category_code; then least person_id,
     null last) and the number of its outcome rows. One partial aggregate, safe under hot crimes."""
+    # Newest month first; text that is not yyyy-MM sorts after every real month.
     order = F.struct(
-        (-month_index(F.col("date"))).alias("newest"),
+        F.coalesce(-month_index(F.col("date")), F.lit(1 << 40)).alias("newest"),
         F.col("date").alias("date_text"),
         F.col("category_code"),
         F.col("person_id").isNull().alias("no_person"),
