@@ -317,3 +317,29 @@ def test_published_documents_parse_back_to_the_report(spark, scratch):
                        pct["vehicle_search"], pct["person_vehicle_search"]))
     want = rows_of_spark(stats_ops.force_stats(read_table(spark, data_dir, "stop_history")))
     assert sorted((tuple(round(v, 6) if isinstance(v, float) else v for v in p) for p in parsed), key=repr) == want
+
+
+def test_ingest_leaves_other_months_files_untouched(spark, scratch):
+    from bluelamp.plans import ingest as ingest_plans
+
+    data_dir = os.path.join(data_root(), "odd")
+    store = f"{scratch}/stops"
+    ingest_plans.load_history_into_store(spark, read_table(spark, data_dir, "stop_history"), store)
+
+    def files():
+        out = {}
+        for month_dir in os.listdir(store):
+            if month_dir.startswith("month="):
+                folder = os.path.join(store, month_dir)
+                out[month_dir[6:]] = sorted((f, os.stat(os.path.join(folder, f)).st_mtime_ns) for f in os.listdir(folder))
+        return out
+
+    before = files()
+    ingested = ingest_plans.ingest_into_store(spark, read_table(spark, data_dir, "stop_payloads"), store, f"{scratch}/statuses")
+    months = {r.month for r in ingested.select("month").distinct().collect()}
+    after = files()
+    assert months and set(after) == set(before) | months
+    for month in set(before) - months:
+        assert after[month] == before[month]
+    for month in months & set(before):
+        assert after[month] != before[month]
