@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bluelamp.functions.months import month_index
 from bluelamp.functions.stops import OUTCOME, SEARCH_TYPE_SHARES
 
 STATS_COLUMNS = (
@@ -144,3 +145,26 @@ SELECT force_id, type, count(*) AS stops,
 FROM stop_history
 GROUP BY force_id, type
 """
+
+
+def stop_trends(stops: DataFrame) -> DataFrame:
+    """Per force and month: stops, stops in the calendar month before (null when none were
+    stored) and the change. Both sides of the join are already aggregated per force and month."""
+    monthly = stops.groupBy("force_id", "month").agg(_stops().alias("stops")).withColumn(
+        "_m", month_index(F.col("month"))
+    )
+    previous = monthly.select("force_id", (F.col("_m") + 1).alias("_m"), F.col("stops").alias("previous_stops"))
+    return monthly.join(previous, on=["force_id", "_m"], how="left").select(
+        "force_id", "month", "stops", "previous_stops", (F.col("stops") - F.col("previous_stops")).alias("change")
+    )
+
+
+STOP_TRENDS_SQL = """
+WITH monthly AS (
+  SELECT force_id, month, count(*) AS stops,
+         CAST(substr(month, 1, 4) AS INT) * 12 + CAST(substr(month, 6, 2) AS INT) AS m
+  FROM stop_history GROUP BY force_id, month
+)
+SELECT a.force_id, a.month, a.stops, b.stops AS previous_stops, a.stops - b.stops AS change
+FROM monthly a LEFT JOIN monthly b ON b.force_id = a.force_id AND b.m = a.m - 1
+"""

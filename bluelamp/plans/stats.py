@@ -28,6 +28,11 @@ def monthly_force_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.monthly_force_stats(read_table(spark, data_dir, STOP_HISTORY))
 
 
+def stop_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month-over-month stops per force."""
+    return ops.stop_trends(read_table(spark, data_dir, STOP_HISTORY))
+
+
 def demographic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.demographic_breakdown(read_table(spark, data_dir, STOP_HISTORY))
 
