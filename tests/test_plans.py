@@ -79,3 +79,20 @@ def test_outcomes_match_their_own_month(spark):
     assert crime_ops.outcomes_by_month(outcomes, crimes, "2016-12").count() == 0
     rows = crime_ops.outcomes_by_month(outcomes, crimes, "2017-01").orderBy("crime_id").collect()
     assert [(r.crime_id, r.crime_month) for r in rows] == [(1, "2016-12"), (9, None)]
+
+
+def test_list_and_profile_documents(spark):
+    directory = read_table(spark, os.path.join(data_root(), "odd"), "force_directory")
+    doc = json.loads(directory_ops.force_list_document(directory).first().document)
+    want = [{"id": r.id, "name": r.name} for r in directory.orderBy("list_pos").collect()]
+    assert doc == {"forces": want}
+    profiles = directory_ops.force_profiles(directory)
+    by_id = {r.id: r for r in directory.collect()}
+    for r in directory_ops.profile_documents(profiles).collect():
+        body = json.loads(r.document)
+        src = by_id[r.id]
+        assert {k: body[k] for k in ("id", "name", "description", "telephone", "url")} == {
+            k: src[k] for k in ("id", "name", "description", "telephone", "url")}
+        methods = [m.asDict() if m is not None else {"title": None, "description": None, "url": None}
+                   for m in (src.engagement_methods or [])]
+        assert body["engagement_methods"] == methods
