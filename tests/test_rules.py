@@ -343,3 +343,14 @@ def test_ingest_leaves_other_months_files_untouched(spark, scratch):
         assert after[month] == before[month]
     for month in months & set(before):
         assert after[month] != before[month]
+
+
+def test_approx_distinct_streets_large_months_within_five_percent(spark):
+    # Made-up months with 20,000 and 60,000 distinct streets, each street repeated.
+    rows = spark.range(0, 160_000).select(
+        F.when(F.col("id") < 40_000, "2019-01").otherwise("2019-02").alias("month"),
+        F.when(F.col("id") < 40_000, F.col("id") % 20_000).otherwise(F.col("id") % 60_000).cast("int").alias("street_id"),
+    )
+    got = {r.month: r.streets for r in crime_ops.approx_distinct_streets(rows).collect()}
+    assert abs(got["2019-01"] - 20_000) <= 0.05 * 20_000
+    assert abs(got["2019-02"] - 60_000) <= 0.05 * 60_000
