@@ -37,6 +37,7 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def crimes_by_month(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    """Crimes of one month (exact text), or every crime when no month is given."""
     return ops.crimes_by_month(_crimes(spark, data_dir), date)
 
 
@@ -44,19 +45,23 @@ def crimes_near_point(
     spark: SparkSession, data_dir: str, lat: float = DEFAULT_LAT, lng: float = DEFAULT_LNG,
     radius_m: float = DEFAULT_RADIUS_M,
 ) -> DataFrame:
+    """Placed crimes within ``radius_m`` metres (haversine) of the point, with their distance."""
     return ops.crimes_near_point(_crimes(spark, data_dir), lat, lng, radius_m)
 
 
 def crimes_in_polygon(spark: SparkSession, data_dir: str, poly=DEFAULT_POLYGON) -> DataFrame:
+    """Placed crimes inside the boundary by the even-odd rule on planar coordinates."""
     return ops.crimes_in_polygon(_crimes(spark, data_dir), poly)
 
 
 def crime_search(spark: SparkSession, data_dir: str, lat=None, lng=None, radius_m=None, poly=None,
                  date=None) -> DataFrame:
+    """The crime-list endpoint in bulk: optional point, boundary and month filters, combined with AND."""
     return ops.crime_search(_crimes(spark, data_dir), lat, lng, radius_m, poly, date)
 
 
 def outcomes_by_month(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
+    """Outcome rows of their own month (all when absent), each carrying its crime's fields."""
     return ops.outcomes_by_month(_outcomes(spark, data_dir), _crimes(spark, data_dir), date)
 
 
@@ -64,44 +69,54 @@ def outcomes_in_area(
     spark: SparkSession, data_dir: str, lat: float | None = DEFAULT_LAT, lng: float | None = DEFAULT_LNG,
     radius_m: float | None = DEFAULT_RADIUS_M, poly=None, date: str | None = None,
 ) -> DataFrame:
+    """Outcomes whose placed crime lies near the point (default) or inside ``poly``."""
     if poly is not None:
         lat = lng = radius_m = None
     return ops.outcomes_in_area(_outcomes(spark, data_dir), _crimes(spark, data_dir), lat, lng, radius_m, poly, date)
 
 
 def crime_counts_by_category_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crimes per month and category."""
     return ops.crime_counts_by_category_month(_crimes(spark, data_dir))
 
 
 def outcome_lag_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crime category: outcomes and their lag in months after the crime's month."""
     return ops.outcome_lag_by_category(_outcomes(spark, data_dir), _crimes(spark, data_dir))
 
 
 def approx_outcome_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median and 90th percentile outcome lag per crime category."""
     return ops.approx_outcome_lag_quantiles(_outcomes(spark, data_dir), _crimes(spark, data_dir))
 
 
 def latest_outcome_per_crime(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each crime's current outcome and the number of its outcome rows."""
     return ops.latest_outcome_per_crime(_outcomes(spark, data_dir))
 
 
 def crimes_without_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Crimes with no outcome row at all."""
     return ops.crimes_without_outcome(_crimes(spark, data_dir), _outcomes(spark, data_dir))
 
 
 def orphan_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome rows whose crime is missing, per crime id."""
     return ops.orphan_outcomes(_outcomes(spark, data_dir), _crimes(spark, data_dir))
 
 
 def street_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten streets with most crimes in each month."""
     return ops.street_hotspots(_crimes(spark, data_dir))
 
 
 def crime_grid_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Placed crimes per month on a 0.01-degree grid."""
     return ops.crime_grid_density(_crimes(spark, data_dir))
 
 
 def approx_distinct_streets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct streets with crimes per month (sketch, exact for small months)."""
     return ops.approx_distinct_streets(_crimes(spark, data_dir))
 
 
@@ -167,4 +182,5 @@ def crime_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 5, itera
 
 
 def crime_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crime category, outcome rows per outcome category and their share."""
     return ops.crime_outcome_mix(_outcomes(spark, data_dir), _crimes(spark, data_dir))

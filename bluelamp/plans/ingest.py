@@ -31,26 +31,32 @@ def _parsed(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFra
 
 
 def payload_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and record count of every stop-feed fetch."""
     return ops.payload_statuses(_parsed(spark, data_dir))
 
 
 def flatten_stop_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record of every parseable payload as one typed row."""
     return ops.flatten_stop_records(_parsed(spark, data_dir))
 
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest run: fetches, usable fetches, records, drops and whether it defines its month."""
     return ops.ingest_run_report(_parsed(spark, data_dir, reused=True))
 
 
 def reporting_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per ingest run: the default reporting month and whether the run ingested it."""
     return ops.reporting_months(read_table(spark, data_dir, "stop_payloads"))
 
 
 def stop_record_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per parseable fetch: records outside the month, without location or ethnicity key."""
     return ops.stop_record_anomalies(_parsed(spark, data_dir))
 
 
 def force_month_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed forces and months of the store's span with no stored stops."""
     return ops.force_month_gaps(read_table(spark, data_dir, "force_directory"), read_table(spark, data_dir, "stop_history"))
 
 
@@ -58,6 +64,7 @@ def build_fetch_requests(
     spark: SparkSession, data_dir: str, first: str = DEFAULT_FIRST_MONTH, last: str = DEFAULT_LAST_MONTH,
     template: str = DEFAULT_TEMPLATE,
 ) -> DataFrame:
+    """The stop-feed request URL for every listed force and month in the range."""
     return ops.build_fetch_requests(read_table(spark, data_dir, "force_directory"), first, last, template)
 
 
@@ -137,4 +144,5 @@ def fetch_and_store_payloads(spark: SparkSession, requests: DataFrame, root: str
 
 
 def stop_location_density(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops per month and grid cell from each month's defining run."""
     return ops.stop_location_density(_parsed(spark, data_dir, reused=True))

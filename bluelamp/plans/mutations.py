@@ -18,6 +18,7 @@ def _directory(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def validate_insert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Status and failing fields of every creation request body."""
     return ops.validate_insert_requests(_requests(spark, data_dir))
 
 
@@ -30,6 +31,7 @@ def insert_forces(spark: SparkSession, data_dir: str, output_root: str | None =
 
 
 def forces_after_insert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored forces plus those the batch of creation requests creates."""
     return ops.forces_after_insert(_requests(spark, data_dir), _directory(spark, data_dir))
 
 
@@ -43,8 +45,10 @@ def delete_forces(spark: SparkSession, data_dir: str, output_root: str | None =
 
 
 def replay_directory_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forces table after replaying creations and deletions in order."""
     return ops.replay_directory_requests(_requests(spark, data_dir), _directory(spark, data_dir))
 
 
 def api_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The HTTP status each logged request gets from the state before it."""
     return ops.api_request_replay(_requests(spark, data_dir), _directory(spark, data_dir))

@@ -34,10 +34,12 @@ def stop_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def demographic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops per force, ethnicity and age range with each group's share."""
     return ops.demographic_breakdown(read_table(spark, data_dir, STOP_HISTORY))
 
 
 def outcome_rate_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per force and search type: stops, outcomes and the outcome rate."""
     return ops.outcome_rate_by_type(read_table(spark, data_dir, STOP_HISTORY))
 
 
