@@ -42,6 +42,7 @@ def variant_type(value: Column) -> Column:
 
 
 def is_numeric_type(type_name: Column) -> Column:
+    """True for the variant type names of JSON numbers."""
     return type_name.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
 
 

@@ -17,6 +17,7 @@ from bluelamp.functions.geo import coordinate, placed
 
 
 def placed_points(crimes: DataFrame) -> DataFrame:
+    """Month and numeric coordinates of every crime with decimal latitude and longitude."""
     return crimes.where(placed(F.col("latitude"), F.col("longitude"))).select(
         "month", coordinate(F.col("latitude")).alias("lat"), coordinate(F.col("longitude")).alias("lng")
     )
@@ -45,6 +46,7 @@ def _nearest(lat: Column, lng: Column, centres: Column) -> Column:
 
 
 def assign(points: DataFrame, centres: DataFrame) -> DataFrame:
+    """Each point with the index of its month's nearest centre."""
     per_month = centres.groupBy("month").agg(F.collect_list(F.struct("cluster", "lat", "lng")).alias("cs"))
     return points.join(F.broadcast(per_month), on="month").withColumn(
         "cluster", _nearest(F.col("lat"), F.col("lng"), F.col("cs"))

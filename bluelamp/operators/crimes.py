@@ -56,6 +56,7 @@ def _lng() -> Column:
 
 
 def is_placed() -> Column:
+    """Both coordinates parse as decimal numbers."""
     return placed(F.col("latitude"), F.col("longitude"))
 
 
@@ -67,6 +68,7 @@ def near_point(lat: float, lng: float, radius_m: float) -> Column:
 
 
 def in_polygon(poly: Polygon) -> Column:
+    """Placed and inside the boundary (even-odd rule, box test first)."""
     return is_placed() & inside_polygon(_lat(), _lng(), poly)
 
 
@@ -76,12 +78,14 @@ def crimes_by_month(crimes: DataFrame, date: str | None = None) -> DataFrame:
 
 
 def crimes_near_point(crimes: DataFrame, lat: float, lng: float, radius_m: float) -> DataFrame:
+    """Id, month and haversine distance of placed crimes within ``radius_m`` of the point."""
     return crimes.where(near_point(lat, lng, radius_m)).select(
         "id", "month", haversine_m(_lat(), _lng(), lat, lng).alias("distance_m")
     )
 
 
 def crimes_in_polygon(crimes: DataFrame, poly: Polygon) -> DataFrame:
+    """Id and month of placed crimes inside the boundary."""
     return crimes.where(in_polygon(poly)).select("id", "month")
 
 
@@ -106,6 +110,7 @@ def search_predicate(
 
 
 def crime_search(crimes: DataFrame, lat=None, lng=None, radius_m=None, poly=None, date=None) -> DataFrame:
+    """Crimes passing every given filter, columns unchanged; no filter keeps all."""
     return crimes.where(search_predicate(lat, lng, radius_m, poly, date)).select(*CRIME_COLUMNS)
 
 
@@ -137,6 +142,7 @@ def outcomes_in_area(
 
 
 def crime_counts_by_category_month(crimes: DataFrame) -> DataFrame:
+    """Crimes per (month, category), compared byte for byte."""
     return crimes.groupBy("month", "category").agg(F.count(F.lit(1)).alias("crimes"))
 
 
@@ -199,6 +205,7 @@ def latest_outcome_per_crime(outcomes: DataFrame) -> DataFrame:
 
 
 def crimes_without_outcome(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Crimes whose id appears in no outcome row."""
     ids = outcomes.select(F.col("crime_id").alias("id")).distinct()
     return crimes.select("id", "category", "month").join(ids, on="id", how="left_anti")
 
@@ -229,6 +236,7 @@ def street_hotspots(crimes: DataFrame, top: int = 10) -> DataFrame:
 
 
 def crime_grid_density(crimes: DataFrame, per_degree: int = 100) -> DataFrame:
+    """Placed crimes per month and grid cell, cells computed exactly on the decimal text."""
     cells = crimes.where(is_placed()).select(
         "month", grid_cell(F.col("latitude"), per_degree).alias("lat_cell"),
         grid_cell(F.col("longitude"), per_degree).alias("lng_cell"),

@@ -30,6 +30,7 @@ def labelled_stops(stops: DataFrame) -> DataFrame:
 
 
 def outcome_pipeline(reg_param: float = 0.01, max_iter: int = 50) -> Pipeline:
+    """Index and one-hot encode the features, then fit a logistic regression."""
     # One multi-column indexer counts the levels of all features in a single pass over the data.
     indexer = StringIndexer(inputCols=list(FEATURES), outputCols=[f"{c}_ix" for c in FEATURES], handleInvalid="keep")
     encoder = OneHotEncoder(inputCols=[f"{c}_ix" for c in FEATURES], outputCols=[f"{c}_oh" for c in FEATURES],

@@ -44,10 +44,12 @@ def _order() -> Column:
 
 
 def posts(requests: DataFrame) -> DataFrame:
+    """Creation requests of the log."""
     return requests.where(F.col("method") == "POST")
 
 
 def deletes(requests: DataFrame) -> DataFrame:
+    """Deletion requests of the log."""
     return requests.where(F.col("method") == "DELETE")
 
 
@@ -71,6 +73,7 @@ def parse_insert_bodies(requests: DataFrame) -> DataFrame:
 
 
 def validate_insert_requests(requests: DataFrame) -> DataFrame:
+    """Per creation request: malformed, invalid (with failing fields) or valid."""
     return parse_insert_bodies(posts(requests)).select("request_id", "status", "failing_fields")
 
 
@@ -99,6 +102,7 @@ def insert_forces(requests: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def forces_after_insert(requests: DataFrame, directory: DataFrame) -> DataFrame:
+    """The stored forces followed by those the batch of creations creates."""
     created = insert_forces(requests, directory).where(F.col("status") == CREATED)
     new_rows = created.select(*[F.col(f"body_{f}").alias(f) for f in FORCE_FIELDS])
     return directory.select(*FORCE_FIELDS).unionByName(new_rows)
@@ -119,6 +123,7 @@ def delete_forces(requests: DataFrame, directory: DataFrame) -> DataFrame:
 
 
 def forces_after_delete(requests: DataFrame, directory: DataFrame) -> DataFrame:
+    """The stored forces without those the batch of deletions removes."""
     removed = delete_forces(requests, directory).where(F.col("status") == DELETED).select(F.col("force_id").alias("id"))
     return directory.select(*FORCE_FIELDS).join(removed, on="id", how="left_anti")
 

@@ -39,14 +39,17 @@ def stats_aggregates() -> list[Column]:
 
 
 def count_stops(stops: DataFrame, by: str | list[str] = "force_id") -> DataFrame:
+    """Stops per key, repeated rows each counting."""
     return stops.groupBy(by).agg(_stops().alias("total_starts_and_stops"))
 
 
 def count_outcomes(stops: DataFrame, by: str | list[str] = "force_id") -> DataFrame:
+    """Stops classed 'Outcome' per key (0 when none)."""
     return stops.groupBy(by).agg(_outcomes().alias("total_outcomes"))
 
 
 def type_percentages(stops: DataFrame, by: str | list[str] = "force_id") -> DataFrame:
+    """Share of each exact search type among all of a key's stops."""
     return stops.groupBy(by).agg(*stats_aggregates()[2:])
 
 

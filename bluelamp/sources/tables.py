@@ -17,6 +17,7 @@ TABLES = (
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where a table's Parquet data lives inside ``data_dir``."""
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
