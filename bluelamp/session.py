@@ -8,10 +8,17 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(app_name: str = "bluelamp", cores: str = "*", shuffle_partitions: int = 8) -> SparkSession:
-    """A local session tuned for small data: few shuffle partitions, AQE on, UI off, UTC clock."""
+def local_session(
+    app_name: str = "bluelamp", cores: str = "*", shuffle_partitions: int = 8, driver_memory: str = "4g"
+) -> SparkSession:
+    """A local session tuned for small data: few shuffle partitions, AQE on, UI off, UTC clock.
+
+    In local mode the driver JVM runs every task, so ``driver_memory`` is the memory that matters
+    (it only takes effect when this call starts the JVM).
+    """
     return (
         SparkSession.builder.master(f"local[{cores}]")
+        .config("spark.driver.memory", driver_memory)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.adaptive.enabled", "true")
