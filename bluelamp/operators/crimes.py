@@ -356,3 +356,28 @@ SELECT c.category, o.category_code, count(*) AS outcomes,
 FROM crime_outcomes o JOIN crime_reports c ON c.id = o.crime_id
 GROUP BY c.category, o.category_code
 """
+
+
+def outcome_mix_by_month(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
+    """Per crime category and outcome month: outcome rows per outcome category and their share.
+
+    Outcome rows are counted per (crime, month, outcome category) before the join to crimes.
+    """
+    per_crime = outcomes.groupBy("crime_id", "date", "category_code").agg(F.count(F.lit(1)).alias("n"))
+    crime_side = crimes.select(F.col("id").alias("crime_id"), "category")
+    mix = per_crime.join(crime_side, on="crime_id", how="inner").groupBy("category", "date", "category_code").agg(
+        F.sum("n").alias("outcomes")
+    )
+    group = Window.partitionBy("category", "date")
+    return mix.select(
+        "category", F.col("date").alias("month"), "category_code", "outcomes",
+        (F.col("outcomes") * F.lit(100.0) / F.sum("outcomes").over(group)).alias("share"),
+    )
+
+
+OUTCOME_MIX_BY_MONTH_SQL = """
+SELECT c.category, o.date AS month, o.category_code, count(*) AS outcomes,
+       count(*) * 100.0 / sum(count(*)) OVER (PARTITION BY c.category, o.date) AS share
+FROM crime_outcomes o JOIN crime_reports c ON c.id = o.crime_id
+GROUP BY c.category, o.date, o.category_code
+"""

@@ -184,3 +184,8 @@ def crime_hotspot_clusters(spark: SparkSession, data_dir: str, k: int = 5, itera
 def crime_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crime category, outcome rows per outcome category and their share."""
     return ops.crime_outcome_mix(_outcomes(spark, data_dir), _crimes(spark, data_dir))
+
+
+def outcome_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per crime category and outcome month, how outcome rows split over outcome categories."""
+    return ops.outcome_mix_by_month(_outcomes(spark, data_dir), _crimes(spark, data_dir))
