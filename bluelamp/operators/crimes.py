@@ -244,16 +244,19 @@ def crime_grid_density(crimes: DataFrame, per_degree: int = 100) -> DataFrame:
     return cells.groupBy("month", "lat_cell", "lng_cell").agg(F.count(F.lit(1)).alias("crimes"))
 
 
-def approx_distinct_streets(crimes: DataFrame, rsd: float = 0.01, exact_below: int = 5000) -> DataFrame:
-    """Distinct streets per month: a HyperLogLog++ estimate, replaced by the exact count for months
+def approx_distinct_streets(crimes: DataFrame, lg_config_k: int = 14, exact_below: int = 5000) -> DataFrame:
+    """Distinct streets per month: an HLL sketch estimate, replaced by the exact count for months
     whose estimate is under ``exact_below`` (so small months are always exact).
 
-    With a relative standard deviation of 1 %, a 5 % error is five deviations away, so every
-    month of a long history stays within 5 %; the exact pass only sees the distinct (month,
-    street) pairs of months below the threshold.
+    The sketch is Spark's DataSketches HLL, one binary state per month (mergeable, so per-month
+    sketches could also be stored and unioned later). With ``lg_config_k`` 14 its relative standard
+    error is about 0.8 %, so a 5 % error is more than six deviations away. The exact pass only
+    sees the distinct (month, street) pairs of months below the threshold.
     """
     streets = crimes.select("month", "street_id").where(F.col("month").isNotNull())
-    estimate = streets.groupBy("month").agg(F.approx_count_distinct("street_id", rsd).alias("estimate"))
+    estimate = streets.groupBy("month").agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("street_id", lg_config_k)).alias("estimate")
+    )
     small = estimate.where(F.col("estimate") < exact_below).select("month")
     exact = (
         streets.where(F.col("street_id").isNotNull())
