@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bluelamp.session import hadoop_fs
+from bluelamp.session import hadoop_fs, path_exists
 
 
 def _source_glob(spark: SparkSession, path: str) -> str:
@@ -58,15 +58,13 @@ def upsert_partitions(
     being replaced; replaying a batch gives the same table.
     """
     updates = updates.checkpoint()
-    touched = updates.select(partition_col).distinct()
-    try:
+    if path_exists(spark, path):
+        touched = updates.select(partition_col).distinct()
         current = spark.read.parquet(path)
         kept = current.join(F.broadcast(touched), on=partition_col, how="left_semi").join(
             updates.select(*key), on=key, how="left_anti"
         )
         merged = kept.unionByName(updates.select(*current.columns)).checkpoint()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
+    else:
         merged = updates
     merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
