@@ -18,9 +18,11 @@ def snapshot_label(as_of: dt.date | dt.datetime | str) -> str:
     return f"{as_of.year:04d}-{as_of.month:02d}"
 
 
-def reporting_month(as_of: Column, lag: int = 2) -> Column:
-    """The calendar month ``lag`` months before ``as_of``'s month; the day of month plays no part."""
-    return F.date_format(F.add_months(F.trunc(F.to_date(as_of), "MM"), -lag), MONTH_FORMAT)
+def reporting_month(as_of: Column, lag: int = 2, month: Column | None = None) -> Column:
+    """The calendar month ``lag`` months before ``as_of``'s month (the day of month plays no part),
+    unless an explicit ``month`` is given."""
+    default = F.date_format(F.add_months(F.trunc(F.to_date(as_of), "MM"), -lag), MONTH_FORMAT)
+    return default if month is None else F.coalesce(month, default)
 
 
 def month_index(month: Column) -> Column:

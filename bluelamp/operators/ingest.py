@@ -41,7 +41,9 @@ def _has_key(key: str):
     return lambda record: F.map_contains_key(record, F.lit(key))
 
 
-def parse_payloads(payloads: DataFrame, parallelism: int | None = None) -> DataFrame:
+def parse_payloads(
+    payloads: DataFrame, parallelism: int | None = None, required: tuple[str, ...] = REQUIRED_KEYS
+) -> DataFrame:
     """Add ``n_elements`` (null unless the body is a JSON array), ``recs`` and ``status``.
 
     Payload rows are few and heavy (a body holds a force's whole month), and a Parquet row
@@ -54,7 +56,7 @@ def parse_payloads(payloads: DataFrame, parallelism: int | None = None) -> DataF
     recs = F.when(n_elements.isNotNull(), F.from_json(body, RECORDS_SCHEMA))
     parsed = payloads.repartition(partitions, "fetch_id").withColumns({"n_elements": n_elements, "recs": recs})
     has_all = F.lit(True)
-    for key in REQUIRED_KEYS:
+    for key in required:
         has_all = has_all & F.exists(F.col("recs"), _has_key(key))
     status = (
         F.when(body.isNull(), F.lit(FETCH_ERROR))
@@ -213,6 +215,12 @@ def build_fetch_requests(forces: DataFrame, first: str, last: str, template: str
     return rows.select("force_id", "month", url.alias("url"))
 
 
+def build_force_requests(forces: DataFrame, template: str) -> DataFrame:
+    """One request URL per listed force (detail and people documents), the id percent-encoded."""
+    url = F.replace(F.lit(template), F.lit("{force}"), percent_encode(F.col("id")))
+    return forces.select(F.col("id").alias("force_id"), url.alias("url"))
+
+
 def force_month_gaps(forces: DataFrame, history: DataFrame) -> DataFrame:
     """Listed forces and months of the store's span with no stored stop of exactly that force and month.
 

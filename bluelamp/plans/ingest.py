@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bluelamp.operators import ingest as ops
 from bluelamp.operators import stats as stats_ops
@@ -146,3 +147,40 @@ def fetch_and_store_payloads(spark: SparkSession, requests: DataFrame, root: str
 def stop_location_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops per month and grid cell from each month's defining run."""
     return ops.stop_location_density(_parsed(spark, data_dir, reused=True))
+
+
+def _default_month(run_at: dt.datetime, lag: int = 2) -> str:
+    """The reporting month ``lag`` calendar months before ``run_at`` (same rule as the column form)."""
+    index = run_at.year * 12 + run_at.month - 1 - lag
+    return f"{index // 12:04d}-{index % 12 + 1:02d}"
+
+
+def ingest_month(
+    spark: SparkSession,
+    forces: DataFrame,
+    root: str,
+    run_id: int,
+    as_of: dt.datetime | None = None,
+    month: str | None = None,
+    template: str = DEFAULT_TEMPLATE,
+) -> DataFrame:
+    """The monthly ingest from the force key list: build one request per force for the reporting
+    month (two months before ``as_of`` unless ``month`` is given), fetch each once, keep the
+    answers, then write per-fetch statuses and replace that month in the store under ``root``.
+
+    Returns the ingested stop rows. A force whose fetch fails or is unusable is dropped alone.
+    """
+    run_at = as_of or dt.datetime.now()
+    target = month or _default_month(run_at)
+    requests = ops.build_fetch_requests(forces, target, target, template)
+    fetched = fetch_and_store_payloads(spark, requests, root)
+    payloads = fetched.select(
+        F.xxhash64(F.lit(run_id), "force_id", "month").alias("fetch_id"),
+        F.lit(run_id).cast("bigint").alias("run_id"),
+        F.lit(run_at).cast("timestamp_ntz").alias("run_at"),
+        "force_id",
+        "month",
+        "http_status",
+        "body",
+    )
+    return ingest_into_store(spark, payloads, f"{root}/stops", f"{root}/statuses")

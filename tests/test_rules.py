@@ -354,3 +354,38 @@ def test_approx_distinct_streets_large_months_within_five_percent(spark):
     got = {r.month: r.streets for r in crime_ops.approx_distinct_streets(rows).collect()}
     assert abs(got["2019-01"] - 20_000) <= 0.05 * 20_000
     assert abs(got["2019-02"] - 60_000) <= 0.05 * 60_000
+
+
+def test_ingest_month_from_key_list_over_file_urls(spark, scratch):
+    from bluelamp.plans import ingest as ingest_plans
+
+    feed = f"{scratch}/feed"
+    # Made-up feed documents: one good force, one broken body, one force with no document at all.
+    os.makedirs(f"{feed}/alpha")
+    os.makedirs(f"{feed}/beta")
+    with open(f"{feed}/alpha/2019-01.json", "w") as fh:
+        json.dump([_rec("Person search", ""), _rec("Vehicle search", "Arrest", eth=None)], fh)
+    with open(f"{feed}/beta/2019-01.json", "w") as fh:
+        fh.write('[{"type": "Person sea')
+    forces = spark.createDataFrame([("alpha",), ("beta",), ("gamma",)], "id STRING")
+    stops = ingest_plans.ingest_month(
+        spark, forces, f"{scratch}/out", run_id=7, as_of=dt.datetime(2019, 3, 4, 6, 0),
+        template=f"file://{feed}/{{force}}/{{month}}.json",
+    )
+    assert sorted(tuple(r) for r in stops.collect()) == [
+        ("alpha", "2019-01", "Person search", "White", "18-24", "No outcome"),
+        ("alpha", "2019-01", "Vehicle search", "Uknown", "18-24", "Outcome"),
+    ]
+    statuses = {r.force_id: r.status for r in spark.read.parquet(f"{scratch}/out/statuses").collect()}
+    assert statuses == {"alpha": "ok", "beta": "malformed", "gamma": "fetch_error"}
+    assert scan_store(spark, f"{scratch}/out/stops").count() == 2
+
+
+def test_reporting_month_override_and_force_requests(spark):
+    df = spark.createDataFrame([(dt.datetime(2019, 3, 31), None), (dt.datetime(2019, 3, 31), "2018-07")],
+                               "d TIMESTAMP_NTZ, m STRING")
+    got = [r.x for r in df.select(reporting_month(F.col("d"), month=F.col("m")).alias("x")).collect()]
+    assert got == ["2019-01", "2018-07"]
+    forces = spark.createDataFrame([("north fallow",)], "id STRING")
+    url = ingest_ops.build_force_requests(forces, "https://feed.example/forces/{force}/people").first().url
+    assert url == "https://feed.example/forces/north%20fallow/people"
