@@ -96,3 +96,13 @@ def test_list_and_profile_documents(spark):
         methods = [m.asDict() if m is not None else {"title": None, "description": None, "url": None}
                    for m in (src.engagement_methods or [])]
         assert body["engagement_methods"] == methods
+
+
+def test_nesting_the_flat_tables_gives_the_profiles(spark):
+    directory = read_table(spark, os.path.join(data_root(), "odd"), "force_directory")
+    forces = directory_ops.forces_table(directory)
+    methods = directory_ops.engagement_methods_table(directory)
+    assert rows_of_spark(directory_ops.nest_profiles(forces, methods)) == rows_of_spark(directory_ops.force_profiles(directory))
+    one = directory_ops.nest_profiles(forces, methods, ids="quiet-vale").collect()
+    assert [(r.id, r.engagement_methods) for r in one] == [("quiet-vale", [])]
+    assert directory_ops.nest_profiles(forces, methods, ids="no-such-force").count() == 0
