@@ -18,9 +18,13 @@ def scan_jdbc(
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     num_partitions: int | None = None,
+    predicates: list[str] | None = None,
 ) -> DataFrame:
-    """Read a table, split into ``num_partitions`` ranges of ``partition_column`` when given."""
+    """Read a table in parallel: one partition per ``predicates`` entry (for example one per force
+    list range), or ``num_partitions`` ranges of a numeric ``partition_column``; else one partition."""
     props = dict(properties or {})
+    if predicates:
+        return spark.read.jdbc(url, table, predicates=predicates, properties=props)
     if partition_column:
         return spark.read.jdbc(
             url, table, column=partition_column, lowerBound=lower_bound, upperBound=upper_bound,
