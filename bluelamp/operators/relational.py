@@ -11,16 +11,19 @@ from pyspark.sql import functions as F
 def assign_gapless_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id", partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... without gaps in the order of ``order_by`` (which must be unique).
 
-    The rows are range-partitioned on the ordering, so a hot key spreads over many partitions;
-    each partition numbers its own rows, and a running sum over per-partition counts (one row
-    per partition) supplies the offsets. The ids depend only on the ordering, never on how the
-    input was partitioned.
+    The rows are range-partitioned on the ordering, so a hot key spreads over many partitions,
+    and sorted within each partition; a row's position in its sorted partition comes from
+    ``monotonically_increasing_id`` (partition index in the upper bits, position below). A
+    running sum over per-partition counts (one row per partition) supplies the offsets. The ids
+    depend only on the ordering, never on how the input was partitioned, and retries repeat them
+    because each partition's content and order are fixed by the range shuffle and the sort.
     """
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in order_by]
-    ranged = df.repartitionByRange(n, *keys).withColumn("_part", F.spark_partition_id())
-    in_part = Window.partitionBy("_part").orderBy(*keys)
-    numbered = ranged.withColumn("_local", F.row_number().over(in_part))
+    ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    part = F.spark_partition_id()
+    position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    numbered = ranged.select("*", part.alias("_part"), (position + 1).alias("_local"))
     sizes = numbered.groupBy("_part").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
         "_part",
