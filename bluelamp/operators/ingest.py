@@ -387,3 +387,33 @@ WHERE regexp_full_match(lat, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
   AND regexp_full_match(lng, '[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)')
 GROUP BY ALL
 """
+
+
+def stop_outcomes_by_legislation(parsed: DataFrame) -> DataFrame:
+    """Per force, legislation and object of search: stops, stops with an outcome and the rate,
+    from the records each month's defining run keeps (fields the six-column store drops)."""
+    usable = parsed.where(F.col("status") == OK)
+    chosen = usable.join(F.broadcast(defining_runs(parsed)), on=["month", "run_at", "run_id"], how="left_semi")
+    records = flatten_stop_records(chosen).withColumn("outcome_class", classify_outcome(F.col("outcome")))
+    return (
+        records.groupBy("force_id", "legislation", "object_of_search")
+        .agg(F.count(F.lit(1)).alias("stops"), F.count_if(F.col("outcome_class") == "Outcome").alias("outcomes"))
+        .withColumn("outcome_rate", F.col("outcomes") / F.col("stops"))
+    )
+
+
+STOP_OUTCOMES_BY_LEGISLATION_SQL = f"""
+WITH {_INGESTED_SQL},
+kept AS (
+  SELECT s.force_id, e.elem ->> 'legislation' AS legislation, e.elem ->> 'object_of_search' AS object_of_search,
+         CASE WHEN (e.elem ->> 'outcome') IS NOT DISTINCT FROM '' AND json_type(e.elem -> 'outcome') = 'VARCHAR'
+              THEN 'No outcome' ELSE 'Outcome' END AS outcome_class
+  FROM statuses s JOIN best b ON b.month = s.month AND b.run_id = s.run_id
+  JOIN elements e ON e.fetch_id = s.fetch_id
+  WHERE s.status = 'ok'
+)
+SELECT force_id, legislation, object_of_search, count(*) AS stops,
+       count(*) FILTER (WHERE outcome_class = 'Outcome') AS outcomes,
+       CAST(count(*) FILTER (WHERE outcome_class = 'Outcome') AS DOUBLE) / count(*) AS outcome_rate
+FROM kept GROUP BY force_id, legislation, object_of_search
+"""

@@ -184,3 +184,8 @@ def ingest_month(
         "body",
     )
     return ingest_into_store(spark, payloads, f"{root}/stops", f"{root}/statuses")
+
+
+def stop_outcomes_by_legislation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome rates per force, legislation and object of search from each month's defining run."""
+    return ops.stop_outcomes_by_legislation(_parsed(spark, data_dir, reused=True))
