@@ -417,3 +417,18 @@ SELECT force_id, legislation, object_of_search, count(*) AS stops,
        CAST(count(*) FILTER (WHERE outcome_class = 'Outcome') AS DOUBLE) / count(*) AS outcome_rate
 FROM kept GROUP BY force_id, legislation, object_of_search
 """
+
+
+FLATTEN_STOP_RECORDS_SQL = f"""
+WITH {_PARSED_PAYLOADS_SQL}
+SELECT p.fetch_id, CAST(e.record_no AS INT) AS record_no, p.force_id, p.month,
+       e.elem ->> 'type' AS type, e.elem ->> 'outcome' AS outcome,
+       e.elem ->> 'officer_defined_ethnicity' AS officer_defined_ethnicity, e.elem ->> 'age_range' AS age_range,
+       e.elem ->> 'gender' AS gender, e.elem ->> 'legislation' AS legislation,
+       e.elem ->> 'object_of_search' AS object_of_search,
+       CAST(e.elem ->> 'involved_person' AS BOOLEAN) AS involved_person, e.elem ->> 'datetime' AS datetime,
+       e.elem -> 'location' ->> 'latitude' AS latitude, e.elem -> 'location' ->> 'longitude' AS longitude,
+       CAST(e.elem -> 'location' -> 'street' ->> 'id' AS BIGINT) AS street_id,
+       e.elem -> 'location' -> 'street' ->> 'name' AS street_name
+FROM parsed p JOIN elements e ON e.fetch_id = p.fetch_id
+"""

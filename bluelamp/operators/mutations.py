@@ -223,3 +223,17 @@ def api_request_replay(requests: DataFrame, directory: DataFrame, bucket_unit: s
     return marked.select("request_id", stateful_status.cast("int").alias("http_status")).unionByName(
         stateless.select("request_id", stateless_status.cast("int").alias("http_status"))
     )
+
+
+DELETE_FORCES_SQL = """
+WITH d AS (
+  SELECT request_id, force_id,
+         row_number() OVER (PARTITION BY force_id ORDER BY received_at, request_id) AS nth
+  FROM force_requests WHERE method = 'DELETE'
+)
+SELECT request_id, force_id,
+       CASE WHEN force_id IS NULL OR force_id = '' THEN 'invalid'
+            WHEN nth = 1 AND force_id IN (SELECT id FROM force_directory) THEN 'deleted'
+            ELSE 'not_found' END AS status
+FROM d
+"""

@@ -189,3 +189,12 @@ def ingest_month(
 def stop_outcomes_by_legislation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome rates per force, legislation and object of search from each month's defining run."""
     return ops.stop_outcomes_by_legislation(_parsed(spark, data_dir, reused=True))
+
+
+# Every listed force for every month of the default range, the id percent-encoded into the template.
+BUILD_FETCH_REQUESTS_SQL = f"""
+SELECT f.id AS force_id, strftime(m, '%Y-%m') AS month,
+       replace(replace('{DEFAULT_TEMPLATE}', '{{force}}', url_encode(f.id)), '{{month}}', strftime(m, '%Y-%m')) AS url
+FROM force_directory f,
+     unnest(generate_series(DATE '{DEFAULT_FIRST_MONTH}-01', DATE '{DEFAULT_LAST_MONTH}-01', INTERVAL 1 MONTH)) t(m)
+"""
