@@ -237,3 +237,113 @@ SELECT request_id, force_id,
             ELSE 'not_found' END AS status
 FROM d
 """
+
+
+# Creation requests parsed as JSON objects, each required field tested with JavaScript truthiness.
+_POSTS_SQL = """
+posts AS (
+  SELECT request_id, received_at,
+         CASE WHEN json_valid(body) AND json_type(body) = 'OBJECT' THEN CAST(body AS JSON) END AS doc
+  FROM force_requests WHERE method = 'POST'
+),
+checked AS (
+  SELECT request_id, received_at, doc,
+         list_filter([
+           CASE WHEN fails_id THEN 'id' END, CASE WHEN fails_description THEN 'description' END,
+           CASE WHEN fails_url THEN 'url' END, CASE WHEN fails_telephone THEN 'telephone' END,
+           CASE WHEN fails_name THEN 'name' END], lambda x: x IS NOT NULL) AS failing_fields
+  FROM (
+    SELECT request_id, received_at, doc,
+           {fails_id} AS fails_id, {fails_description} AS fails_description, {fails_url} AS fails_url,
+           {fails_telephone} AS fails_telephone, {fails_name} AS fails_name
+    FROM posts
+  )
+),
+validated AS (
+  SELECT request_id, received_at, doc,
+         CASE WHEN doc IS NULL THEN 'malformed' WHEN len(failing_fields) > 0 THEN 'invalid' ELSE 'valid' END AS status,
+         CASE WHEN doc IS NULL THEN [] ELSE failing_fields END AS failing_fields,
+         doc ->> 'id' AS id
+  FROM checked
+)"""
+
+
+def _falsy_sql(field: str) -> str:
+    value = f"(doc -> '{field}')"
+    text = f"(doc ->> '{field}')"
+    return (
+        f"({value} IS NULL OR json_type({value}) = 'NULL' "
+        f"OR (json_type({value}) = 'BOOLEAN' AND {text} = 'false') "
+        f"OR (json_type({value}) IN ('UBIGINT', 'BIGINT', 'DOUBLE') AND TRY_CAST({text} AS DOUBLE) = 0) "
+        f"OR (json_type({value}) = 'VARCHAR' AND {text} = ''))"
+    )
+
+
+_VALIDATED_SQL = _POSTS_SQL.format(**{f"fails_{f}": _falsy_sql(f) for f in REQUIRED_FIELDS})
+
+VALIDATE_INSERT_REQUESTS_SQL = f"WITH {_VALIDATED_SQL} SELECT request_id, status, failing_fields FROM validated"
+
+INSERT_FORCES_SQL = f"""
+WITH {_VALIDATED_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY status, id ORDER BY received_at, request_id) AS nth FROM validated
+)
+SELECT request_id, id,
+       CASE WHEN status <> 'valid' THEN status
+            WHEN id IN (SELECT id FROM force_directory) OR nth > 1 THEN 'duplicate'
+            ELSE 'created' END AS status
+FROM ranked
+"""
+
+FORCES_AFTER_INSERT_SQL = f"""
+WITH {_VALIDATED_SQL},
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at, request_id) AS nth
+  FROM validated WHERE status = 'valid'
+)
+SELECT id, description, name, telephone, url FROM force_directory
+UNION ALL
+SELECT id, doc ->> 'description', doc ->> 'name', doc ->> 'telephone', doc ->> 'url'
+FROM ranked WHERE nth = 1 AND id NOT IN (SELECT id FROM force_directory)
+"""
+
+# State before each request from a running window per id over the requests touching it.
+API_REQUEST_REPLAY_SQL = f"""
+WITH {_VALIDATED_SQL},
+events AS (
+  SELECT r.request_id, r.received_at, r.method, r.route,
+         CASE WHEN r.method = 'POST' THEN v.id ELSE r.force_id END AS key,
+         v.status AS body_status
+  FROM force_requests r LEFT JOIN validated v ON v.request_id = r.request_id
+),
+flagged AS (
+  SELECT *,
+         method = 'DELETE' AND key IS NOT NULL AND key <> '' AS is_delete,
+         method = 'POST' AND body_status = 'valid' AS is_post,
+         method = 'GET' AND route = '/dataset/forces/{{id}}' AS is_lookup
+  FROM events
+),
+state AS (
+  SELECT *,
+         max(CASE WHEN is_delete THEN (received_at, request_id) END) OVER w AS last_del,
+         max(CASE WHEN is_post THEN (received_at, request_id) END) OVER w AS last_post,
+         key IN (SELECT id FROM force_directory) AS listed
+  FROM flagged
+  WINDOW w AS (PARTITION BY key ORDER BY received_at, request_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+),
+current AS (
+  SELECT *, coalesce((last_post IS NOT NULL AND (last_del IS NULL OR last_post > last_del))
+                     OR (last_del IS NULL AND listed), false) AS present
+  FROM state
+)
+SELECT request_id,
+       CAST(CASE WHEN method = 'GET' AND is_lookup THEN CASE WHEN key IS NOT NULL AND present THEN 200 ELSE 404 END
+                 WHEN method = 'GET' THEN 200
+                 WHEN method = 'DELETE' AND NOT is_delete THEN 422
+                 WHEN method = 'DELETE' THEN CASE WHEN present THEN 202 ELSE 400 END
+                 WHEN body_status = 'malformed' THEN 500
+                 WHEN body_status = 'invalid' THEN 422
+                 WHEN present THEN 500
+                 ELSE 201 END AS INT) AS http_status
+FROM current
+"""
