@@ -347,3 +347,23 @@ SELECT request_id,
                  ELSE 201 END AS INT) AS http_status
 FROM current
 """
+
+REPLAY_DIRECTORY_REQUESTS_SQL = f"""
+WITH {_VALIDATED_SQL},
+last_delete AS (
+  SELECT force_id AS id, max((received_at, request_id)) AS last_del
+  FROM force_requests WHERE method = 'DELETE' AND force_id IS NOT NULL AND force_id <> ''
+  GROUP BY force_id
+),
+later_posts AS (
+  SELECT v.*, row_number() OVER (PARTITION BY v.id ORDER BY v.received_at, v.request_id) AS nth
+  FROM validated v LEFT JOIN last_delete d ON d.id = v.id
+  WHERE v.status = 'valid' AND (d.last_del IS NULL OR (v.received_at, v.request_id) > d.last_del)
+)
+SELECT id, description, name, telephone, url FROM force_directory
+WHERE id NOT IN (SELECT id FROM last_delete)
+UNION ALL
+SELECT id, doc ->> 'description', doc ->> 'name', doc ->> 'telephone', doc ->> 'url'
+FROM later_posts
+WHERE nth = 1 AND NOT (id IN (SELECT id FROM force_directory) AND id NOT IN (SELECT id FROM last_delete))
+"""
