@@ -52,6 +52,8 @@ def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(value):
+    if hasattr(value, "asDict"):
+        value = value.asDict()
     if isinstance(value, float):
         return None if math.isnan(value) else round(value, 6)
     if isinstance(value, (list, tuple)):
