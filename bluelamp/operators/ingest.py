@@ -47,14 +47,18 @@ def parse_payloads(
     """Add ``n_elements`` (null unless the body is a JSON array), ``recs`` and ``status``.
 
     Payload rows are few and heavy (a body holds a force's whole month), and a Parquet row
-    group cannot be split, so rows are first spread by ``fetch_id`` over ``parallelism``
-    partitions (default: the cluster's cores); parsing then runs on every core.
+    group cannot be split. When the input arrives in fewer partitions than ``parallelism``
+    (default: the cluster's cores), rows are first spread by ``fetch_id`` so parsing runs on
+    every core; input that is already spread is parsed where it lies, saving a shuffle of the
+    raw bodies.
     """
     partitions = parallelism or payloads.sparkSession.sparkContext.defaultParallelism
+    if payloads.rdd.getNumPartitions() < partitions:
+        payloads = payloads.repartition(partitions, "fetch_id")
     body = F.col("body")
     n_elements = F.json_array_length(body)
     recs = F.when(n_elements.isNotNull(), F.from_json(body, RECORDS_SCHEMA))
-    parsed = payloads.repartition(partitions, "fetch_id").withColumns({"n_elements": n_elements, "recs": recs})
+    parsed = payloads.withColumns({"n_elements": n_elements, "recs": recs})
     has_all = F.lit(True)
     for key in required:
         has_all = has_all & F.exists(F.col("recs"), _has_key(key))
