@@ -17,19 +17,21 @@ STORE_SCHEMA = (
 )
 
 
-def sink_month(stops: DataFrame, root: str, writers_per_month: int = 8) -> None:
+def sink_month(stops: DataFrame, root: str, writers_per_month: int | None = None) -> None:
     """Replace the months present in ``stops`` under ``root``; other months stay as they are.
 
-    Rows are shuffled by month and a hash of the whole row into ``writers_per_month`` groups,
-    so a month holding a third of all stops is still written by several tasks, each producing
-    one file (identical rows land together, which keeps the split deterministic on retries).
+    By default each task writes the months it holds, so the write needs no shuffle and a month
+    holding a third of all stops is written by as many tasks as hold it; cap file sizes with
+    ``spark.sql.files.maxRecordsPerFile`` if tasks are large. ``writers_per_month`` instead
+    shuffles rows by month and a hash of the whole row into that many files per month, to compact
+    many small inputs (identical rows land together, so the split is deterministic on retries).
     """
-    cols = [F.col(c) for c in STOP_COLUMNS]
-    salt = F.pmod(F.xxhash64(*cols), F.lit(writers_per_month))
+    rows = stops.select(*STOP_COLUMNS)
+    if writers_per_month:
+        salt = F.pmod(F.xxhash64(*[F.col(c) for c in STOP_COLUMNS]), F.lit(writers_per_month))
+        rows = rows.repartition(F.col("month"), salt)
     (
-        stops.select(*STOP_COLUMNS)
-        .repartition(F.col("month"), salt)
-        .write.mode("overwrite")
+        rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")
         .parquet(root)

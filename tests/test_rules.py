@@ -389,3 +389,11 @@ def test_reporting_month_override_and_force_requests(spark):
     forces = spark.createDataFrame([("north fallow",)], "id STRING")
     url = ingest_ops.build_force_requests(forces, "https://feed.example/forces/{force}/people").first().url
     assert url == "https://feed.example/forces/north%20fallow/people"
+
+
+def test_compacting_month_writes_keep_every_row(spark, scratch):
+    stops = read_table(spark, os.path.join(data_root(), "odd"), "stop_history")
+    sink_month(stops, f"{scratch}/stops", writers_per_month=4)
+    assert rows_of_spark(scan_store(spark, f"{scratch}/stops")) == rows_of_spark(stops.select(*scan_store(spark, f"{scratch}/stops").columns))
+    month_dirs = [d for d in os.listdir(f"{scratch}/stops") if d.startswith("month=")]
+    assert all(len([f for f in os.listdir(f"{scratch}/stops/{d}") if f.endswith(".parquet")]) <= 4 for d in month_dirs)
