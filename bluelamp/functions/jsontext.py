@@ -46,29 +46,39 @@ def is_numeric_type(type_name: Column) -> Column:
     return type_name.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
 
 
-def field_truthy(doc: Column, field: str) -> Column:
-    """JavaScript truthiness of ``doc.field``: absent, null, false, the number 0 and "" fail.
+def field_value(doc: Column, field: str) -> Column:
+    """The variant value of ``doc.field``; SQL null when the field is absent."""
+    return F.try_variant_get(doc, f"$.{field}", "variant")
+
+
+def text_of(value: Column) -> Column:
+    """A variant value stored as text: a string as is, anything else as its JSON text; null for
+    JSON null or a missing value."""
+    return (
+        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
+        .when(variant_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
+        .otherwise(F.to_json(value))
+    )
+
 
-    Anything else passes, including the text "0", a blank " " and non-zero numbers.
-    """
-    value = F.try_variant_get(doc, f"$.{field}", "variant")
-    kind = variant_type(value)
+def truthy_from(kind: Column, text: Column) -> Column:
+    """JavaScript truthiness from a value's type name and text: absent, null, false, the number 0
+    and "" fail; anything else passes, including the text "0", a blank " " and non-zero numbers."""
     falsy = (
-        value.isNull()
-        | F.is_variant_null(value)
-        | ((kind == "BOOLEAN") & ~F.try_variant_get(value, "$", "boolean"))
-        | (is_numeric_type(kind) & (F.try_variant_get(value, "$", "double") == 0))
-        | ((kind == "STRING") & (F.try_variant_get(value, "$", "string") == ""))
+        text.isNull()
+        | ((kind == "BOOLEAN") & (text == "false"))
+        | (is_numeric_type(kind) & (text.try_cast("double") == 0))
+        | ((kind == "STRING") & (text == ""))
     )
     return ~F.coalesce(falsy, F.lit(True))
 
 
+def field_truthy(doc: Column, field: str) -> Column:
+    """JavaScript truthiness of ``doc.field``."""
+    value = field_value(doc, field)
+    return truthy_from(variant_type(value), text_of(value))
+
+
 def field_as_text(doc: Column, field: str) -> Column:
-    """A field stored as text: a string as is, anything else as its JSON text; null if null/absent."""
-    value = F.try_variant_get(doc, f"$.{field}", "variant")
-    kind = variant_type(value)
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(kind == "STRING", F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
+    """``doc.field`` stored as text (see ``text_of``)."""
+    return text_of(field_value(doc, field))

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bluelamp.functions.jsontext import field_as_text, field_truthy, variant_type
+from bluelamp.functions.jsontext import field_value, text_of, truthy_from, variant_type
 
 # Body fields a creation request must carry, in the order failures are reported.
 REQUIRED_FIELDS = ("id", "description", "url", "telephone", "name")
@@ -55,21 +55,32 @@ def deletes(requests: DataFrame) -> DataFrame:
 
 def parse_insert_bodies(requests: DataFrame) -> DataFrame:
     """Add ``doc`` (variant, null unless a JSON object), ``status``, ``failing_fields`` and the
-    force fields as stored text."""
+    force fields as stored text (``body_<field>``).
+
+    Each field's variant is read once into its type name and text; truthiness is then decided
+    from those two columns.
+    """
     parsed = requests.withColumn("_v", F.try_parse_json("body"))
     is_object = F.coalesce(variant_type(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    doc = F.when(is_object, F.col("_v"))
-    failing = F.array_compact(F.array(*[F.when(~field_truthy(F.col("doc"), f), F.lit(f)) for f in REQUIRED_FIELDS]))
-    with_doc = parsed.withColumn("doc", doc).drop("_v")
+    with_doc = parsed.withColumn("doc", F.when(is_object, F.col("_v"))).drop("_v")
+    typed = with_doc.withColumns(
+        {name: expr for f in REQUIRED_FIELDS for name, expr in (
+            (f"_kind_{f}", variant_type(field_value(F.col("doc"), f))),
+            (f"body_{f}", text_of(field_value(F.col("doc"), f))),
+        )}
+    )
+    failing = F.array_compact(
+        F.array(*[F.when(~truthy_from(F.col(f"_kind_{f}"), F.col(f"body_{f}")), F.lit(f)) for f in REQUIRED_FIELDS])
+    )
+    out = typed.withColumn(
+        "failing_fields", F.when(F.col("doc").isNull(), F.array().cast("array<string>")).otherwise(failing)
+    )
     status = (
         F.when(F.col("doc").isNull(), F.lit(MALFORMED))
         .when(F.size("failing_fields") > 0, F.lit(INVALID))
         .otherwise(F.lit(VALID))
     )
-    out = with_doc.withColumn(
-        "failing_fields", F.when(F.col("doc").isNull(), F.array().cast("array<string>")).otherwise(failing)
-    ).withColumn("status", status)
-    return out.withColumns({f"body_{f}": field_as_text(F.col("doc"), f) for f in FORCE_FIELDS})
+    return out.withColumn("status", status).drop(*[f"_kind_{f}" for f in REQUIRED_FIELDS])
 
 
 def validate_insert_requests(requests: DataFrame) -> DataFrame:
