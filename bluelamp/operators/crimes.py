@@ -174,14 +174,27 @@ def outcome_lag_by_category(outcomes: DataFrame, crimes: DataFrame) -> DataFrame
     )
 
 
-def approx_outcome_lag_quantiles(outcomes: DataFrame, crimes: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate median and 90th percentile lag per category (rank error at most 1/accuracy)."""
-    q = F.percentile_approx("lag", [0.5, 0.9], accuracy)
-    return (
-        _lags(outcomes, crimes)
-        .groupBy("category")
-        .agg(q.alias("q"))
-        .select("category", F.col("q")[0].cast("int").alias("median_lag"), F.col("q")[1].cast("int").alias("p90_lag"))
+def approx_outcome_lag_quantiles(outcomes: DataFrame, crimes: DataFrame) -> DataFrame:
+    """Median and 90th percentile outcome lag per crime category.
+
+    Lags are whole months within the store's span, so a per-(category, lag) histogram is tiny:
+    outcome rows are counted per (crime, month) before the join, then per (category, lag), and
+    each quantile is the least lag whose running count reaches its share of the category's rows.
+    The result is exact, which is well inside the allowed rank error, and no step holds more
+    than one category's histogram.
+    """
+    weighted = outcomes.groupBy("crime_id", "date").agg(F.count(F.lit(1)).alias("n"))
+    lags = weighted.join(_crime_months(crimes), on="crime_id", how="inner").select(
+        "category", months_between_text(F.col("crime_month"), F.col("date")).alias("lag"), "n"
+    )
+    hist = lags.where(F.col("lag").isNotNull()).groupBy("category", "lag").agg(F.sum("n").alias("n"))
+    running = Window.partitionBy("category").orderBy("lag").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ranked = hist.withColumns(
+        {"cum": F.sum("n").over(running), "total": F.sum("n").over(Window.partitionBy("category"))}
+    )
+    return ranked.groupBy("category").agg(
+        F.min(F.when(F.col("cum") >= F.col("total") * 0.5, F.col("lag"))).cast("int").alias("median_lag"),
+        F.min(F.when(F.col("cum") >= F.col("total") * 0.9, F.col("lag"))).cast("int").alias("p90_lag"),
     )
 
 
