@@ -27,13 +27,15 @@ def stream_crime_counts(spark: SparkSession, source: str, checkpoint: str, out:
 
 
 def stream_latest_outcomes(spark: SparkSession, source: str, checkpoint: str, out: str,
-                           buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
+                           buckets: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Each crime's current outcome, upserted per micro-batch.
 
     The streaming aggregate keeps one state row per crime and emits only crimes changed by the
     batch (update mode); those rows replace their crimes in a table partitioned by a hash bucket
-    of the crime id, so a batch rewrites only the buckets it touches.
+    of the crime id (as many buckets as shuffle partitions unless given), so a batch rewrites only
+    the buckets it touches.
     """
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     outcomes = stream_parquet(spark, source, OUTCOME_SCHEMA, max_files_per_trigger)
     latest = latest_outcome_per_crime(outcomes)
 
