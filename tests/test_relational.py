@@ -65,3 +65,15 @@ def test_command_line_lists_every_job_and_runs_one(spark, capsys):
     assert "directory_tables" not in names
     main(["crimes_near_point", os.path.join(data_root(), "odd"), "--param", "radius_m=250"])
     assert "distance_m" in capsys.readouterr().out
+
+
+def test_command_line_writes_results(spark, scratch):
+    from bluelamp.__main__ import main
+
+    data_dir = os.path.join(data_root(), "odd")
+    main(["force_stats", data_dir, "--out", f"{scratch}/report"])
+    written = spark.read.parquet(f"{scratch}/report")
+    assert rows_of_spark(written) == rows_of_spark(ops.force_stats(_stops(spark)))
+    poly = "[[52.61, -1.15], [52.61, -1.11], [52.65, -1.11], [52.65, -1.15]]"
+    main(["crimes_in_polygon", data_dir, "--param", f"poly={poly}", "--out", f"{scratch}/inside"])
+    assert spark.read.parquet(f"{scratch}/inside").columns == ["id", "month"]
