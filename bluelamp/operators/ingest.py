@@ -436,3 +436,33 @@ SELECT p.fetch_id, CAST(e.record_no AS INT) AS record_no, p.force_id, p.month,
        e.elem -> 'location' -> 'street' ->> 'name' AS street_name
 FROM parsed p JOIN elements e ON e.fetch_id = p.fetch_id
 """
+
+
+def stop_outcomes_by_age_and_gender(parsed: DataFrame) -> DataFrame:
+    """Per force, age range and gender: stops, stops with an outcome and the rate, from the
+    records each month's defining run keeps (gender is one of the fields the store drops)."""
+    usable = parsed.where(F.col("status") == OK)
+    chosen = usable.join(F.broadcast(defining_runs(parsed)), on=["month", "run_at", "run_id"], how="left_semi")
+    records = flatten_stop_records(chosen).withColumn("outcome_class", classify_outcome(F.col("outcome")))
+    return (
+        records.groupBy("force_id", "age_range", "gender")
+        .agg(F.count(F.lit(1)).alias("stops"), F.count_if(F.col("outcome_class") == "Outcome").alias("outcomes"))
+        .withColumn("outcome_rate", F.col("outcomes") / F.col("stops"))
+    )
+
+
+STOP_OUTCOMES_BY_AGE_AND_GENDER_SQL = f"""
+WITH {_INGESTED_SQL},
+kept AS (
+  SELECT s.force_id, e.elem ->> 'age_range' AS age_range, e.elem ->> 'gender' AS gender,
+         CASE WHEN (e.elem ->> 'outcome') IS NOT DISTINCT FROM '' AND json_type(e.elem -> 'outcome') = 'VARCHAR'
+              THEN 'No outcome' ELSE 'Outcome' END AS outcome_class
+  FROM statuses s JOIN best b ON b.month = s.month AND b.run_id = s.run_id
+  JOIN elements e ON e.fetch_id = s.fetch_id
+  WHERE s.status = 'ok'
+)
+SELECT force_id, age_range, gender, count(*) AS stops,
+       count(*) FILTER (WHERE outcome_class = 'Outcome') AS outcomes,
+       CAST(count(*) FILTER (WHERE outcome_class = 'Outcome') AS DOUBLE) / count(*) AS outcome_rate
+FROM kept GROUP BY force_id, age_range, gender
+"""

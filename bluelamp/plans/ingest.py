@@ -198,3 +198,8 @@ SELECT f.id AS force_id, strftime(m, '%Y-%m') AS month,
 FROM force_directory f,
      unnest(generate_series(DATE '{DEFAULT_FIRST_MONTH}-01', DATE '{DEFAULT_LAST_MONTH}-01', INTERVAL 1 MONTH)) t(m)
 """
+
+
+def stop_outcomes_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outcome rates per force, age range and gender from each month's defining run."""
+    return ops.stop_outcomes_by_age_and_gender(_parsed(spark, data_dir, reused=True))
