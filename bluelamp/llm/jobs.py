@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bluelamp.llm import personal_data, quality_rules, sharding
+from bluelamp.llm import (
+    license_scan,
+    page_text,
+    personal_data,
+    piece_encoding,
+    quality_rules,
+    set_join,
+    sharding,
+    token_counts,
+)
 from bluelamp.session import shared_dir
 from bluelamp.sources.tables import read_table
 
@@ -45,3 +56,38 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
         "slot",
         F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def tokenizer_file(name: str) -> str:
+    """A vocabulary file in the folder that ``TOKENIZER_DIR`` names on every machine."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document names or quotes, to keep texts whose terms allow training."""
+    return license_scan.scan_licenses(read_table(spark, data_dir, "documents"))
+
+
+def encode_documents(spark: SparkSession, data_dir: str, model: str | None = None) -> DataFrame:
+    """Every document as SentencePiece ids, with a check that they decode to its text."""
+    documents = read_table(spark, data_dir, "documents")
+    return piece_encoding.encode_documents(documents, model or tokenizer_file("piece_bpe_32k.model"))
+
+
+def count_tokens(spark: SparkSession, data_dir: str, vocabulary: str | None = None) -> DataFrame:
+    """Documents and tokens that fit each context limit, to choose the training length."""
+    documents = read_table(spark, data_dir, "documents")
+    shared_dir(spark)
+    lengths = token_counts.encoded_lengths(documents, vocabulary or tokenizer_file("byte_bpe_50k.tiktoken"))
+    return token_counts.context_limits(token_counts.length_histogram(lengths).checkpoint())
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return page_text.extract_pages(read_table(spark, data_dir, "pages"))
+
+
+def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by at least 80 % common five-word sequences."""
+    shared_dir(spark)
+    return set_join.join_similar(read_table(spark, data_dir, "documents"), width=5, percent=80)
