@@ -5,8 +5,10 @@ common order of all members. With the rarest first, that beginning says most. Th
 
 1. One pass computes each document's set, and how often members occur, in a table of fixed size.
    Documents with the same set form one class from here on.
-2. Each class sends the beginning of its ordered set out by member. Classes that meet there and are
-   similar enough in size form families: whatever is similar lies in one family.
+2. Each class sends the beginning of its ordered set out by member, a tenth longer than needed to meet
+   a similar class once: similar classes then meet at a tenth of their members. Classes with too few
+   meetings, such as those that only quote a common passage, have no partner and drop out. The others,
+   where they meet and are similar enough in size, form families: whatever is similar lies in one.
 3. The sets of each family are compared in a prefix tree. A family too large for one task is cut into
    blocks, and each pair of blocks is one task. Tasks return only pairs that connect something new.
 
@@ -98,14 +100,15 @@ def _frequencies(parts: DataFrame) -> np.ndarray:
 
 
 def _beginnings(docs: DataFrame, frequencies: np.ndarray, width: int, percent: int) -> DataFrame:
-    """The members among which a similar set must have one too: ``member``, ``set_id``, ``n``."""
+    """The members among which a similar set has one in ten in common: ``member``, ``set_id``, ``n``."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         members, ids, lengths = [np.empty(0, np.uint64)], [], []
         for own in shingle_sets(batch.column("text").to_pylist(), width):
             if len(own):
                 needed = -(-len(own) * percent // 100)
-                members.append(own[np.lexsort((own, frequencies[_place(own)]))[: len(own) - needed + 1]])
+                first = len(own) - needed + 1 + len(own) // 10
+                members.append(own[np.lexsort((own, frequencies[_place(own)]))[:first]])
                 ids.append(_set_id(own))
                 lengths.append(len(own))
         counts = [len(own) for own in members[1:]]
@@ -115,6 +118,25 @@ def _beginnings(docs: DataFrame, frequencies: np.ndarray, width: int, percent: i
     return map_texts(docs.select("text"), "text", run, "member long, set_id long, n long")
 
 
+def _families(beginnings: DataFrame, percent: int) -> DataFrame:
+    """``set_id`` and ``family`` of the sets that may have a similar one; similar sets share a family."""
+    by_size = Window.partitionBy("member").orderBy("n", "set_id")
+
+    def neighbours(rows: DataFrame) -> DataFrame:
+        near = rows.withColumns(
+            {"a": F.lag("set_id").over(by_size), "smaller": F.lag("n").over(by_size), "larger": F.lead("n").over(by_size)}
+        )
+        return near.withColumn("after", F.expr(f"100 * smaller >= {percent} * n"))
+
+    met = neighbours(beginnings.repartition("member").distinct()).where(f"after OR 100 * n >= {percent} * larger")
+    met = met.select("member", "set_id", "n").checkpoint()
+    # A partner may be smaller, and its beginning a tenth of its own members longer.
+    enough = F.floor(F.ceil(F.col("n") * percent / 100) / 10) + 1
+    possible = met.groupBy("set_id", "n").agg(F.count("*").alias("meetings")).where(F.col("meetings") >= enough)
+    pairs = neighbours(met.join(possible.select("set_id"), "set_id")).where("after")
+    return connected_components(pairs.select("a", F.col("set_id").alias("b"))).toDF("set_id", "family")
+
+
 def _links_within(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs of similar sets inside families; ``families`` has ``doc_id``, ``set_id``, ``family``, ``n``."""
     so_far = Window.partitionBy("family").orderBy("n", "set_id").rowsBetween(Window.unboundedPreceding, -1)
@@ -154,15 +176,7 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
         F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")
     )
     beginnings = _beginnings(docs, _frequencies(first.where("part IS NOT NULL")), width, percent)
-    by_size = Window.partitionBy("member").orderBy("n", "set_id")
-    near = (
-        beginnings.withColumns({"a": F.lag("set_id").over(by_size), "smaller": F.lag("n").over(by_size)})
-        .where(f"a != set_id AND 100 * smaller >= {percent} * n")
-        .select("a", F.col("set_id").alias("b"))
-        .distinct()
-        .checkpoint()
-    )
-    families = connected_components(near).toDF("set_id", "family").join(classes, "set_id")
+    families = _families(beginnings, percent).join(classes, "set_id")
     linked = connected_components(_links_within(docs, families, width, percent).checkpoint()).toDF("set_id", "component")
     named = classes.join(linked, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
