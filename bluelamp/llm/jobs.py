@@ -8,8 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bluelamp.llm import (
+    decontamination,
     license_scan,
     page_text,
+    passages,
     personal_data,
     piece_encoding,
     quality_rules,
@@ -91,3 +93,16 @@ def join_similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by at least 80 % common five-word sequences."""
     shared_dir(spark)
     return set_join.join_similar(read_table(spark, data_dir, "documents"), width=5, percent=80)
+
+
+def find_contaminated_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents that hold benchmark questions, with the questions they hold."""
+    shared_dir(spark)
+    documents, benchmark = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return decontamination.find_contaminated(documents, benchmark)
+
+
+def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Passages that several documents share, and which copies to remove."""
+    shared_dir(spark)
+    return passages.find_repeated_passages(read_table(spark, data_dir, "documents"))

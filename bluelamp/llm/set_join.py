@@ -31,13 +31,12 @@ from bluelamp.llm.batches import map_texts, slices
 from bluelamp.llm.components import connected_components
 from bluelamp.llm.prefix_tree import similar_sets
 from bluelamp.llm.shingles import shingle_sets
+from bluelamp.llm.tables import send_if_small
 
 #: Entries of the table of frequencies, and of each of the parts in which it is summed.
 TABLE, PART = 1 << 20, 1 << 14
 #: Set members that one block of a family may hold.
 BLOCK = 1 << 20
-#: Rows up to which a list of documents is sent to every executor (about 50 bytes each).
-SMALL = 500_000
 
 
 def _set_id(members: np.ndarray) -> int:
@@ -148,7 +147,6 @@ def _links_within(docs: DataFrame, families: DataFrame, width: int, percent: int
         "set_id",
         F.expr(f"transform(filter(sequence(0L, last), other -> last = 0 OR other != block), other -> {pair})").alias("tasks"),
     ).checkpoint()
-    tasks = F.broadcast(tasks) if tasks.count() <= SMALL else tasks
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = shingle_sets(batch.column("text").to_pylist(), width)
@@ -162,7 +160,7 @@ def _links_within(docs: DataFrame, families: DataFrame, width: int, percent: int
         pairs = similar_sets([np.frombuffer(own, np.uint64) for own in group["members"]], percent)
         return pd.DataFrame([(ids[a], ids[b]) for a, b in pairs], columns=["a", "b"], dtype="int64")
 
-    needed = docs.select("doc_id", "text").join(tasks, "doc_id").select("set_id", "tasks", "text")
+    needed = docs.select("doc_id", "text").join(send_if_small(tasks), "doc_id").select("set_id", "tasks", "text")
     rows = map_texts(needed, "text", sets, "set_id long, tasks array<string>, members binary")
     spread = rows.select("set_id", F.explode("tasks").alias("task"), "members")
     return spread.groupBy("task").applyInPandas(compare, "a long, b long")
@@ -184,3 +182,10 @@ def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFram
     return members.join(components, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
     )
+
+
+def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` without the documents that links lead from to one with a smaller id."""
+    linked = join_similar(docs, width, percent)
+    others = linked.where("component_id != doc_id").select("doc_id").distinct().checkpoint()
+    return docs.join(send_if_small(others), "doc_id", "left_anti").select(docs.columns)

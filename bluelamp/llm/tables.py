@@ -14,3 +14,16 @@ WHITE_SPACE = " \t\n\x0b\f\r"
 def whole_text(docs: DataFrame) -> Column:
     """The document's text; a null text counts as empty."""
     return F.coalesce(docs["text"], F.lit(""))
+
+
+#: Rows of a few dozen bytes that may be sent to every executor.
+SMALL = 500_000
+
+
+def send_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, marked for a broadcast join if a count shows that there are at most ``SMALL``.
+
+    Larger ones are joined by a shuffle, with the same result. ``rows`` should be a checkpoint, since
+    it is counted.
+    """
+    return F.broadcast(rows) if rows.count() <= SMALL else rows
