@@ -33,7 +33,7 @@ def apply_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measurements, failed rules and the current policy's verdict for every document."""
     ledger = quality_rules.quality_ledger(read_table(spark, data_dir, "documents"))
     return quality_rules.apply_policy(ledger).select(
-        "doc_id",
+        "document.doc_id",
         "n_words",
         "word_chars",
         "n_symbols",

@@ -196,24 +196,24 @@ def _spans(text: Column, kind: Kind, rank: int) -> Column:
     return F.when(text.rlike(kind.hint) & text.rlike(kind.pattern), _let(found, confirmed)).otherwise(F.array().cast(_SPAN))
 
 
+def _all_spans(text: Column) -> Column:
+    found = F.concat(*(_spans(text, kind, rank) for rank, kind in enumerate(KINDS)))
+    return F.when(text.rlike("[0-9@]"), F.sort_array(found)).otherwise(F.array().cast(_SPAN))
+
+
 def find_personal_data(docs: DataFrame) -> DataFrame:
     """``docs`` with the array ``personal_data``, ordered by start and then by kind."""
-    text = whole_text(docs)
-    found = F.concat(*(_spans(text, kind, rank) for rank, kind in enumerate(KINDS)))
-    return docs.withColumn(
-        "personal_data", F.when(text.rlike("[0-9@]"), F.sort_array(found)).otherwise(F.array().cast(_SPAN))
-    )
+    return docs.withColumn("personal_data", _all_spans(whole_text(docs)))
 
 
 def mask_personal_data(docs: DataFrame) -> DataFrame:
-    """``docs`` with every span replaced by its kind, such as ``<email>``.
+    """``docs`` with every span in ``text`` replaced by its kind, such as ``<email>``.
 
     Where spans overlap, the text of all of them goes and the first one's kind stands for them.
     """
-    found = find_personal_data(docs)
-    text, spans = found["text"], F.col("personal_data")
+    text = docs["text"]
 
-    def masked(reached: Column) -> Column:
+    def masked(spans: Column, reached: Column) -> Column:
         def piece(span: Column, k: Column) -> Column:
             done = F.get(reached, k)
             return F.when(
@@ -224,9 +224,11 @@ def mask_personal_data(docs: DataFrame) -> DataFrame:
         rest = F.substring(text, F.array_max(F.transform(spans, lambda s: s["end"])) + 1, F.length(text))
         return F.concat(F.array_join(F.transform(spans, piece), ""), rest)
 
-    ends = F.transform(spans, lambda s: s["end"])
-    clean = F.when(F.size(spans) > 0, _let(_let(ends, lambda e: _running(e, F.greatest)), masked)).otherwise(text)
-    return found.withColumn("text", clean).drop("personal_data")
+    def clean(spans: Column) -> Column:
+        reached = _let(F.transform(spans, lambda s: s["end"]), lambda ends: _running(ends, lambda a, b: F.greatest(a, b)))
+        return F.when(F.size(spans) > 0, _let(reached, lambda so_far: masked(spans, so_far))).otherwise(text)
+
+    return docs.withColumn("text", _let(_all_spans(whole_text(docs)), clean))
 
 
 def _listed(spans: Column) -> Column:

@@ -40,30 +40,42 @@ POLICIES: dict[str, tuple[str, ...]] = {
 }
 
 
+MEASUREMENTS = (
+    "n_words",
+    "word_chars",
+    "n_symbols",
+    "n_capitals",
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+)
+
+
 def rule_mask(rules: tuple[str, ...]) -> int:
     """The bits of ``rules``."""
     return sum(1 << list(RULES).index(name) for name in rules)
 
 
 def measure(docs: DataFrame) -> DataFrame:
-    """``docs`` with the measurements that the rules read.
+    """Each row of ``docs`` as the struct ``document``, with the measurements that the rules read.
 
     Words are runs of characters other than ASCII white space. ``n_repeat_words`` counts the words
     that lie in a three-word window found more than once in the text: windows are hashed, the window's
     position is packed into the low bits of its hash, and one sort brings equal windows together.
     """
-    spaces = f"[{WHITE_SPACE}]+"
-    trimmed = F.trim(whole_text(docs), F.lit(WHITE_SPACE))
-    lines = F.filter(F.split(whole_text(docs), "\n"), lambda line: F.trim(line, F.lit(WHITE_SPACE)) != "")
+    rows = docs.select(F.struct("*").alias("document"), whole_text(docs).alias("text"))
+    spaces, text = f"[{WHITE_SPACE}]+", F.col("text")
+    trimmed = F.trim(text, F.lit(WHITE_SPACE))
+    lines = F.filter(F.split(text, "\n"), lambda line: F.trim(line, F.lit(WHITE_SPACE)) != "")
     measured = (
-        docs.withColumn("_words", F.when(trimmed != "", F.split(trimmed, spaces)).otherwise(F.array().cast("array<string>")))
+        rows.withColumn("_words", F.when(trimmed != "", F.split(trimmed, spaces)).otherwise(F.array().cast("array<string>")))
         .withColumn("_lines", lines)
         .withColumns(
             {
                 "n_words": F.size("_words").cast("long"),
                 "word_chars": F.length(F.array_join("_words", "")).cast("long"),
-                "n_symbols": F.length(F.regexp_replace(whole_text(docs), "[^#*$%&|<>]+", "")).cast("long"),
-                "n_capitals": F.length(F.regexp_replace(whole_text(docs), r"\P{Lu}+", "")).cast("long"),
+                "n_symbols": F.length(F.regexp_replace(text, "[^#*$%&|<>]+", "")).cast("long"),
+                "n_capitals": F.length(F.regexp_replace(text, r"\P{Lu}+", "")).cast("long"),
                 "n_lines": F.size("_lines").cast("long"),
                 "n_dup_lines": (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long"),
                 "_bits": F.length(F.bin(F.size("_words"))),
@@ -94,11 +106,14 @@ def measure(docs: DataFrame) -> DataFrame:
             ),
         )
     )
-    return measured.drop("_words", "_lines", "_bits", "_windows", "_starts")
+    # A generator's output, so that filters on measurements aren't moved below the steps above, which
+    # would compute the words again for every window.
+    held = F.inline(F.array(F.struct(*MEASUREMENTS)))
+    return measured.select("document", held)
 
 
 def quality_ledger(docs: DataFrame) -> DataFrame:
-    """``docs`` with all measurements and ``failed_rules``, one bit per rule of ``RULES``."""
+    """``document``, its measurements and ``failed_rules``, one bit per rule of ``RULES``."""
     bits = [
         F.when(F.expr(condition), F.lit(1 << bit)).otherwise(F.lit(0)).cast("long")
         for bit, condition in enumerate(RULES.values())

@@ -17,7 +17,7 @@ from bluelamp.sources.tables import read_table
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the current quality policy rejects."""
-    return quality_rules.apply_policy(quality_rules.quality_ledger(docs)).where("kept").select(docs.columns)
+    return quality_rules.apply_policy(quality_rules.quality_ledger(docs)).where("kept").select("document.*")
 
 
 def keep_distinct_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
