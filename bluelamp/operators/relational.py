@@ -7,6 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from bluelamp.session import shared_dir
+
 
 def assign_gapless_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id", partitions: int | None = None) -> DataFrame:
     """Number rows 1, 2, ... without gaps in the order of ``order_by`` (which must be unique).
@@ -16,14 +18,16 @@ def assign_gapless_ids(df: DataFrame, order_by: Sequence[str], id_col: str = "id
     ``monotonically_increasing_id`` (partition index in the upper bits, position below). A
     running sum over per-partition counts (one row per partition) supplies the offsets. The ids
     depend only on the ordering, never on how the input was partitioned, and retries repeat them
-    because each partition's content and order are fixed by the range shuffle and the sort.
+    because the numbered rows are checkpointed: rows and offsets come from the same partitions, where
+    two plans of the same range shuffle could sample different boundaries.
     """
+    shared_dir(df.sparkSession)
     n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(c) for c in order_by]
     ranged = df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
     part = F.spark_partition_id()
     position = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
-    numbered = ranged.select("*", part.alias("_part"), (position + 1).alias("_local"))
+    numbered = ranged.select("*", part.alias("_part"), (position + 1).alias("_local")).checkpoint()
     sizes = numbered.groupBy("_part").agg(F.max("_local").alias("_size"))
     offsets = sizes.select(
         "_part",

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -125,21 +126,22 @@ def monthly_refresh(
 ) -> DataFrame:
     """The monthly job: ingest, replace months in the store, recompute and publish statistics."""
     root = output_root or run_dir(spark, "monthly_refresh")
-    label = snapshot_label(as_of or dt.date.today())
+    as_of = as_of or dt.date.today()
+    label = snapshot_label(as_of)
     if not overwrite and path_exists(spark, f"{root}/spark-output/{label}"):
         raise FileExistsError(f"snapshot {label} is already published under {root}/spark-output")
     store = f"{root}/stops"
     load_history_into_store(spark, read_table(spark, data_dir, "stop_history"), store)
     ingest_into_store(spark, read_table(spark, data_dir, "stop_payloads"), store, f"{root}/statuses")
     published = publish_stats(
-        spark, scan_store(spark, store), f"{root}/spark-output", as_of=as_of or dt.date.today(), overwrite=overwrite
+        spark, scan_store(spark, store), f"{root}/spark-output", as_of=as_of, overwrite=overwrite
     )
     return published.select("force_id", *stats_ops.STATS_COLUMNS)
 
 
 def fetch_and_store_payloads(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
-    """Fetch each request once, write the answers under ``root/payloads`` and return them."""
-    path = f"{root}/payloads"
+    """Fetch each request once, write the answers to a new folder under ``root/payloads`` and return them."""
+    path = f"{root}/payloads/{uuid.uuid4().hex}"
     fetch_payloads(requests).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 

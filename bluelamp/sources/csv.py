@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StringType, StructField, StructType
 
 from bluelamp.sources.stop_store import STORE_SCHEMA
 
@@ -48,8 +49,14 @@ def sink_tables_csv(tables: dict[str, tuple[DataFrame, Sequence[str]]], root: st
 
 
 def scan_stops_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Monthly stop CSVs (flat files or a ``month=`` partitioned store) as the six string columns."""
-    return spark.read.schema(STORE_SCHEMA).options(header="true", escape='"', multiLine="true").csv(path)
+    """Monthly stop CSVs (flat files or a ``month=`` partitioned store) as the six string columns.
+
+    Columns are found by the names in the header, in whatever order the files have them. No field may
+    hold a line break, so that large files can be split.
+    """
+    reader = spark.read.options(header="true", escape='"')
+    found = StructType([StructField(name, StringType()) for name in reader.csv(path).columns])
+    return reader.schema(found).csv(path).select(StructType.fromDDL(STORE_SCHEMA).names)
 
 
 def scan_force_ids(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bluelamp.functions.months import snapshot_label
 from bluelamp.operators import stats as ops
-from bluelamp.operators.relational import first_match, latest_by_key, sql_over_views, union_batches
+from bluelamp.operators.relational import assign_gapless_ids, first_match, latest_by_key, sql_over_views, union_batches
 from bluelamp.sources.tables import read_table
 from tests.conftest import data_root, rows_of_spark
 
@@ -77,3 +77,13 @@ def test_command_line_writes_results(spark, scratch):
     poly = "[[52.61, -1.15], [52.61, -1.11], [52.65, -1.11], [52.65, -1.15]]"
     main(["crimes_in_polygon", data_dir, "--param", f"poly={poly}", "--out", f"{scratch}/inside"])
     assert spark.read.parquet(f"{scratch}/inside").columns == ["id", "month"]
+
+
+def test_gapless_ids_number_more_rows_than_the_range_sampler_sees(spark):
+    rows = spark.range(200_000).select(F.xxhash64("id").alias("key"), F.repeat(F.lit("x"), 40).alias("text"))
+    for partitions in (7, 23):
+        numbered = assign_gapless_ids(rows, ["key"], partitions=partitions)
+        wrong = numbered.agg(F.count("*"), F.count_distinct("id"), F.min("id"), F.max("id")).first()
+        assert tuple(wrong) == (200_000, 200_000, 1, 200_000)
+        ends = numbered.where("id IN (1, 200000)").orderBy("id").select("key")
+        assert [r.key for r in ends.collect()] == list(rows.agg(F.min("key"), F.max("key")).first())

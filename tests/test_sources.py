@@ -177,3 +177,10 @@ def test_append_to_database_sends_exactly_the_created_forces(spark, monkeypatch)
     want = after.join(directory.select("id"), on="id", how="left_anti")
     assert sent["table"] == "forces"
     assert sorted(tuple(r) for r in sent["rows"]) == sorted(tuple(r) for r in want.select(*rows.columns).collect())
+
+
+def test_flat_monthly_files_are_read_by_column_name(spark, scratch):
+    names = ["month", "age_range", "type", "outcome_class", "force_id", "officer_defined_ethnicity"]
+    rows = spark.createDataFrame([("2019-01", "18-24", "Person search", "Outcome", "made-up", "Other")], names)
+    rows.write.csv(f"{scratch}/flat", header=True)
+    assert scan_stops_csv(spark, f"{scratch}/flat").select(names).collect() == rows.collect()
