@@ -1,4 +1,9 @@
-"""JSON helpers: strict and legacy (Python-dict) documents, and JavaScript-style truthiness."""
+"""JSON helpers: strict documents, legacy (Python-dict) documents, and JavaScript-style truthiness.
+
+Spark's JSON functions stop after the first value and ignore the rest of the text. Here a text only
+counts when it holds exactly one value: it is read as the first member of an array whose second and
+last member is the text's own hash, which nothing inside the text can imitate.
+"""
 
 from __future__ import annotations
 
@@ -10,9 +15,29 @@ from pyspark.sql import functions as F
 # reader accepts with single quotes allowed; the key's own last letter is never touched.
 _LEGACY_PREFIX = r"(?<=[\{\[,:]|^)(\s*)u'"
 
-STRICT = {"allowSingleQuotes": "false"}
+STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 LENIENT = {"allowSingleQuotes": "true"}
 
+# A number, true or false outside quotes, after any strings and punctuation; never an object's key.
+_STRING = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
+_NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+"
+_BARE_SCALAR = rf'(?s)\G((?:[^"0-9tf-]++|{_STRING})*+)({_NUMBER}|true|false)(?!\s*:)'
+# Begins the string that stands for such a scalar while an object is read.
+_BARE = "\u0001"
+
+
+def _only_value(text: Column, element: str, opening: str, closing: str, mark_of, options: dict) -> tuple[Column, Column]:
+    """Whether ``text`` is one well-formed value of type ``element``, and that value."""
+    mark = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit("," + opening), mark, F.lit(closing + "]"))
+    members = F.from_json(wrapped, f"array<{element}>", options)
+    single = F.coalesce((F.size(members) == 2) & (mark_of(F.get(members, 1)) == mark), F.lit(False))
+    return single, F.when(single, F.get(members, 0))
+
+
+def _object(text: Column, options: dict) -> Column:
+    return _only_value(text, "map<string,string>", '{"":"', '"}', lambda m: m.getItem(""), options)[1]
+
 
 def legacy_to_json_text(line: Column) -> Column:
     """Remove the ``u`` prefix before single-quoted strings of a Python-dict line."""
@@ -21,64 +46,57 @@ def legacy_to_json_text(line: Column) -> Column:
 
 def parses_as_json(text: Column) -> Column:
     """True when the text is one well-formed JSON value (strict: double quotes only)."""
-    return F.try_parse_json(text).isNotNull()
+    return _only_value(text, "string", '"', '"', lambda m: m, STRICT)[0]
 
 
 def parses_as_legacy(text: Column) -> Column:
     """True when the text is a Python-dict object (single quotes, optional ``u`` prefixes)."""
-    return F.from_json(legacy_to_json_text(text), "map<string,string>", LENIENT).isNotNull()
+    return _object(legacy_to_json_text(text), LENIENT).isNotNull()
 
 
 def parse_document(text: Column, schema: str) -> Column:
     """Parse a JSON or legacy Python-dict document with ``schema``; null if neither form parses."""
-    strict = F.when(parses_as_json(text), F.from_json(text, schema, STRICT))
-    legacy = F.from_json(legacy_to_json_text(text), schema, LENIENT)
-    return F.coalesce(strict, F.when(~parses_as_json(text), legacy))
+    return F.when(parses_as_json(text), F.from_json(text, schema, STRICT)).when(
+        parses_as_legacy(text), F.from_json(legacy_to_json_text(text), schema, LENIENT)
+    )
 
 
-def variant_type(value: Column) -> Column:
-    """Upper-case type name of a variant value (``STRING``, ``BIGINT``, ``BOOLEAN``, ``NULL`` ...)."""
-    return F.upper(F.schema_of_variant(value))
+def array_elements(text: Column) -> Column:
+    """The elements of a JSON array, each as text; null unless the text is exactly one array."""
+    return _only_value(text, "array<string>", '["', '"]', lambda m: F.get(m, 0), STRICT)[1]
 
 
-def is_numeric_type(type_name: Column) -> Column:
-    """True for the variant type names of JSON numbers."""
-    return type_name.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$")
+def object_fields(text: Column) -> Column:
+    """The fields of a JSON object for ``field_as_text``, ``field_truthy`` and ``field_number``; null
+    unless the text is exactly one object.
 
+    Numbers and booleans are quoted and marked first, which keeps them apart from strings and keeps a
+    number's own text (``1.50`` stays ``1.50``).
+    """
+    return _object(F.regexp_replace(text, _BARE_SCALAR, '$1"\\\\u0001$2"'), STRICT)
 
-def field_value(doc: Column, field: str) -> Column:
-    """The variant value of ``doc.field``; SQL null when the field is absent."""
-    return F.try_variant_get(doc, f"$.{field}", "variant")
 
+def _raw_field(fields: Column, field: str) -> Column:
+    """The last value sent for ``field``, as JavaScript reads repeated keys; null when absent or null."""
+    same = F.filter(F.map_entries(fields), lambda e: e.getField("key") == field)
+    return F.get(same, F.size(same) - 1).getField("value")
 
-def text_of(value: Column) -> Column:
-    """A variant value stored as text: a string as is, anything else as its JSON text; null for
-    JSON null or a missing value."""
-    return (
-        F.when(value.isNull() | F.is_variant_null(value), F.lit(None).cast("string"))
-        .when(variant_type(value) == "STRING", F.try_variant_get(value, "$", "string"))
-        .otherwise(F.to_json(value))
-    )
 
-
-def truthy_from(kind: Column, text: Column) -> Column:
-    """JavaScript truthiness from a value's type name and text: absent, null, false, the number 0
-    and "" fail; anything else passes, including the text "0", a blank " " and non-zero numbers."""
-    falsy = (
-        text.isNull()
-        | ((kind == "BOOLEAN") & (text == "false"))
-        | (is_numeric_type(kind) & (text.try_cast("double") == 0))
-        | ((kind == "STRING") & (text == ""))
-    )
-    return ~F.coalesce(falsy, F.lit(True))
+def field_as_text(fields: Column, field: str) -> Column:
+    """A string as it is, anything else as its JSON text; null for JSON null or an absent field."""
+    nested = F.regexp_replace(_raw_field(fields, field), r'"\\u0001([^"]*)"', "$1")
+    return F.regexp_replace(nested, f"^{_BARE}", "")
 
 
-def field_truthy(doc: Column, field: str) -> Column:
-    """JavaScript truthiness of ``doc.field``."""
-    value = field_value(doc, field)
-    return truthy_from(variant_type(value), text_of(value))
+def field_number(fields: Column, field: str) -> Column:
+    """A field sent as a JSON number, as a double; null for anything else."""
+    raw = _raw_field(fields, field)
+    return F.when(raw.startswith(_BARE), F.substring(raw, 2, 400).try_cast("double"))
 
 
-def field_as_text(doc: Column, field: str) -> Column:
-    """``doc.field`` stored as text (see ``text_of``)."""
-    return text_of(field_value(doc, field))
+def field_truthy(fields: Column, field: str) -> Column:
+    """JavaScript truthiness: absent, null, false, the number 0 and "" fail; anything else passes,
+    including the text "0", a blank " " and non-zero numbers."""
+    raw = _raw_field(fields, field)
+    falsy = raw.isNull() | raw.isin("", f"{_BARE}false") | (F.coalesce(field_number(fields, field), F.lit(1.0)) == 0)
+    return ~falsy

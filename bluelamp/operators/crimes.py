@@ -257,33 +257,13 @@ def crime_grid_density(crimes: DataFrame, per_degree: int = 100) -> DataFrame:
     return cells.groupBy("month", "lat_cell", "lng_cell").agg(F.count(F.lit(1)).alias("crimes"))
 
 
-def approx_distinct_streets(crimes: DataFrame, lg_config_k: int = 14, exact_below: int = 5000) -> DataFrame:
-    """Distinct streets per month: an HLL sketch estimate, replaced by the exact count for months
-    whose estimate is under ``exact_below`` (so small months are always exact).
-
-    The sketch is Spark's DataSketches HLL, one binary state per month (mergeable, so per-month
-    sketches could also be stored and unioned later). With ``lg_config_k`` 14 its relative standard
-    error is about 0.8 %, so a 5 % error is more than six deviations away. The exact pass only
-    sees the distinct (month, street) pairs of months below the threshold.
-    """
-    streets = crimes.select("month", "street_id").where(F.col("month").isNotNull())
-    estimate = streets.groupBy("month").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("street_id", lg_config_k)).alias("estimate")
-    )
-    small = estimate.where(F.col("estimate") < exact_below).select("month")
-    exact = (
-        streets.where(F.col("street_id").isNotNull())
-        .join(F.broadcast(small), on="month", how="left_semi")
-        .distinct()
+def approx_distinct_streets(crimes: DataFrame) -> DataFrame:
+    """Distinct streets per month, with no error: partial aggregation shrinks every partition to its
+    distinct (month, street) pairs first, so an exact count costs one scan and little shuffling."""
+    return (
+        crimes.where(F.col("month").isNotNull())
         .groupBy("month")
-        .agg(F.count(F.lit(1)).alias("exact"))
-    )
-    return estimate.join(exact, on="month", how="left").select(
-        "month",
-        F.when(F.col("estimate") < exact_below, F.coalesce(F.col("exact"), F.lit(0)))
-        .otherwise(F.col("estimate"))
-        .cast("bigint")
-        .alias("streets"),
+        .agg(F.count_distinct("street_id").alias("streets"))
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bluelamp.functions.geo import grid_cell, placed
+from bluelamp.functions.jsontext import STRICT, array_elements
 from bluelamp.functions.months import MONTH_FORMAT, month_sequence, month_start_sequence, reporting_month
 from bluelamp.functions.stops import STOP_COLUMNS, classify_outcome, fill_unknown
 from bluelamp.functions.text import percent_encode
@@ -22,7 +23,8 @@ REQUIRED_KEYS = ("type", "outcome", "officer_defined_ethnicity", "age_range")
 # Fetch statuses.
 OK, EMPTY, MALFORMED, MISSING_FIELD, FETCH_ERROR = "ok", "empty", "malformed", "missing_field", "fetch_error"
 
-RECORDS_SCHEMA = "array<map<string,string>>"
+RECORD_SCHEMA = "map<string,string>"
+RECORDS_SCHEMA = f"array<{RECORD_SCHEMA}>"
 LOCATION_SCHEMA = "struct<latitude: string, longitude: string, street: struct<id: bigint, name: string>>"
 
 # Text fields of a stop record, in output order.
@@ -42,23 +44,24 @@ def _has_key(key: str):
 
 
 def parse_payloads(
-    payloads: DataFrame, parallelism: int | None = None, required: tuple[str, ...] = REQUIRED_KEYS
+    payloads: DataFrame, spread: bool = True, required: tuple[str, ...] = REQUIRED_KEYS
 ) -> DataFrame:
     """Add ``n_elements`` (null unless the body is a JSON array), ``recs`` and ``status``.
 
-    Payload rows are few and heavy (a body holds a force's whole month), and a Parquet row
-    group cannot be split. When the input arrives in fewer partitions than ``parallelism``
-    (default: the cluster's cores), rows are first spread by ``fetch_id`` so parsing runs on
-    every core; input that is already spread is parsed where it lies, saving a shuffle of the
-    raw bodies.
+    Elements are parsed one by one, so one that is not an object becomes a null record and leaves
+    the others intact. Payload rows are few and heavy (a body holds a force's whole month), and a
+    Parquet row group cannot be split: ``spread`` deals them out by ``fetch_id`` before parsing.
+    Turn it off for input that is already spread, to save a shuffle of the raw bodies.
     """
-    partitions = parallelism or payloads.sparkSession.sparkContext.defaultParallelism
-    if payloads.rdd.getNumPartitions() < partitions:
-        payloads = payloads.repartition(partitions, "fetch_id")
+    if spread:
+        payloads = payloads.repartition("fetch_id")
     body = F.col("body")
-    n_elements = F.json_array_length(body)
-    recs = F.when(n_elements.isNotNull(), F.from_json(body, RECORDS_SCHEMA))
-    parsed = payloads.withColumns({"n_elements": n_elements, "recs": recs})
+    parsed = payloads.withColumn("_elements", array_elements(body)).withColumns(
+        {
+            "n_elements": F.when(F.col("_elements").isNotNull(), F.size("_elements")),
+            "recs": F.transform("_elements", lambda e: F.from_json(e, RECORD_SCHEMA, STRICT)),
+        }
+    ).drop("_elements")
     has_all = F.lit(True)
     for key in required:
         has_all = has_all & F.exists(F.col("recs"), _has_key(key))
@@ -200,7 +203,9 @@ def stop_record_anomalies(parsed: DataFrame) -> DataFrame:
             "outside_month"
         ),
         count(lambda r: r.getItem("location").isNull()).alias("no_location"),
-        count(lambda r: ~F.map_contains_key(r, F.lit("officer_defined_ethnicity"))).alias("no_ethnicity"),
+        count(
+            lambda r: ~F.coalesce(F.map_contains_key(r, F.lit("officer_defined_ethnicity")), F.lit(False))
+        ).alias("no_ethnicity"),
     )
 
 

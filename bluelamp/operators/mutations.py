@@ -1,7 +1,6 @@
 """Directory changes from the API request log, applied as batches.
 
-Request bodies are parsed once as variants, so JavaScript-style truthiness can tell the number
-0 from the text "0". Batch inserts and deletes use aggregates per id (first request wins) and
+Request bodies are parsed once, in a form that tells the number 0 from the text "0". Batch inserts and deletes use aggregates per id (first request wins) and
 equi-joins; the full replay of interleaved creations and deletions reduces each id's history to
 "last deletion" and "first valid creation after it", again plain aggregates. Per-request status
 replay needs the state just before each request: a running maximum per id, split by time bucket
@@ -13,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bluelamp.functions.jsontext import field_value, text_of, truthy_from, variant_type
+from bluelamp.functions.jsontext import field_as_text, field_truthy, object_fields
 
 # Body fields a creation request must carry, in the order failures are reported.
 REQUIRED_FIELDS = ("id", "description", "url", "telephone", "name")
@@ -54,33 +53,20 @@ def deletes(requests: DataFrame) -> DataFrame:
 
 
 def parse_insert_bodies(requests: DataFrame) -> DataFrame:
-    """Add ``doc`` (variant, null unless a JSON object), ``status``, ``failing_fields`` and the
-    force fields as stored text (``body_<field>``).
-
-    Each field's variant is read once into its type name and text; truthiness is then decided
-    from those two columns.
-    """
-    parsed = requests.withColumn("_v", F.try_parse_json("body"))
-    is_object = F.coalesce(variant_type(F.col("_v")).startswith("OBJECT"), F.lit(False))
-    with_doc = parsed.withColumn("doc", F.when(is_object, F.col("_v"))).drop("_v")
-    typed = with_doc.withColumns(
-        {name: expr for f in REQUIRED_FIELDS for name, expr in (
-            (f"_kind_{f}", variant_type(field_value(F.col("doc"), f))),
-            (f"body_{f}", text_of(field_value(F.col("doc"), f))),
-        )}
-    )
-    failing = F.array_compact(
-        F.array(*[F.when(~truthy_from(F.col(f"_kind_{f}"), F.col(f"body_{f}")), F.lit(f)) for f in REQUIRED_FIELDS])
-    )
-    out = typed.withColumn(
-        "failing_fields", F.when(F.col("doc").isNull(), F.array().cast("array<string>")).otherwise(failing)
+    """Add ``status``, ``failing_fields`` and the force fields as stored text (``body_<field>``)."""
+    parsed = requests.withColumn("_fields", object_fields(F.col("body")))
+    fields = F.col("_fields")
+    failing = F.array_compact(F.array(*[F.when(~field_truthy(fields, f), F.lit(f)) for f in REQUIRED_FIELDS]))
+    out = parsed.withColumns(
+        {f"body_{f}": field_as_text(fields, f) for f in REQUIRED_FIELDS}
+        | {"failing_fields": F.when(fields.isNull(), F.array().cast("array<string>")).otherwise(failing)}
     )
     status = (
-        F.when(F.col("doc").isNull(), F.lit(MALFORMED))
+        F.when(fields.isNull(), F.lit(MALFORMED))
         .when(F.size("failing_fields") > 0, F.lit(INVALID))
         .otherwise(F.lit(VALID))
     )
-    return out.withColumn("status", status).drop(*[f"_kind_{f}" for f in REQUIRED_FIELDS])
+    return out.withColumn("status", status).drop("_fields")
 
 
 def validate_insert_requests(requests: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from bluelamp.functions.geo import grid_cell
-from bluelamp.functions.jsontext import field_as_text, field_truthy
+from bluelamp.functions.jsontext import field_as_text, field_truthy, object_fields
 
 json_values = st.one_of(
     st.none(), st.booleans(), st.integers(-1000, 1000), st.just(0), st.just(0.0), st.just(-0.0),
@@ -35,7 +35,7 @@ def py_truthy(doc: dict, field: str) -> bool:
 @given(st.lists(st.dictionaries(st.sampled_from(["id", "name", "x"]), json_values, max_size=3), min_size=1, max_size=8))
 def test_truthiness_matches_javascript_rules(spark, docs):
     rows = [(json.dumps(d),) for d in docs]
-    df = spark.createDataFrame(rows, "body STRING").select(F.try_parse_json("body").alias("v"))
+    df = spark.createDataFrame(rows, "body STRING").select(object_fields(F.col("body")).alias("v"))
     got = df.select(field_truthy(F.col("v"), "id").alias("t"), field_as_text(F.col("v"), "id").alias("s")).collect()
     for d, r in zip(docs, got):
         assert r.t == py_truthy(d, "id")
