@@ -13,8 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bluelamp.functions.geo import coordinate, grid_cell, haversine_m, inside_polygon, near_bounding_box, placed
-from bluelamp.functions.months import month_index, months_between_text
+from bluelamp.functions.geo import coordinate, grid_cell, haversine_m, inside_polygon, near_bounding_box, placed, space_cell
+from bluelamp.functions.months import MONTH_FORMAT, month_index, month_start_sequence, months_between_text
 
 CRIME_COLUMNS = (
     "id",
@@ -377,3 +377,141 @@ SELECT c.category, o.date AS month, o.category_code, count(*) AS outcomes,
 FROM crime_outcomes o JOIN crime_reports c ON c.id = o.crime_id
 GROUP BY c.category, o.date, o.category_code
 """
+
+
+def near_repeat_crimes(crimes: DataFrame, radius_m: float = 200.0) -> DataFrame:
+    """For each placed crime, the previous month's crimes of its category within ``radius_m`` metres.
+
+    Crimes are published at shared street points, so pairs are formed between distinct points with their
+    counts, never between crimes. Each point looks into its own and the adjoining cubes of a grid whose
+    cubes are as wide as the radius.
+    """
+    located = crimes.where(is_placed()).select(
+        "id", "category", "month", month_index(F.col("month")).alias("m"), _lat().alias("lat"), _lng().alias("lng")
+    )
+    points = located.groupBy("category", "m", "lat", "lng").agg(F.count(F.lit(1)).alias("n"))
+    axes = ("x", "y", "z")
+    side_m = radius_m * 1.000001 + 0.01
+    celled = points.select("*", *[c.alias(a) for a, c in zip(axes, space_cell(F.col("lat"), F.col("lng"), side_m))])
+    earlier = celled.select(
+        "category", (F.col("m") + 1).alias("m"), *axes, "n", F.col("lat").alias("lat_e"), F.col("lng").alias("lng_e")
+    )
+    around = celled.drop("n")
+    for axis in axes:
+        around = around.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
+    distance = haversine_m(F.col("lat"), F.col("lng"), F.col("lat_e"), F.col("lng_e"))
+    found = (
+        around.join(earlier, on=["category", "m", *axes])
+        .withColumn("distance_m", distance)
+        .where(F.col("distance_m") <= F.lit(float(radius_m)))
+        .groupBy("category", "m", "lat", "lng")
+        .agg(F.sum("n").alias("earlier_crimes"), F.min("distance_m").alias("nearest_m"))
+    )
+    return located.join(found, on=["category", "m", "lat", "lng"], how="left").select(
+        "id", "category", "month", F.coalesce("earlier_crimes", F.lit(0)).alias("earlier_crimes"), "nearest_m"
+    )
+
+
+def crimes_awaiting_outcome(crimes: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per category and month: crimes recorded, first outcomes, and crimes still waiting at its end.
+
+    Crimes are counted per category, month and month of first outcome; the running totals are taken over
+    those few counts.
+    """
+    first = outcomes.groupBy(F.col("crime_id").alias("id")).agg(F.min("date").alias("first_date"))
+    dated = crimes.where(F.col("month").isNotNull()).select("id", "category", "month")
+    counts = (
+        dated.join(first, on="id", how="left")
+        .withColumn("answered", F.when(F.col("first_date").isNotNull(), F.greatest("first_date", "month")))
+        .groupBy("category", "month", "answered")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    zero = F.lit(0).cast("bigint")
+    changes = counts.select(
+        "category",
+        F.explode(
+            F.array(
+                F.struct(F.col("month"), F.col("n").alias("recorded"), zero.alias("first_outcomes")),
+                F.struct(F.col("answered").alias("month"), zero.alias("recorded"), F.col("n").alias("first_outcomes")),
+            )
+        ).alias("c"),
+    ).select("category", "c.*")
+    span = dated.select(F.struct(F.min("month").alias("first"), F.max("month").alias("last"))).scalar()
+    starts = F.explode(month_start_sequence(span.getField("first"), span.getField("last")))
+    every = dated.select("category").distinct().select("category", starts.alias("start")).select(
+        "category",
+        F.date_format("start", MONTH_FORMAT).alias("month"),
+        zero.alias("recorded"),
+        zero.alias("first_outcomes"),
+    )
+    monthly = (
+        changes.where(F.col("month") <= span.getField("last"))
+        .unionByName(every)
+        .groupBy("category", "month")
+        .agg(F.sum("recorded").alias("recorded"), F.sum("first_outcomes").alias("first_outcomes"))
+    )
+    so_far = Window.partitionBy("category").orderBy("month").rowsBetween(Window.unboundedPreceding, 0)
+    return monthly.withColumn("awaiting", F.sum(F.col("recorded") - F.col("first_outcomes")).over(so_far))
+
+
+CRIMES_AWAITING_OUTCOME_SQL = """
+WITH firsts AS (
+  SELECT c.category, c.month, greatest(o.first_date, c.month) AS answered, o.first_date
+  FROM crime_reports c
+  LEFT JOIN (SELECT crime_id, min(date) AS first_date FROM crime_outcomes GROUP BY crime_id) o ON o.crime_id = c.id
+),
+months AS (
+  SELECT strftime(d, '%Y-%m') AS month
+  FROM (SELECT min(month) AS lo, max(month) AS hi FROM crime_reports) s,
+       LATERAL unnest(generate_series(CAST(lo || '-01' AS DATE), CAST(hi || '-01' AS DATE), INTERVAL 1 MONTH)) t(d)
+)
+SELECT k.category, m.month,
+       count(*) FILTER (WHERE f.month = m.month) AS recorded,
+       count(*) FILTER (WHERE f.first_date IS NOT NULL AND f.answered = m.month) AS first_outcomes,
+       count(*) FILTER (WHERE f.month <= m.month AND (f.first_date IS NULL OR f.answered > m.month)) AS awaiting
+FROM (SELECT DISTINCT category FROM crime_reports) k, months m, firsts f
+WHERE f.category IS NOT DISTINCT FROM k.category
+GROUP BY k.category, m.month
+"""
+
+NEAR_REPEAT_CRIMES_SQL = r"""
+WITH located AS (
+  SELECT id, category, month, CAST(latitude AS DOUBLE) AS lat, CAST(longitude AS DOUBLE) AS lng,
+         CAST(substr(month, 1, 4) AS INT) * 12 + CAST(substr(month, 6, 2) AS INT) AS m
+  FROM crime_reports
+  WHERE regexp_full_match(latitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+    AND regexp_full_match(longitude, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)')
+),
+pairs AS (
+  SELECT a.id, 2 * 6371008.8 * asin(sqrt(pow(sin(radians(a.lat - b.lat) / 2), 2)
+           + cos(radians(a.lat)) * cos(radians(b.lat)) * pow(sin(radians(a.lng - b.lng) / 2), 2))) AS d
+  FROM located a JOIN located b ON b.category = a.category AND b.m = a.m - 1 AND abs(a.lat - b.lat) < 0.01
+)
+SELECT l.id, l.category, l.month, count(p.d) AS earlier_crimes, min(p.d) AS nearest_m
+FROM located l LEFT JOIN pairs p ON p.id = l.id AND p.d <= 200
+GROUP BY l.id, l.category, l.month
+"""
+
+
+def stop_location_hotspots(stops: DataFrame, crimes: DataFrame, k: int = 10) -> DataFrame:
+    """Each month's ``k`` densest stop cells and ``k`` densest crime cells, with both counts and ranks.
+
+    ``stops`` holds stops per month and cell. Equal counts share a rank, so ties may give more than
+    ``k`` cells. Ranks run over cells, whose number is bounded by the map, not by the crimes.
+    """
+    cells = stops.join(crime_grid_density(crimes), on=["month", "lat_cell", "lng_cell"], how="full")
+
+    def rank(count: str) -> Column:
+        densest_first = Window.partitionBy("month").orderBy(F.col(count).desc_nulls_last())
+        return F.when(F.col(count).isNotNull(), F.rank().over(densest_first))
+
+    ranked = cells.withColumn("stop_rank", rank("stops")).withColumn("crime_rank", rank("crimes"))
+    return ranked.where((F.col("stop_rank") <= k) | (F.col("crime_rank") <= k)).select(
+        "month",
+        "lat_cell",
+        "lng_cell",
+        F.coalesce("stops", F.lit(0)).alias("stops"),
+        "stop_rank",
+        F.coalesce("crimes", F.lit(0)).alias("crimes"),
+        "crime_rank",
+    )

@@ -8,13 +8,13 @@ expressions over arrays, one aggregate per month to choose the defining run, and
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bluelamp.functions.geo import grid_cell, placed
 from bluelamp.functions.jsontext import STRICT, array_elements
 from bluelamp.functions.months import MONTH_FORMAT, month_sequence, month_start_sequence, reporting_month
-from bluelamp.functions.stops import STOP_COLUMNS, classify_outcome, fill_unknown
+from bluelamp.functions.stops import OUTCOME, STOP_COLUMNS, classify_outcome, fill_unknown
 from bluelamp.functions.text import percent_encode
 
 # Keys every usable feed must carry in at least one record.
@@ -143,27 +143,95 @@ def ingest_stop_month(parsed: DataFrame) -> DataFrame:
     return clean_records(chosen).select(*STOP_COLUMNS)
 
 
+def of_defining_runs(groups: DataFrame) -> DataFrame:
+    """Rows of each month's latest ``run``; a month known only from rows without a run keeps those.
+
+    Takes aggregates, not records, so the window over a month stays small.
+    """
+    latest = F.max("run").over(Window.partitionBy("month"))
+    return groups.withColumn("_latest", latest).where(F.col("run").eqNullSafe(F.col("_latest"))).drop("_latest")
+
+
+def count_usable_records(parsed: DataFrame, **keys: Column) -> DataFrame:
+    """Records of usable fetches per month, run, force and ``keys`` (expressions over the record ``r``).
+
+    Every body is parsed once and only counts leave the task. A usable fetch has records, so every run
+    that can define a month has rows here.
+    """
+    records = parsed.where(F.col("status") == OK).select(
+        "month", run_key().alias("run"), "force_id", F.explode("recs").alias("r")
+    )
+    named = records.select("month", "run", "force_id", *[column.alias(name) for name, column in keys.items()])
+    return named.groupBy(*named.columns).agg(F.count(F.lit(1)).alias("n"))
+
+
 def ingest_run_report(parsed: DataFrame) -> DataFrame:
     """Per run: fetches, usable fetches, their records, dropped fetches and whether it defines its month."""
-    per_run = parsed.groupBy("run_id").agg(
-        F.min("month").alias("month"),
-        F.min("run_at").alias("run_at"),
+    usable = F.col("status") == OK
+    per_month = parsed.groupBy("run_id", "month").agg(
         F.count(F.lit(1)).alias("fetches"),
-        F.count_if(F.col("status") == OK).alias("usable"),
-        F.coalesce(F.sum(F.when(F.col("status") == OK, F.col("n_elements"))), F.lit(0)).cast("bigint").alias("records"),
+        F.count_if(usable).alias("usable"),
+        F.coalesce(F.sum(F.when(usable, F.col("n_elements"))), F.lit(0)).cast("bigint").alias("records"),
+        F.max(F.when(usable, run_key())).alias("run"),
+    )
+    latest = F.max("run").over(Window.partitionBy("month"))
+    return (
+        per_month.withColumn("defines", F.coalesce(F.col("run") == latest, F.lit(False)))
+        .groupBy("run_id")
+        .agg(
+            F.min("month").alias("month"),
+            F.sum("fetches").alias("fetches"),
+            F.sum("usable").alias("usable"),
+            F.sum("records").alias("records"),
+            F.sum(F.col("fetches") - F.col("usable")).alias("dropped"),
+            F.min_by("defines", "month").alias("defines_month"),
+        )
     )
-    best = defining_runs(parsed).select("month", F.col("run_id").alias("best_run"))
-    return per_run.join(F.broadcast(best), on="month", how="left").select(
-        "run_id",
+
+
+def month_restatements(parsed: DataFrame) -> DataFrame:
+    """What each rerun of a month changed: every force's stops in the run before it and in the rerun.
+
+    A force whose later fetch was not usable shows 0 stops. The runs of a month are few, so each force's
+    counts are laid out over the month's list of runs and compared with their neighbour.
+    """
+    counts = count_usable_records(parsed)
+    month = Window.partitionBy("month")
+    per_force = (
+        counts.withColumn("runs", F.array_sort(F.collect_set("run").over(month)))
+        .groupBy("month", "force_id", "runs")
+        .agg(F.map_from_entries(F.collect_list(F.struct("run.run_id", "n"))).alias("stops"))
+    )
+    steps = per_force.select(
         "month",
-        "fetches",
-        "usable",
-        "records",
-        (F.col("fetches") - F.col("usable")).alias("dropped"),
-        F.coalesce(F.col("best_run") == F.col("run_id"), F.lit(False)).alias("defines_month"),
+        "force_id",
+        "stops",
+        F.explode(F.arrays_zip(F.slice("runs", 2, F.size("runs")).alias("run"), F.col("runs").alias("before"))).alias("s"),
+    ).where(F.col("s.run").isNotNull())
+    run_id, previous = F.col("s.run.run_id"), F.col("s.before.run_id")
+    before, after = F.col("stops")[previous], F.col("stops")[run_id]
+    return steps.where(before.isNotNull() | after.isNotNull()).select(
+        "month",
+        run_id.alias("run_id"),
+        "force_id",
+        previous.alias("previous_run_id"),
+        F.coalesce(before, F.lit(0)).alias("previous_stops"),
+        F.coalesce(after, F.lit(0)).alias("stops"),
+        (F.coalesce(after, F.lit(0)) - F.coalesce(before, F.lit(0))).alias("change"),
     )
 
 
+def stats_groups_after_ingest(history: DataFrame, parsed: DataFrame) -> DataFrame:
+    """Stops per month, force, type and outcome class once ingested months replace stored ones."""
+    r = F.col("r")
+    ingested = count_usable_records(
+        parsed, type=r.getItem("type"), outcome_class=classify_outcome(r.getItem("outcome"))
+    )
+    stored = history.groupBy("month", "force_id", "type", "outcome_class").agg(F.count(F.lit(1)).alias("n"))
+    no_run = F.lit(None).cast(ingested.schema["run"].dataType)
+    return of_defining_runs(stored.withColumn("run", no_run).unionByName(ingested)).drop("run")
+
+
 def reporting_months(payloads: DataFrame, lag: int = 2) -> DataFrame:
     """Per run: its date and month, the default month ``lag`` before the run, and whether they agree."""
     per_run = payloads.groupBy("run_id").agg(F.min("run_at").alias("run_at"), F.min("month").alias("month"))
@@ -369,14 +437,17 @@ def stop_location_density(parsed: DataFrame, per_degree: int = 100) -> DataFrame
     Only records whose location carries decimal latitude and longitude text are placed; cells
     are computed exactly on that text, as for crimes.
     """
-    usable = parsed.where(F.col("status") == OK)
-    chosen = usable.join(F.broadcast(defining_runs(parsed)), on=["month", "run_at", "run_id"], how="left_semi")
-    records = flatten_stop_records(chosen)
-    cells = records.where(placed(F.col("latitude"), F.col("longitude"))).select(
-        "month", grid_cell(F.col("latitude"), per_degree).alias("lat_cell"),
-        grid_cell(F.col("longitude"), per_degree).alias("lng_cell"),
+    location = F.from_json(F.col("r").getItem("location"), LOCATION_SCHEMA)
+    lat, lng = location.getField("latitude"), location.getField("longitude")
+    is_placed = placed(lat, lng)
+    counts = count_usable_records(
+        parsed,
+        lat_cell=F.when(is_placed, grid_cell(lat, per_degree)),
+        lng_cell=F.when(is_placed, grid_cell(lng, per_degree)),
     )
-    return cells.groupBy("month", "lat_cell", "lng_cell").agg(F.count(F.lit(1)).alias("stops"))
+    # Unplaced records are dropped only now: a run without any placed one can still define its month.
+    cells = of_defining_runs(counts).where(F.col("lat_cell").isNotNull())
+    return cells.groupBy("month", "lat_cell", "lng_cell").agg(F.sum("n").alias("stops"))
 
 
 STOP_LOCATION_DENSITY_SQL = f"""
@@ -398,19 +469,28 @@ GROUP BY ALL
 """
 
 
-def stop_outcomes_by_legislation(parsed: DataFrame) -> DataFrame:
-    """Per force, legislation and object of search: stops, stops with an outcome and the rate,
-    from the records each month's defining run keeps (fields the six-column store drops)."""
-    usable = parsed.where(F.col("status") == OK)
-    chosen = usable.join(F.broadcast(defining_runs(parsed)), on=["month", "run_at", "run_id"], how="left_semi")
-    records = flatten_stop_records(chosen).withColumn("outcome_class", classify_outcome(F.col("outcome")))
+def _outcome_rates(parsed: DataFrame, *fields: str) -> DataFrame:
+    """Per force and record ``fields``: stops, stops with an outcome and the rate, from defining runs."""
+    r = F.col("r")
+    counts = count_usable_records(
+        parsed, outcome_class=classify_outcome(r.getItem("outcome")), **{field: r.getItem(field) for field in fields}
+    )
     return (
-        records.groupBy("force_id", "legislation", "object_of_search")
-        .agg(F.count(F.lit(1)).alias("stops"), F.count_if(F.col("outcome_class") == "Outcome").alias("outcomes"))
+        of_defining_runs(counts)
+        .groupBy("force_id", *fields)
+        .agg(
+            F.sum("n").alias("stops"),
+            F.sum(F.when(F.col("outcome_class") == OUTCOME, F.col("n")).otherwise(0)).alias("outcomes"),
+        )
         .withColumn("outcome_rate", F.col("outcomes") / F.col("stops"))
     )
 
 
+def stop_outcomes_by_legislation(parsed: DataFrame) -> DataFrame:
+    """Outcome rates per force, legislation and object of search (fields the six-column store drops)."""
+    return _outcome_rates(parsed, "legislation", "object_of_search")
+
+
 STOP_OUTCOMES_BY_LEGISLATION_SQL = f"""
 WITH {_INGESTED_SQL},
 kept AS (
@@ -444,16 +524,8 @@ FROM parsed p JOIN elements e ON e.fetch_id = p.fetch_id
 
 
 def stop_outcomes_by_age_and_gender(parsed: DataFrame) -> DataFrame:
-    """Per force, age range and gender: stops, stops with an outcome and the rate, from the
-    records each month's defining run keeps (gender is one of the fields the store drops)."""
-    usable = parsed.where(F.col("status") == OK)
-    chosen = usable.join(F.broadcast(defining_runs(parsed)), on=["month", "run_at", "run_id"], how="left_semi")
-    records = flatten_stop_records(chosen).withColumn("outcome_class", classify_outcome(F.col("outcome")))
-    return (
-        records.groupBy("force_id", "age_range", "gender")
-        .agg(F.count(F.lit(1)).alias("stops"), F.count_if(F.col("outcome_class") == "Outcome").alias("outcomes"))
-        .withColumn("outcome_rate", F.col("outcomes") / F.col("stops"))
-    )
+    """Outcome rates per force, age range and gender (gender is one of the fields the store drops)."""
+    return _outcome_rates(parsed, "age_range", "gender")
 
 
 STOP_OUTCOMES_BY_AGE_AND_GENDER_SQL = f"""
@@ -471,3 +543,22 @@ SELECT force_id, age_range, gender, count(*) AS stops,
        CAST(count(*) FILTER (WHERE outcome_class = 'Outcome') AS DOUBLE) / count(*) AS outcome_rate
 FROM kept GROUP BY force_id, age_range, gender
 """
+
+MONTH_RESTATEMENTS_SQL = f"""
+WITH {_PARSED_PAYLOADS_SQL},
+runs AS (
+  SELECT month, run_id, lag(run_id) OVER (PARTITION BY month ORDER BY run_at, run_id) AS previous_run_id
+  FROM (SELECT DISTINCT month, run_at, run_id FROM statuses WHERE status = 'ok')
+),
+stops AS (
+  SELECT month, run_id, force_id, CAST(sum(n) AS BIGINT) AS n FROM statuses WHERE status = 'ok' GROUP BY ALL
+),
+pairs AS (
+  SELECT r.month, r.run_id, r.previous_run_id, s.force_id,
+         CAST(coalesce(sum(s.n) FILTER (WHERE s.run_id = r.previous_run_id), 0) AS BIGINT) AS previous_stops,
+         CAST(coalesce(sum(s.n) FILTER (WHERE s.run_id = r.run_id), 0) AS BIGINT) AS stops
+  FROM runs r JOIN stops s ON s.month = r.month AND s.run_id IN (r.run_id, r.previous_run_id)
+  WHERE r.previous_run_id IS NOT NULL GROUP BY ALL
+)
+SELECT month, run_id, force_id, previous_run_id, previous_stops, stops, stops - previous_stops AS change FROM pairs
+"""

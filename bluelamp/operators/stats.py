@@ -66,6 +66,47 @@ def force_stats(stops: DataFrame) -> DataFrame:
     return stops.groupBy("force_id").agg(*stats_aggregates())
 
 
+def force_stats_of_counts(groups: DataFrame, *by: str) -> DataFrame:
+    """``force_stats`` from stops already counted (``n``) per type, outcome class and more; also per ``by``."""
+    def counted(condition: Column) -> Column:
+        return F.sum(F.when(condition, F.col("n")).otherwise(0))
+
+    shares = [
+        (counted(F.col("type") == label) * F.lit(100.0) / F.sum("n")).alias(name) for name, label in SEARCH_TYPE_SHARES
+    ]
+    return groups.groupBy(*by, "force_id").agg(
+        F.sum("n").alias("total_starts_and_stops"),
+        counted(F.col("outcome_class") == OUTCOME).alias("total_outcomes"),
+        *shares,
+    )
+
+
+def stops_per_officer(stops: DataFrame, headcount: DataFrame) -> DataFrame:
+    """Stops per officer for each force and month that has stops or a headcount.
+
+    No other month's headcount stands in for a missing one; without officers there is no rate. Repeated
+    rows of a force and month are copies.
+    """
+    counted = stops.groupBy("force_id", "month").agg(_stops().alias("stops"))
+    officers = headcount.select("force_id", "month", "officers").dropDuplicates(["force_id", "month"])
+    both = counted.join(officers, on=["force_id", "month"], how="full")
+    return both.select(
+        "force_id",
+        "month",
+        F.coalesce("stops", F.lit(0)).alias("stops"),
+        "officers",
+        F.when(F.col("officers") != 0, F.coalesce("stops", F.lit(0)) / F.col("officers")).alias("stops_per_officer"),
+    )
+
+
+STOPS_PER_OFFICER_SQL = """
+SELECT force_id, month, coalesce(s.stops, 0) AS stops, h.officers,
+       CASE WHEN h.officers <> 0 THEN coalesce(s.stops, 0) / CAST(h.officers AS DOUBLE) END AS stops_per_officer
+FROM (SELECT force_id, month, count(*) AS stops FROM stop_history GROUP BY ALL) s
+FULL JOIN force_headcount h USING (force_id, month)
+"""
+
+
 def monthly_force_stats(stops: DataFrame) -> DataFrame:
     """The same report per force and month, for trends and restated months."""
     return stops.groupBy("force_id", "month").agg(*stats_aggregates())

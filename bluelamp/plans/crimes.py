@@ -189,3 +189,13 @@ def crime_outcome_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def outcome_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per crime category and outcome month, how outcome rows split over outcome categories."""
     return ops.outcome_mix_by_month(_outcomes(spark, data_dir), _crimes(spark, data_dir))
+
+
+def near_repeat_crimes(spark: SparkSession, data_dir: str, radius_m: float = 200.0) -> DataFrame:
+    """For each crime, the previous month's crimes of its category close by."""
+    return ops.near_repeat_crimes(_crimes(spark, data_dir), radius_m)
+
+
+def crimes_awaiting_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per category and month, the crimes still waiting for their first outcome."""
+    return ops.crimes_awaiting_outcome(_crimes(spark, data_dir), _outcomes(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bluelamp.functions.months import snapshot_label
+from bluelamp.operators import crimes as crime_ops
 from bluelamp.operators import ingest as ops
 from bluelamp.operators import stats as stats_ops
 from bluelamp.plans.stats import publish_stats
@@ -23,13 +24,8 @@ DEFAULT_LAST_MONTH = "2019-12"
 DEFAULT_TEMPLATE = "https://data.police.uk/api/stops-force?force={force}&date={month}"
 
 
-def _parsed(spark: SparkSession, data_dir: str, reused: bool = False) -> DataFrame:
-    """Parsed payloads; checkpointed when a job reads them twice, so bodies are parsed once."""
-    parsed = ops.parse_payloads(read_table(spark, data_dir, "stop_payloads"))
-    if reused:
-        shared_dir(spark)
-        parsed = parsed.drop("body").checkpoint()
-    return parsed
+def _parsed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ops.parse_payloads(read_table(spark, data_dir, "stop_payloads"))
 
 
 def payload_statuses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +40,7 @@ def flatten_stop_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per ingest run: fetches, usable fetches, records, drops and whether it defines its month."""
-    return ops.ingest_run_report(_parsed(spark, data_dir, reused=True))
+    return ops.ingest_run_report(_parsed(spark, data_dir))
 
 
 def reporting_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,14 +103,9 @@ def merge_month_into_history(spark: SparkSession, data_dir: str, output_root: st
 
 
 def refresh_stats_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Force statistics over the history with each ingested month replaced.
-
-    Payloads are parsed once and checkpointed: both the set of replaced months and the new
-    rows come from that copy, so bodies are not parsed twice.
-    """
-    parsed = _parsed(spark, data_dir, reused=True)
-    merged = ops.merge_months(read_table(spark, data_dir, "stop_history"), ops.ingest_stop_month(parsed))
-    return stats_ops.force_stats(merged)
+    """Force statistics over the history with each ingested month replaced, in one pass over both tables."""
+    groups = ops.stats_groups_after_ingest(read_table(spark, data_dir, "stop_history"), _parsed(spark, data_dir))
+    return stats_ops.force_stats_of_counts(groups)
 
 
 def monthly_refresh(
@@ -139,16 +130,38 @@ def monthly_refresh(
     return published.select("force_id", *stats_ops.STATS_COLUMNS)
 
 
-def fetch_and_store_payloads(spark: SparkSession, requests: DataFrame, root: str) -> DataFrame:
-    """Fetch each request once, write the answers to a new folder under ``root/payloads`` and return them."""
+def fetch_and_store_payloads(spark: SparkSession, requests: DataFrame, root: str, concurrency: int = 8) -> DataFrame:
+    """Fetch each request once, ``concurrency`` at a time, write the answers to a new folder under ``root/payloads`` and return them."""
     path = f"{root}/payloads/{uuid.uuid4().hex}"
-    fetch_payloads(requests).write.mode("errorifexists").parquet(path)
+    fetch_payloads(requests, concurrency=concurrency).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
+def month_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rerun of a month and force: stops before, after and the change."""
+    return ops.month_restatements(_parsed(spark, data_dir))
+
+
+def stop_location_hotspots(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """Each month's densest stop cells next to its densest crime cells."""
+    stops = ops.stop_location_density(_parsed(spark, data_dir))
+    return crime_ops.stop_location_hotspots(stops, read_table(spark, data_dir, "crime_reports"), k)
+
+
+STOP_LOCATION_HOTSPOTS_SQL = f"""
+SELECT * FROM (
+  SELECT month, lat_cell, lng_cell, coalesce(stops, 0) AS stops,
+         CASE WHEN stops IS NOT NULL THEN rank() OVER (PARTITION BY month ORDER BY stops DESC NULLS LAST) END AS stop_rank,
+         coalesce(crimes, 0) AS crimes,
+         CASE WHEN crimes IS NOT NULL THEN rank() OVER (PARTITION BY month ORDER BY crimes DESC NULLS LAST) END AS crime_rank
+  FROM ({ops.STOP_LOCATION_DENSITY_SQL}) FULL JOIN ({crime_ops.CRIME_GRID_DENSITY_SQL}) USING (month, lat_cell, lng_cell)
+) WHERE stop_rank <= 10 OR crime_rank <= 10
+"""
+
+
 def stop_location_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops per month and grid cell from each month's defining run."""
-    return ops.stop_location_density(_parsed(spark, data_dir, reused=True))
+    return ops.stop_location_density(_parsed(spark, data_dir))
 
 
 def _default_month(run_at: dt.datetime, lag: int = 2) -> str:
@@ -165,6 +178,7 @@ def ingest_month(
     as_of: dt.datetime | None = None,
     month: str | None = None,
     template: str = DEFAULT_TEMPLATE,
+    concurrency: int = 8,
 ) -> DataFrame:
     """The monthly ingest from the force key list: build one request per force for the reporting
     month (two months before ``as_of`` unless ``month`` is given), fetch each once, keep the
@@ -175,7 +189,7 @@ def ingest_month(
     run_at = as_of or dt.datetime.now()
     target = month or _default_month(run_at)
     requests = ops.build_fetch_requests(forces, target, target, template)
-    fetched = fetch_and_store_payloads(spark, requests, root)
+    fetched = fetch_and_store_payloads(spark, requests, root, concurrency)
     payloads = fetched.select(
         F.xxhash64(F.lit(run_id), "force_id", "month").alias("fetch_id"),
         F.lit(run_id).cast("bigint").alias("run_id"),
@@ -190,7 +204,7 @@ def ingest_month(
 
 def stop_outcomes_by_legislation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome rates per force, legislation and object of search from each month's defining run."""
-    return ops.stop_outcomes_by_legislation(_parsed(spark, data_dir, reused=True))
+    return ops.stop_outcomes_by_legislation(_parsed(spark, data_dir))
 
 
 # Every listed force for every month of the default range, the id percent-encoded into the template.
@@ -204,4 +218,4 @@ FROM force_directory f,
 
 def stop_outcomes_by_age_and_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     """Outcome rates per force, age range and gender from each month's defining run."""
-    return ops.stop_outcomes_by_age_and_gender(_parsed(spark, data_dir, reused=True))
+    return ops.stop_outcomes_by_age_and_gender(_parsed(spark, data_dir))

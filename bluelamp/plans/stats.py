@@ -33,6 +33,11 @@ def stop_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.stop_trends(read_table(spark, data_dir, STOP_HISTORY))
 
 
+def stops_per_officer(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stops per officer for each force and month."""
+    return ops.stops_per_officer(read_table(spark, data_dir, STOP_HISTORY), read_table(spark, data_dir, "force_headcount"))
+
+
 def demographic_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stops per force, ethnicity and age range with each group's share."""
     return ops.demographic_breakdown(read_table(spark, data_dir, STOP_HISTORY))

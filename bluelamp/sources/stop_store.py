@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bluelamp.functions.stops import STOP_COLUMNS
+from bluelamp.session import path_exists
 
 STORE_SCHEMA = (
     "force_id STRING, type STRING, officer_defined_ethnicity STRING, age_range STRING, outcome_class STRING, "
@@ -39,7 +40,12 @@ def sink_month(stops: DataFrame, root: str, writers_per_month: int | None = None
 
 
 def scan_store(spark: SparkSession, root: str) -> DataFrame:
-    """The store as stop rows in store column order; a ``month`` filter prunes partitions."""
+    """The store as stop rows in store column order; a ``month`` filter prunes partitions.
+
+    A store that nothing was written to yet has no rows.
+    """
+    if not path_exists(spark, root):
+        return spark.createDataFrame([], STORE_SCHEMA).select(*STOP_COLUMNS)
     return spark.read.schema(STORE_SCHEMA).parquet(root).select(*STOP_COLUMNS)
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 TABLES = (
     "force_directory",
     "force_people",
+    "force_headcount",
     "stop_payloads",
     "stop_history",
     "crime_reports",

@@ -43,6 +43,14 @@ def run_available(stream: DataFrame, checkpoint: str, handle_batch: Callable[[Da
         raise query.exception()
 
 
+def read_result(like: DataFrame, path: str) -> DataFrame:
+    """The table a stream keeps at ``path``; no rows, with the columns of ``like``, before its first write."""
+    spark = like.sparkSession
+    if path_exists(spark, path):
+        return spark.read.schema(like.schema).parquet(path)
+    return spark.createDataFrame([], like.schema)
+
+
 def overwrite_table(df: DataFrame, path: str) -> None:
     """Replace a small result table as a whole (the complete result of a stateful aggregate)."""
     df.write.mode("overwrite").parquet(path)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bluelamp.operators.crimes import crime_counts_by_category_month, latest_outcome_per_crime
-from bluelamp.streaming.common import overwrite_table, run_available, stream_parquet, upsert_partitions
+from bluelamp.streaming.common import overwrite_table, read_result, run_available, stream_parquet, upsert_partitions
 
 CRIME_SCHEMA = (
     "id BIGINT, category STRING, location_type STRING, latitude STRING, longitude STRING, street_id INT, "
@@ -23,7 +23,7 @@ def stream_crime_counts(spark: SparkSession, source: str, checkpoint: str, out:
     crimes = stream_parquet(spark, source, CRIME_SCHEMA, max_files_per_trigger)
     counts = crime_counts_by_category_month(crimes)
     run_available(counts, checkpoint, lambda batch, _id: overwrite_table(batch, out), "complete")
-    return spark.read.parquet(out)
+    return read_result(counts, out)
 
 
 def stream_latest_outcomes(spark: SparkSession, source: str, checkpoint: str, out: str,
@@ -44,4 +44,4 @@ def stream_latest_outcomes(spark: SparkSession, source: str, checkpoint: str, ou
         upsert_partitions(spark, rows, out, ["crime_id"], "bucket")
 
     run_available(latest, checkpoint, upsert, "update")
-    return spark.read.parquet(out).drop("bucket")
+    return read_result(latest, out).drop("bucket")

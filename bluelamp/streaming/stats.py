@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bluelamp.operators.stats import force_stats
 from bluelamp.sources.stop_store import STORE_SCHEMA
-from bluelamp.streaming.common import overwrite_table, run_available, stream_parquet
+from bluelamp.streaming.common import overwrite_table, read_result, run_available, stream_parquet
 
 
 def refresh_stats(spark: SparkSession, source: str, checkpoint: str, out: str,
@@ -17,5 +17,6 @@ def refresh_stats(spark: SparkSession, source: str, checkpoint: str, out: str,
     resumes without recounting; each micro-batch rewrites the small per-force result table.
     """
     stops = stream_parquet(spark, source, STORE_SCHEMA, max_files_per_trigger)
-    run_available(force_stats(stops), checkpoint, lambda batch, _id: overwrite_table(batch, out), "complete")
-    return spark.read.parquet(out)
+    stats = force_stats(stops)
+    run_available(stats, checkpoint, lambda batch, _id: overwrite_table(batch, out), "complete")
+    return read_result(stats, out)

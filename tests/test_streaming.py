@@ -8,9 +8,11 @@ import tempfile
 
 from pyspark.sql import functions as F
 
+from bluelamp.functions.stops import STOP_COLUMNS
 from bluelamp.operators import crimes as crime_ops
 from bluelamp.operators import ingest as ingest_ops
 from bluelamp.operators import stats as stats_ops
+from bluelamp.sources.stop_store import STORE_SCHEMA
 from bluelamp.sources.tables import read_table
 from bluelamp.streaming import crimes, ingest, stats
 from tests.conftest import data_root, rows_of_spark
@@ -87,3 +89,19 @@ def test_stream_ingest_resumes_with_runs_out_of_order(spark):
     statuses = spark.read.parquet(f"{work}/out/statuses").drop("batch_id")
     expected = ingest_ops.payload_statuses(ingest_ops.parse_payloads(payloads))
     assert rows_of_spark(statuses.select(*expected.columns)) == rows_of_spark(expected)
+
+
+def test_streams_without_usable_input_return_empty_tables(spark, scratch):
+    for name, schema in (("stops", STORE_SCHEMA), ("crimes", crimes.CRIME_SCHEMA), ("outcomes", crimes.OUTCOME_SCHEMA)):
+        spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}")
+    failed = spark.createDataFrame([(1, 1, None, "a", "2019-01", 500, None)], ingest.PAYLOAD_SCHEMA)
+    failed.write.parquet(f"{scratch}/payloads")
+    results = [
+        stats.refresh_stats(spark, f"{scratch}/stops", f"{scratch}/c1", f"{scratch}/o1"),
+        crimes.stream_crime_counts(spark, f"{scratch}/crimes", f"{scratch}/c2", f"{scratch}/o2"),
+        crimes.stream_latest_outcomes(spark, f"{scratch}/outcomes", f"{scratch}/c3", f"{scratch}/o3"),
+        ingest.stream_ingest_payloads(spark, f"{scratch}/payloads", f"{scratch}/ingest"),
+    ]
+    assert [r.count() for r in results] == [0, 0, 0, 0]
+    assert results[3].columns == list(STOP_COLUMNS)
+    assert "force_id" in results[0].columns and "crime_id" in results[2].columns
