@@ -26,17 +26,21 @@ _BARE_SCALAR = rf'(?s)\G((?:[^"0-9tf-]++|{_STRING})*+)({_NUMBER}|true|false)(?!\
 _BARE = "\u0001"
 
 
-def _only_value(text: Column, element: str, opening: str, closing: str, mark_of, options: dict) -> tuple[Column, Column]:
-    """Whether ``text`` is one well-formed value of type ``element``, and that value."""
+def _only_value(text: Column, element: str, opening: str, closing: str, mark_of, options: dict, then=None) -> Column:
+    """``text`` as a value of type ``element`` (or ``then`` of it); null unless it is one well-formed value."""
     mark = F.xxhash64(text).cast("string")
     wrapped = F.concat(F.lit("["), text, F.lit("," + opening), mark, F.lit(closing + "]"))
-    members = F.from_json(wrapped, f"array<{element}>", options)
-    single = F.coalesce((F.size(members) == 2) & (mark_of(F.get(members, 1)) == mark), F.lit(False))
-    return single, F.when(single, F.get(members, 0))
+
+    def checked(members: Column) -> Column:
+        single = (F.size(members) == 2) & (mark_of(F.get(members, 1)) == mark)
+        return F.when(single, then(F.get(members, 0)) if then else F.get(members, 0))
+
+    # The lambda binds the parsed members, so that the text is parsed once however often they are used.
+    return F.get(F.transform(F.array(F.from_json(wrapped, f"array<{element}>", options)), checked), 0)
 
 
 def _object(text: Column, options: dict) -> Column:
-    return _only_value(text, "map<string,string>", '{"":"', '"}', lambda m: m.getItem(""), options)[1]
+    return _only_value(text, "map<string,string>", '{"":"', '"}', lambda m: m.getItem(""), options)
 
 
 def legacy_to_json_text(line: Column) -> Column:
@@ -46,7 +50,7 @@ def legacy_to_json_text(line: Column) -> Column:
 
 def parses_as_json(text: Column) -> Column:
     """True when the text is one well-formed JSON value (strict: double quotes only)."""
-    return _only_value(text, "string", '"', '"', lambda m: m, STRICT)[0]
+    return _only_value(text, "string", '"', '"', lambda m: m, STRICT, then=lambda _: F.lit(True)).isNotNull()
 
 
 def parses_as_legacy(text: Column) -> Column:
@@ -61,9 +65,18 @@ def parse_document(text: Column, schema: str) -> Column:
     )
 
 
-def array_elements(text: Column) -> Column:
-    """The elements of a JSON array, each as text; null unless the text is exactly one array."""
-    return _only_value(text, "array<string>", '["', '"]', lambda m: F.get(m, 0), STRICT)[1]
+def array_of_objects(text: Column) -> Column:
+    """The elements of a JSON array as key -> text maps, null for an element that is not an object;
+    null unless the text is exactly one array.
+
+    Arrays of objects are read in one go. Any other element makes Spark give up the whole array, so
+    then the elements are read as texts first and parsed one by one.
+    """
+    objects = _only_value(
+        text, "array<map<string,string>>", '[{"":"', '"}]', lambda m: F.get(m, 0).getItem(""), STRICT
+    )
+    texts = _only_value(text, "array<string>", '["', '"]', lambda m: F.get(m, 0), STRICT)
+    return F.coalesce(objects, F.transform(texts, lambda e: F.from_json(e, "map<string,string>", STRICT)))
 
 
 def object_fields(text: Column) -> Column:

@@ -53,29 +53,42 @@ def assign(points: DataFrame, centres: DataFrame) -> DataFrame:
     ).drop("cs")
 
 
-def crime_hotspot_clusters(crimes: DataFrame, k: int = 5, iterations: int = 10, tolerance: float = 1e-7) -> DataFrame:
-    """Per month: cluster id, centre and number of crimes for ``k`` spatial hotspots."""
-    # Points are re-read every iteration: keep them cached (their lineage is one filtered scan,
-    # so a lost block is simply recomputed); the small centre table is checkpointed instead.
-    points = placed_points(crimes).persist(StorageLevel.MEMORY_AND_DISK)
-    centres = seed_centres(points, k).checkpoint()
-    for _ in range(iterations):
+def crime_hotspot_clusters(
+    crimes: DataFrame, k: int = 5, iterations: int = 10, tolerance: float = 1e-7, check_every: int = 3
+) -> DataFrame:
+    """Per month: cluster id, centre and number of crimes for ``k`` spatial hotspots.
+
+    ``iterations`` and ``converged`` tell how many rounds ran and whether the last one moved no centre by
+    more than ``tolerance`` degrees. That is looked up every ``check_every`` rounds and after the last.
+    """
+    # Crimes are published at shared street points, so the rounds work on distinct points with their
+    # counts. They stay cached (a lost block is recomputed); the small centre table is checkpointed.
+    crimes_at = placed_points(crimes)
+    points = crimes_at.groupBy("month", "lat", "lng").agg(F.count(F.lit(1)).alias("n")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
+    centres = seed_centres(crimes_at, k).checkpoint()
+    done, converged = 0, False
+    while done < iterations and not converged:
         moved = assign(points, centres).groupBy("month", "cluster").agg(
-            F.avg("lat").alias("new_lat"), F.avg("lng").alias("new_lng")
+            (F.sum(F.col("lat") * F.col("n")) / F.sum("n")).alias("new_lat"),
+            (F.sum(F.col("lng") * F.col("n")) / F.sum("n")).alias("new_lng"),
+        )
+        lat, lng = F.coalesce("new_lat", "lat"), F.coalesce("new_lng", "lng")
+        shift = F.abs(lat - F.col("lat")) + F.abs(lng - F.col("lng"))
+        centres = (
+            centres.join(moved, on=["month", "cluster"], how="left")
+            .select("month", "cluster", lat.alias("lat"), lng.alias("lng"), shift.alias("shift"))
+            .checkpoint()
         )
-        updated = centres.join(moved, on=["month", "cluster"], how="left").select(
-            "month", "cluster",
-            F.coalesce("new_lat", "lat").alias("lat"), F.coalesce("new_lng", "lng").alias("lng"),
-            (F.abs(F.coalesce("new_lat", "lat") - F.col("lat")) + F.abs(F.coalesce("new_lng", "lng") - F.col("lng"))).alias("shift"),
-        ).checkpoint()
-        shift = updated.agg(F.max("shift")).first()[0]
-        centres = updated.drop("shift")
-        if shift is None or shift <= tolerance:
-            break
-    sizes = assign(points, centres).groupBy("month", "cluster").agg(F.count(F.lit(1)).alias("crimes"))
+        done += 1
+        if done % check_every == 0 or done == iterations:
+            converged = centres.where(F.col("shift") > tolerance).isEmpty()
+    sizes = assign(points, centres).groupBy("month", "cluster").agg(F.sum("n").alias("crimes"))
     result = centres.join(sizes, on=["month", "cluster"], how="left").select(
         "month", "cluster", F.col("lat").alias("centre_lat"), F.col("lng").alias("centre_lng"),
-        F.coalesce("crimes", F.lit(0)).cast("bigint").alias("crimes"),
+        F.coalesce("crimes", F.lit(0)).alias("crimes"), F.lit(done).alias("iterations"),
+        F.lit(converged).alias("converged"),
     ).checkpoint()
     points.unpersist()
     return result

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bluelamp.functions.geo import grid_cell, placed
-from bluelamp.functions.jsontext import STRICT, array_elements
+from bluelamp.functions.jsontext import array_of_objects
 from bluelamp.functions.months import MONTH_FORMAT, month_sequence, month_start_sequence, reporting_month
 from bluelamp.functions.stops import OUTCOME, STOP_COLUMNS, classify_outcome, fill_unknown
 from bluelamp.functions.text import percent_encode
@@ -23,8 +23,7 @@ REQUIRED_KEYS = ("type", "outcome", "officer_defined_ethnicity", "age_range")
 # Fetch statuses.
 OK, EMPTY, MALFORMED, MISSING_FIELD, FETCH_ERROR = "ok", "empty", "malformed", "missing_field", "fetch_error"
 
-RECORD_SCHEMA = "map<string,string>"
-RECORDS_SCHEMA = f"array<{RECORD_SCHEMA}>"
+RECORDS_SCHEMA = "array<map<string,string>>"
 LOCATION_SCHEMA = "struct<latitude: string, longitude: string, street: struct<id: bigint, name: string>>"
 
 # Text fields of a stop record, in output order.
@@ -54,14 +53,13 @@ def parse_payloads(
     Turn it off for input that is already spread, to save a shuffle of the raw bodies.
     """
     if spread:
-        payloads = payloads.repartition("fetch_id")
+        # A stated number keeps adaptive execution from merging the partitions, which are small but slow.
+        partitions = int(payloads.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        payloads = payloads.repartition(partitions, "fetch_id")
     body = F.col("body")
-    parsed = payloads.withColumn("_elements", array_elements(body)).withColumns(
-        {
-            "n_elements": F.when(F.col("_elements").isNotNull(), F.size("_elements")),
-            "recs": F.transform("_elements", lambda e: F.from_json(e, RECORD_SCHEMA, STRICT)),
-        }
-    ).drop("_elements")
+    # A generator's output, so that filters on the status aren't moved below it, which would parse again.
+    parsed = payloads.select("*", F.inline(F.array(F.struct(array_of_objects(body).alias("recs")))))
+    parsed = parsed.withColumn("n_elements", F.when(F.col("recs").isNotNull(), F.size("recs")))
     has_all = F.lit(True)
     for key in required:
         has_all = has_all & F.exists(F.col("recs"), _has_key(key))

@@ -100,7 +100,12 @@ def insert_forces(requests: DataFrame, directory: DataFrame) -> DataFrame:
 
 def forces_after_insert(requests: DataFrame, directory: DataFrame) -> DataFrame:
     """The stored forces followed by those the batch of creations creates."""
-    created = insert_forces(requests, directory).where(F.col("status") == CREATED)
+    return with_created(directory, insert_forces(requests, directory))
+
+
+def with_created(directory: DataFrame, answered: DataFrame) -> DataFrame:
+    """The stored forces followed by those that the answers of ``insert_forces`` report as created."""
+    created = answered.where(F.col("status") == CREATED)
     new_rows = created.select(*[F.col(f"body_{f}").alias(f) for f in FORCE_FIELDS])
     return directory.select(*FORCE_FIELDS).unionByName(new_rows)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from bluelamp.operators import mutations as ops
-from bluelamp.session import run_dir
+from bluelamp.session import run_dir, shared_dir
 from bluelamp.sources.tables import read_table
 
 
@@ -23,11 +23,16 @@ def validate_insert_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def insert_forces(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Apply all creation requests as one batch: write the new forces table, return statuses."""
+    """Apply all creation requests as one batch: write the new forces table, return statuses.
+
+    Bodies are parsed once: the table and the statuses both come from the checkpointed answers.
+    """
+    shared_dir(spark)
     root = output_root or run_dir(spark, "insert_forces")
     requests, directory = _requests(spark, data_dir), _directory(spark, data_dir)
-    ops.forces_after_insert(requests, directory).write.mode("errorifexists").parquet(f"{root}/forces")
-    return ops.insert_forces(requests, directory).select("request_id", "id", "status")
+    answered = ops.insert_forces(requests, directory).checkpoint()
+    ops.with_created(directory, answered).write.mode("errorifexists").parquet(f"{root}/forces")
+    return answered.select("request_id", "id", "status")
 
 
 def forces_after_insert(spark: SparkSession, data_dir: str) -> DataFrame:

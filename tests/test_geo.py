@@ -8,6 +8,7 @@ import random
 from pyspark.sql import functions as F
 
 from bluelamp.functions.geo import haversine_m, inside_polygon, near_bounding_box
+from bluelamp.operators.crimes import near_repeat_crimes
 
 
 def test_circle_box_holds_points_across_the_antimeridian_and_a_pole(spark):
@@ -32,3 +33,12 @@ def test_boundary_of_five_thousand_vertices(spark):
 
     found = spark.createDataFrame(points, "lat double, lng double").where(inside_polygon(F.col("lat"), F.col("lng"), ring))
     assert sorted(map(tuple, found.collect())) == sorted(p for p in points if inside(*p))
+
+
+def test_near_repeats_cross_the_antimeridian_and_a_pole(spark):
+    rows = [(1, "a", "2018-12", "10.0", "179.9999"), (2, "a", "2019-01", "10.0", "-179.9999"),
+            (3, "a", "2019-01", "89.9999", "0"), (4, "a", "2018-12", "89.9999", "180"), (5, "b", "2019-01", "10.0", "180"),
+            (6, "a", "2019-01", "", "0"), (7, "a", "2019-01", "10.0", "-179.9999")]
+    crimes = spark.createDataFrame(rows, "id BIGINT, category STRING, month STRING, latitude STRING, longitude STRING")
+    got = {r.id: (r.earlier_crimes, r.nearest_m is None) for r in near_repeat_crimes(crimes, 200.0).collect()}
+    assert got == {1: (0, True), 2: (1, False), 3: (1, False), 4: (0, True), 5: (0, True), 7: (1, False)}

@@ -58,4 +58,5 @@ def test_outcome_model_learns_a_planted_signal(spark):
     stops = spark.createDataFrame(rows, "force_id STRING, month STRING, type STRING, officer_defined_ethnicity STRING, "
                                         "age_range STRING, outcome_class STRING")
     m = outcome_class_model(stops.withColumn("month", F.col("month"))).first()
-    assert m.accuracy > 0.85 and m.auc > 0.85
+    assert m.accuracy > 0.85 and m.auc > 0.85 and m.converged
+    assert outcome_class_model(stops.repartition(7)).first().train_rows == m.train_rows
