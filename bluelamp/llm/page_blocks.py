@@ -14,8 +14,8 @@ INLINE = frozenset(
 )
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements whose content isn't shown as text.
-UNSEEN = frozenset("script style template noscript svg math head title select button textarea iframe object video audio canvas".split())
+#: Elements whose content isn't shown as text. A head isn't one: it may lack its end, and all that can stand in it is unseen.
+UNSEEN = frozenset("script style template noscript svg math title select button textarea iframe object video audio canvas".split())
 #: Elements that end an open paragraph or an open sibling of their own kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -40,7 +40,9 @@ _MARKUP = re.compile(
     re.DOTALL,
 )
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
-_HIDDEN = re.compile(r"""\shidden\b(?!=)|display\s*:\s*none|aria-hidden\s*=\s*["']?true""", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
+_MAY_HIDE = re.compile(r"hidden|display", re.IGNORECASE)
+_DISPLAY = re.compile(r"(?:^|;)\s*display\s*:\s*([a-z-]+)", re.IGNORECASE)
 
 
 class Block(NamedTuple):
@@ -65,11 +67,20 @@ def _kinds(attributes: str) -> tuple[str, ...]:
     return tuple(dict.fromkeys(_KIND_OF_WORD[word] for word in words if word in _KIND_OF_WORD))
 
 
+def _hides(attributes: str) -> bool:
+    """Whether an element isn't shown: it has the attribute ``hidden``, or its style ends up with ``display: none``."""
+    if not _MAY_HIDE.search(attributes):
+        return False
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    display = _DISPLAY.findall(html.unescape(values.get("style", "")))
+    return "hidden" in values or [value.lower() for value in display[-1:]] == ["none"]
+
+
 def _opened(tag: str, attributes: str, parent: _Open) -> _Open:
     kinds = _kinds(attributes) if tag != "body" and "=" in attributes else ()
     features = parent.features | {f"in {tag}", *(f"in {kind}" for kind in kinds)}
     nearest = kinds[-1] if kinds else tag if tag in _SECTIONS else parent.nearest
-    return _Open(tag, features, nearest, parent.hidden or bool(attributes and _HIDDEN.search(attributes)))
+    return _Open(tag, features, nearest, parent.hidden or _hides(attributes))
 
 
 _SECTIONS = frozenset("article main nav header footer aside form section figure table".split())
@@ -124,7 +135,7 @@ def blocks(page: str) -> list[Block]:
                 at = end.end() if end else len(page)
             continue
         finish()
-        if tag in VOID or tag in UNSEEN:
+        if tag in VOID or tag in UNSEEN or tag == "head":
             continue
         if closing:
             if any(element.tag == tag for element in stack):

@@ -197,3 +197,23 @@ def test_main_text_of_held_out_pages():
     page = '<nav><a href="/">Home</a></nav><article><h1>A  &amp;\n B</h1><p>Text<br>goes on.<p>More</article><footer>&copy; x'
     assert page_text.main_text(page, model) == "A & B\n\nText goes on.\n\nMore"
     assert page_text.main_text(None, model) == ""
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        '<body style="overflow-x: hidden">',
+        '<article style="overflow: hidden">',
+        '<div class="row hidden-xs">',
+        '<div title="The hidden valley">',
+        "<head><title>Name</title><meta charset=utf-8><body>",
+        "<head><title>Name</title><div>",
+    ],
+)
+def test_shown_text_is_kept(start):
+    assert [block.text for block in blocks(f"<html>{start}<p>Shown text.</p>")] == ["Shown text."]
+
+
+@pytest.mark.parametrize("attributes", ["hidden", 'class="a" hidden=""', "style='color: red; DISPLAY : none'", "style=display:none"])
+def test_hidden_text_is_left_out(attributes):
+    assert [block.text for block in blocks(f"<div {attributes}><p>Unseen.</p></div><p>Shown.</p>")] == ["Shown."]
