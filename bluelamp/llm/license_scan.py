@@ -47,6 +47,12 @@ class Match(NamedTuple):
     rule: Rule
 
 
+def compiled(pattern: str) -> re.Pattern:
+    """A rule's pattern with its gaps spelled out: ``" ?"`` is an optional one, ``[- ]`` one with or without hyphens."""
+    pattern = pattern.replace("{v}", r"(?:version |v\.? ?)?")
+    return re.compile(pattern.replace(" ?", r"\s*").replace("[- ]", r"[-\s]+").replace(" ", r"\s+"))
+
+
 @lru_cache
 def load_rules() -> ahocorasick.Automaton:
     """The keywords, each with its rules."""
@@ -54,8 +60,7 @@ def load_rules() -> ahocorasick.Automaton:
     for priority, (lines, score) in enumerate(reversed(GROUPS)):
         for line in lines.strip().splitlines():
             keyword, label, pattern = line.split(" | ", 2)
-            pattern = pattern.replace("{v}", r"(?:version |v\.? ?)?").replace(" ", r"\s+")
-            rules.setdefault(keyword, []).append(Rule(label, re.compile(pattern), priority, score))
+            rules.setdefault(keyword, []).append(Rule(label, compiled(pattern), priority, score))
     keywords = ahocorasick.Automaton()
     for keyword, own in rules.items():
         keywords.add_word(keyword, own)

@@ -28,6 +28,7 @@ from bluelamp.llm import (
     sharding,
     token_counts,
 )
+from bluelamp.llm.license_rules import GROUPS
 from bluelamp.llm.page_blocks import blocks
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, n_words string"
@@ -106,6 +107,55 @@ def test_licenses(docs, none):
     assert sum(map(len, rules)) >= 200
 
 
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("Apache License v2.0", "apache-2.0"),
+        ("GPLv3", "gpl-3.0"),
+        ("GPL-3.0", "gpl-3.0"),
+        ("GPL v3", "gpl-3.0"),
+        ("LGPLv2.1", "lgpl-2.1"),
+        ("Creative Commons Attribution-ShareAlike 4.0", "cc-by-sa-4.0"),
+        ("OpenRAIL", "openrail"),
+    ],
+)
+def test_short_licence_names(text, label):
+    assert label in license_scan.scan(f"Under {text}.")["labels"].split(",")
+
+
+def licence_rules() -> list[list[str]]:
+    """Keyword, label and pattern of every rule."""
+    return [line.split(" | ", 2) for lines, _ in GROUPS for line in lines.strip().splitlines()]
+
+
+def example(pattern: str, rng: random.Random) -> str:
+    """A text that a rule describes, with its optional parts and alternatives chosen at random."""
+
+    def spell(items) -> str:
+        return "".join(one(str(kind), value) for kind, value in items)
+
+    def one(kind: str, value) -> str:
+        if kind == "LITERAL":
+            return chr(value)
+        if kind == "IN":
+            kind, value = rng.choice(value)
+            return "a" if str(kind) == "CATEGORY" else chr(value[0] if str(kind) == "RANGE" else value)
+        if kind == "BRANCH":
+            return spell(rng.choice(value[1]))
+        if kind == "MAX_REPEAT":
+            return "".join(spell(value[2]) for _ in range(rng.randint(value[0], min(value[1], value[0] + 1))))
+        return spell(value[-1]) if kind == "SUBPATTERN" else ""
+
+    return spell(re._parser.parse(pattern.replace("{v}", r"(?:version |v\.? ?)?")))
+
+
+def test_every_licence_rule_matches_its_examples():
+    rng = random.Random(3)
+    for _, _, pattern in licence_rules():
+        for text in [example(pattern, rng) for _ in range(20)]:
+            assert license_scan.compiled(pattern).search(text), (pattern, text)
+
+
 def test_piece_ids_equal_the_model_and_decode(docs, texts, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
