@@ -1,6 +1,6 @@
 r"""Signature rules for licence texts: keyword, label and pattern, from the surest kind to the weakest.
 
-A rule's pattern is tried only in texts that hold its keyword. Texts are lower-cased and white space in
+A rule's pattern is tried only in texts that hold its keyword, where white space and hyphens count alike. Texts are lower-cased and white space in
 a pattern stands for any gap between words. ``{v}`` stands for an optional word "version" or "v".
 """
 
@@ -166,7 +166,7 @@ open government | ogl-uk-2.0 | open government licen[sc]e,? {v}2(?:\.0)?
 released into the public | unlicense | free and unencumbered software released into the public domain
 altered source | zlib | altered source versions must be plainly marked as such
 what the fuck | wtfpl | do what the fuck you want to public licen[sc]e
-use this software for good | json | shall be used for good, not evil
+used for good | json | shall be used for good, not evil
 dual | dual-mit-apache | dual(?:ly)?[- ]licensed under (?:the )?mit and (?:the )?apache
 dual | dual-mit-gpl | dual(?:ly)?[- ]licensed under (?:the )?mit and (?:the )?gpl
 """
@@ -214,13 +214,13 @@ unicode | unicode | \bunicode licen[sc]e\b
 curl | curl | \bcurl licen[sc]e\b
 ncsa | ncsa | \b(?:university of illinois/)?ncsa open source licen[sc]e\b
 w3c | w3c | \bw3c (?:software )?(?:notice and )?licen[sc]e\b
-qpl | qpl-1.0 | \bq public licen[sc]e\b
+q public | qpl-1.0 | \bq public licen[sc]e\b
 ibm | ipl-1.0 | \bibm public licen[sc]e\b
 intel | intel | \bintel open source licen[sc]e\b
 nokia | nokia | \bnokia open source licen[sc]e\b
 sun | spl-1.0 | \bsun public licen[sc]e\b
 sleepycat | sleepycat | \bsleepycat licen[sc]e\b
-beerware | beerware | \bbeer-?ware licen[sc]e\b
+beer | beerware | \bbeer-?ware licen[sc]e\b
 unlicense | unlicense | \bthe unlicense\b
 cecill | cecill | \bcecill(?:-[bc])?\b
 mulan | mulanpsl-2.0 | \bmulan (?:permissive software|psl)\b
@@ -231,15 +231,16 @@ elastic | elastic | \belastic licen[sc]e\b
 commons clause | commons-clause | \bcommons clause\b
 polyform | polyform | \bpolyform (?:noncommercial|small business|shield|strict|perimeter)\b
 creative commons | cc | \bcreative commons(?: licen[sc]e)?\b
-cc by | cc-by | \bcc by\b
-cc by | cc-by-sa | \bcc by[- ]sa\b
-cc by | cc-by-nc | \bcc by[- ]nc\b
-cc by | cc-by-nd | \bcc by[- ]nd\b
-cc by | cc-by-nc-sa | \bcc by[- ]nc[- ]sa\b
-cc by | cc-by-nc-nd | \bcc by[- ]nc[- ]nd\b
+cc by | cc-by | \bcc[- ]by\b
+cc by | cc-by-sa | \bcc[- ]by[- ]sa\b
+cc by | cc-by-nc | \bcc[- ]by[- ]nc\b
+cc by | cc-by-nd | \bcc[- ]by[- ]nd\b
+cc by | cc-by-nc-sa | \bcc[- ]by[- ]nc[- ]sa\b
+cc by | cc-by-nc-nd | \bcc[- ]by[- ]nc[- ]nd\b
 open database | odbl | \bopen database licen[sc]e\b
 open government | ogl | \bopen government licen[sc]e\b
-etalab | etalab | \b(?:etalab|licence ouverte)\b
+etalab | etalab | \betalab\b
+licence ouverte | etalab | \blicence ouverte\b
 rail | openrail | \bopen ?rail(?:-[ms])?\b
 llama | llama | \bllama [0-9. ]*community licen[sc]e\b
 public domain | public-domain | \b(?:in|into|to) the public domain\b
@@ -250,14 +251,14 @@ HINTS = r"""
 all rights | all-rights-reserved | \ball rights reserved\b
 proprietary | proprietary | \bproprietary and confidential\b
 confidential | proprietary | \bconfidential and proprietary\b
-without permission | proprietary | \b(?:reproduc\w+|distribut\w+|copied|used) (?:in any form )?without (?:prior )?(?:written )?permission\b
+permission | proprietary | \b(?:reproduc\w+|distribut\w+|copied|used) (?:in any form )?without (?:prior )?(?:written )?permission\b
 non-commercial | non-commercial | \b(?:for )?non-commercial use only\b
 evaluation | evaluation | \bfor evaluation purposes only\b
 end user | eula | \bend[- ]user licen[sc]e agreement\b
 freeware | freeware | \bfreeware licen[sc]e\b
 shareware | shareware | \bshareware licen[sc]e\b
 open source | open-source | \bopen[- ]source licen[sc]e\b
-see license | see-license | \bsee (?:the )?licen[sc]e(?: file)? for (?:details|more)\b
+see | see-license | \bsee (?:the )?licen[sc]e(?: file)? for (?:details|more)\b
 """
 
 #: Groups of rules with the score of a match, from the highest priority to the lowest.

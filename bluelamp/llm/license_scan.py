@@ -47,6 +47,9 @@ class Match(NamedTuple):
     rule: Rule
 
 
+_GAP = re.compile(r"[-\s]+")
+
+
 def compiled(pattern: str) -> re.Pattern:
     """A rule's pattern with its gaps spelled out: ``" ?"`` is an optional one, ``[- ]`` one with or without hyphens."""
     pattern = pattern.replace("{v}", r"(?:version |v\.? ?)?")
@@ -55,12 +58,12 @@ def compiled(pattern: str) -> re.Pattern:
 
 @lru_cache
 def load_rules() -> ahocorasick.Automaton:
-    """The keywords, each with its rules."""
+    """The keywords, each with its rules; white space and hyphens in them are one space."""
     rules: dict[str, list[Rule]] = {}
     for priority, (lines, score) in enumerate(reversed(GROUPS)):
         for line in lines.strip().splitlines():
             keyword, label, pattern = line.split(" | ", 2)
-            rules.setdefault(keyword, []).append(Rule(label, compiled(pattern), priority, score))
+            rules.setdefault(_GAP.sub(" ", keyword), []).append(Rule(label, compiled(pattern), priority, score))
     keywords = ahocorasick.Automaton()
     for keyword, own in rules.items():
         keywords.add_word(keyword, own)
@@ -68,6 +71,12 @@ def load_rules() -> ahocorasick.Automaton:
     return keywords
 
 
+def possible_rules(plain: str) -> list[Rule]:
+    """The rules whose keyword occurs in a lower-cased text, with any white space or hyphens between its words."""
+    found = {id(own): own for _, own in load_rules().iter(_GAP.sub(" ", plain))}
+    return [rule for own in found.values() for rule in own]
+
+
 def outermost(matches: list[Match]) -> list[Match]:
     """``matches`` without those that lie inside one of the same or a higher priority."""
     kept, reach = [], [-1] * len(GROUPS)
@@ -85,8 +94,7 @@ def scan(text: str | None) -> dict:
     plain = raw.decode("latin-1")
     is_word = _IS_WORD[np.frombuffer(raw, np.uint8)]
     starts = np.flatnonzero(is_word & ~np.concatenate([[False], is_word[:-1]])) if len(raw) else np.empty(0, int)
-    rules = {id(own): own for _, own in load_rules().iter(plain)}.values()
-    matches = outermost([Match(*m.span(), rule) for own in rules for rule in own for m in rule.pattern.finditer(plain)])
+    matches = outermost([Match(*m.span(), rule) for rule in possible_rules(plain) for m in rule.pattern.finditer(plain)])
     base = [(m.start(), label) for label, pattern in _PHRASE_PATTERNS if "license" in plain for m in pattern.finditer(plain)]
     words = np.searchsorted(starts, [at for at, _ in base])
     base_labels = {label for _, label in base}

@@ -156,6 +156,30 @@ def test_every_licence_rule_matches_its_examples():
             assert license_scan.compiled(pattern).search(text), (pattern, text)
 
 
+def test_every_licence_rule_is_tried_on_its_examples():
+    rng = random.Random(4)
+    for _, label, pattern in licence_rules():
+        for text in [example(pattern, rng).replace(" ", rng.choice([" ", "\n", "  "])) for _ in range(20)]:
+            found = [rule for rule in license_scan.possible_rules(text) if rule.pattern == license_scan.compiled(pattern)]
+            assert label in {rule.label for rule in found} and found[0].pattern.search(text), (pattern, text)
+
+
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [
+        ("GNU General\nPublic License", "gpl"),
+        ("Permission is hereby granted, free of\ncharge, to any person obtaining a copy", "mit"),
+        ("The Software shall be used for Good, not Evil.", "json"),
+        ("Q Public License", "qpl-1.0"),
+        ("CC-BY-3.0", "cc-by-3.0"),
+        ("CC-BY-NC-ND-4.0", "cc-by-nc-nd-4.0"),
+        ("CC-BY-SA", "cc-by-sa"),
+    ],
+)
+def test_licence_keywords_across_gaps(text, label):
+    assert label in license_scan.scan(text)["labels"].split(",")
+
+
 def test_piece_ids_equal_the_model_and_decode(docs, texts, none):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
     model = sentencepiece.SentencePieceProcessor(model_file=path)
