@@ -51,6 +51,44 @@ def _mod_97(value: Column) -> Column:
     return rest == 1
 
 
+#: Countries by the length of their international bank account numbers.
+ACCOUNT_LENGTHS = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST",
+    26: "DZ IR IS TR",
+    27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
+
+def _account_pattern() -> str:
+    """Account numbers in groups of four, as long as their country's are, so that a capital word after one isn't taken in.
+
+    What doesn't fit its country's length, or has an unlisted country, is taken as far as it goes.
+    """
+
+    def groups(length: int) -> str:
+        full, rest = divmod(length - 4, 4)
+        return f"(?: ?[A-Z0-9]{{4}}){{{full}}}" + (f" ?[A-Z0-9]{{{rest}}}" if rest else "")
+
+    known = [f"(?:{codes.replace(' ', '|')})[0-9]{{2}}{groups(length)}" for length, codes in ACCOUNT_LENGTHS.items()]
+    other = "[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:(?:{'|'.join(known)})\b|{other}\b)"
+
+
 @dataclass(frozen=True)
 class Kind:
     """One kind of personal data.
@@ -107,7 +145,7 @@ KINDS = (
     Kind(
         "iban",
         "[A-Z]{2}[0-9]{2}",
-        r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b",
+        _account_pattern(),
         0.7,
         "iban|account|bank|transfer",
         _mod_97,

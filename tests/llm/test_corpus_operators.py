@@ -107,6 +107,14 @@ def test_licenses(docs, none):
     assert sum(map(len, rules)) >= 200
 
 
+def test_account_numbers_before_capital_words(spark):
+    # Published example numbers, in sentences made up for the test.
+    numbers = ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "AT611904300234573201", "NO93 8601 1117 947"]
+    rows = [(k, f"Pay {number} {word} now") for k, number in enumerate(numbers) for word in ("BIC", "EUR", "BANK", "or")]
+    masked = personal_data.mask_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(r.text for r in masked) == sorted(f"Pay <iban> {word} now" for _ in numbers for word in ("BIC", "EUR", "BANK", "or"))
+
+
 @pytest.mark.parametrize(
     ("text", "label"),
     [
