@@ -13,7 +13,8 @@ common order of all members. With the rarest first, that beginning says most. Th
    blocks, and each pair of blocks is one task. Tasks return only pairs that connect something new.
 
 Sets are told apart by 64-bit hashes. Null and empty texts have no members and are linked with nothing.
-Repeated rows share a class. A document without an id never names its component.
+Repeated rows share a class. A document without an id names its component only if all others lack theirs too.
+Rows are told apart by their id and text, since ids may be missing or shared.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bluelamp.llm.batches import map_texts, slices
@@ -48,6 +49,15 @@ def _place(members: np.ndarray) -> np.ndarray:
     return (members >> np.uint64(64 - TABLE.bit_length() + 1)).astype(np.int64)
 
 
+def _text_id(docs: DataFrame) -> Column:
+    return F.xxhash64(docs["text"])
+
+
+def _same_row(docs: DataFrame, rows: DataFrame) -> Column:
+    """Whether a row of ``docs`` has the ``doc_id`` and ``text_id`` of one in ``rows``."""
+    return docs["doc_id"].eqNullSafe(rows["doc_id"]) & (_text_id(docs) == rows["text_id"])
+
+
 def _sets_and_frequencies(docs: DataFrame, width: int) -> DataFrame:
     """A row per document, and rows with each task's part of the table of frequencies."""
 
@@ -60,20 +70,27 @@ def _sets_and_frequencies(docs: DataFrame, width: int) -> DataFrame:
                 ids = pa.array([_set_id(own) if len(own) else None for own in sets], pa.int64())
                 lengths = pa.array([len(own) for own in sets], pa.int64())
                 yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), lengths, ids, pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())],
-                    ["doc_id", "n_shingles", "set_id", "part", "counts"],
+                    [
+                        part.column("doc_id"),
+                        part.column("text_id"),
+                        lengths,
+                        ids,
+                        pa.nulls(len(sets), pa.int32()),
+                        pa.nulls(len(sets), pa.binary()),
+                    ],
+                    ["doc_id", "text_id", "n_shingles", "set_id", "part", "counts"],
                 )
         pieces = table.reshape(-1, PART)
         used = np.flatnonzero(pieces.any(axis=1))
         packed = [pa.compress(pieces[k].tobytes(), "lz4_raw", asbytes=True) for k in used]
         none = pa.nulls(len(used), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, pa.array(used, pa.int32()), pa.array(packed, pa.binary())],
-            ["doc_id", "n_shingles", "set_id", "part", "counts"],
+            [none, none, none, none, pa.array(used, pa.int32()), pa.array(packed, pa.binary())],
+            ["doc_id", "text_id", "n_shingles", "set_id", "part", "counts"],
         )
 
-    return docs.select("doc_id", "text").mapInArrow(
-        run, "doc_id long, n_shingles long, set_id long, part int, counts binary"
+    return docs.select("doc_id", "text", _text_id(docs).alias("text_id")).mapInArrow(
+        run, "doc_id long, text_id long, n_shingles long, set_id long, part int, counts binary"
     )
 
 
@@ -137,20 +154,23 @@ def _families(beginnings: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_within(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of similar sets inside families; ``families`` has ``doc_id``, ``set_id``, ``family``, ``n``."""
+    """Pairs of similar sets inside families; ``families`` has ``doc_id``, ``text_id``, ``set_id``, ``family``, ``n``."""
     so_far = Window.partitionBy("family").orderBy("n", "set_id").rowsBetween(Window.unboundedPreceding, -1)
     blocks = families.withColumn("block", F.floor(F.coalesce(F.sum("n").over(so_far), F.lit(0)) / BLOCK))
     last = blocks.groupBy("family").agg(F.max("block").alias("last"))
     pair = "concat_ws(':', family, least(block, other), greatest(block, other))"
     tasks = blocks.join(last, "family").select(
         "doc_id",
+        "text_id",
         "set_id",
         F.expr(f"transform(filter(sequence(0L, last), other -> last = 0 OR other != block), other -> {pair})").alias("tasks"),
     ).checkpoint()
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = shingle_sets(batch.column("text").to_pylist(), width)
-        right = [_set_id(own) == want for own, want in zip(found, batch.column("set_id").to_pylist(), strict=True)]
+        wanted = batch.column("set_id").to_pylist()
+        first = {want: k for k, want in reversed(list(enumerate(wanted)))}
+        right = [first[want] == k and _set_id(own) == want for k, (own, want) in enumerate(zip(found, wanted, strict=True))]
         columns = [batch.column("set_id"), batch.column("tasks"), pa.array([own.tobytes() for own in found], pa.binary())]
         return pa.RecordBatch.from_arrays(columns, ["set_id", "tasks", "members"]).filter(pa.array(right, pa.bool_()))
 
@@ -160,32 +180,46 @@ def _links_within(docs: DataFrame, families: DataFrame, width: int, percent: int
         pairs = similar_sets([np.frombuffer(own, np.uint64) for own in group["members"]], percent)
         return pd.DataFrame([(ids[a], ids[b]) for a, b in pairs], columns=["a", "b"], dtype="int64")
 
-    needed = docs.select("doc_id", "text").join(send_if_small(tasks), "doc_id").select("set_id", "tasks", "text")
+    needed = docs.join(send_if_small(tasks), _same_row(docs, tasks)).select(tasks["set_id"], tasks["tasks"], docs["text"])
     rows = map_texts(needed, "text", sets, "set_id long, tasks array<string>, members binary")
     spread = rows.select("set_id", F.explode("tasks").alias("task"), "members")
     return spread.groupBy("task").applyInPandas(compare, "a long, b long")
 
 
-def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest document id that links lead to."""
+def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
+    """Each row's ``doc_id``, ``text_id`` and ``n_shingles``, and the ``first`` row that links lead to.
+
+    ``first`` has the smallest document id, and is null for texts without words.
+    """
     first = _sets_and_frequencies(docs, width).checkpoint()
-    members = first.where("part IS NULL").select("doc_id", "n_shingles", "set_id")
-    classes = members.where("set_id IS NOT NULL").groupBy("set_id").agg(
-        F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n")
-    )
+    members = first.where("part IS NULL").select("doc_id", "text_id", "n_shingles", "set_id")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
+    classes = members.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(row).alias("row"), F.first("n_shingles").alias("n"))
     beginnings = _beginnings(docs, _frequencies(first.where("part IS NOT NULL")), width, percent)
-    families = _families(beginnings, percent).join(classes, "set_id")
+    families = _families(beginnings, percent).join(classes.select("set_id", "row.doc_id", "row.text_id", "n"), "set_id")
     linked = connected_components(_links_within(docs, families, width, percent).checkpoint()).toDF("set_id", "component")
-    named = classes.join(linked, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    components = named.join(smallest, "component").select("set_id", "component_id")
-    return members.join(components, "set_id", "left").select(
-        "doc_id", "n_shingles", F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id")).alias("component_id")
-    )
+    named = classes.join(linked, "set_id", "left").select("set_id", "row", F.coalesce("component", "set_id").alias("component"))
+    smallest = named.groupBy("component").agg(F.min("row").alias("first"))
+    components = named.join(smallest, "component").select("set_id", "first")
+    return members.join(components, "set_id", "left").select("doc_id", "text_id", "n_shingles", "first")
+
+
+def join_similar(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id``, ``n_shingles`` and ``component_id``, the smallest document id that links lead to."""
+    component = F.when(F.col("first").isNull(), F.col("doc_id")).otherwise(F.col("first.doc_id"))
+    return _linked(docs, width, percent).select("doc_id", "n_shingles", component.alias("component_id"))
 
 
 def keep_one_of_each(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
-    """``docs`` without the documents that links lead from to one with a smaller id."""
-    linked = join_similar(docs, width, percent)
-    others = linked.where("component_id != doc_id").select("doc_id").distinct().checkpoint()
-    return docs.join(send_if_small(others), "doc_id", "left_anti").select(docs.columns)
+    """``docs`` with one row of all that links connect: the one with the smallest id, and one of its repeated rows."""
+    linked = _linked(docs, width, percent).where("first IS NOT NULL")
+    is_first = F.expr("doc_id <=> first.doc_id AND text_id = first.text_id")
+    rows = linked.groupBy("doc_id", "text_id").agg(F.max(is_first).alias("is_first"), F.count("*").alias("copies"))
+    others = rows.where("NOT is_first OR copies > 1").checkpoint()
+    alone = docs.join(send_if_small(others), _same_row(docs, others), "left_anti").select(docs.columns)
+    repeated = others.where("is_first")
+    if repeated.isEmpty():
+        return alone
+    copies = docs.join(send_if_small(repeated), _same_row(docs, repeated), "left_semi")
+    one = copies.groupBy("doc_id", _text_id(docs)).agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return alone.unionByName(one)

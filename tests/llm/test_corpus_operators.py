@@ -218,6 +218,16 @@ def test_similar_documents_form_components(docs, texts, none):
     assert set_join.join_similar(none).count() == 0
 
 
+def test_one_row_of_each_text_is_kept(spark):
+    rng = random.Random(8)
+    a, b, c, d, e = (" ".join(words(rng, 100)) for _ in range(5))
+    rows = [(1, a), (1, a), (2, a), (2, b), (None, c), (None, c), (None, d), (None, f"{d} more"), (3, e), (None, e), (4, ""), (None, None)]
+    kept = [tuple(r) for r in set_join.keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()]
+    assert len(kept) == 7
+    assert {text.removesuffix(" more") for _, text in kept if text} == {a, b, c, d, e}
+    assert {(1, a), (2, b), (None, c), (3, e), (4, ""), (None, None)} < set(kept)
+
+
 def test_similar_sets_agree_with_all_pairs():
     import numpy as np
 
