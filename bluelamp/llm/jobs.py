@@ -9,11 +9,13 @@ from pyspark.sql import functions as F
 
 from bluelamp.llm import (
     decontamination,
+    fill_in_middle,
     license_scan,
     page_text,
     passages,
     personal_data,
     piece_encoding,
+    quality_model,
     quality_rules,
     set_join,
     sharding,
@@ -106,3 +108,20 @@ def find_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Passages that several documents share, and which copies to remove."""
     shared_dir(spark)
     return passages.find_repeated_passages(read_table(spark, data_dir, "documents"))
+
+
+def rearrange_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut into lines and rearranged for fill-in-the-middle training, with checksums.
+
+    ``restored_sha256`` is that of the text rebuilt from the rearranged one.
+    """
+    made = fill_in_middle.fill_in_middle(read_table(spark, data_dir, "documents"))
+    restored = fill_in_middle.restore(made.withColumn("output_sha256", F.sha2("text", 256)))
+    return restored.withColumn("restored_sha256", F.sha2("text", 256)).drop("text")
+
+
+def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality of every document, as a model fitted on the labelled ones sees it."""
+    shared_dir(spark)
+    documents, labels = (read_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return quality_model.score_quality(documents, labels)
