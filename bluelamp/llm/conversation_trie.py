@@ -102,7 +102,7 @@ def burst(distinct: DataFrame, limit: int = CONTAINER) -> tuple[DataFrame, DataF
         F.lit(0).alias("depth"),
         F.lit(None).cast("long").alias("parent_conv_id"),
         F.array().cast("array<string>").alias("heads"),
-    )
+    ).checkpoint()
     made, settled = [], []
     while True:
         ends = F.struct("path", "sizes")

@@ -60,16 +60,31 @@ def is_placed() -> Column:
     return placed(F.col("latitude"), F.col("longitude"))
 
 
-def near_point(lat: float, lng: float, radius_m: float) -> Column:
-    """Placed and within ``radius_m`` metres (haversine) of the point; a box test runs first."""
-    return is_placed() & near_bounding_box(_lat(), _lng(), lat, lng, radius_m) & (
-        haversine_m(_lat(), _lng(), lat, lng) <= F.lit(float(radius_m))
-    )
+#: Number columns of a store laid out by place, null for crimes without a place.
+STORED_PLACE = ("lat", "lng")
+
+
+def stored_place(crimes: DataFrame) -> tuple[Column, Column] | None:
+    """The coordinates as numbers, if ``crimes`` has them stored."""
+    return tuple(map(F.col, STORED_PLACE)) if set(STORED_PLACE) <= set(crimes.columns) else None
+
 
+def near_point(lat: float, lng: float, radius_m: float, at: tuple[Column, Column] | None = None) -> Column:
+    """Placed and within ``radius_m`` metres (haversine) of the point; a box test runs first.
 
-def in_polygon(poly: Polygon) -> Column:
+    Coordinates ``at`` hand, if stored as numbers, let the scan skip what lies outside the box.
+    """
+    own = at or (_lat(), _lng())
+    near = near_bounding_box(*own, lat, lng, radius_m) & (haversine_m(*own, lat, lng) <= F.lit(float(radius_m)))
+    return near if at else is_placed() & near
+
+
+def in_polygon(poly: Polygon, at: tuple[Column, Column] | None = None) -> Column:
     """Placed and inside the boundary (even-odd rule, box test first)."""
-    return is_placed() & inside_polygon(_lat(), _lng(), poly)
+    if at is None:
+        return is_placed() & inside_polygon(_lat(), _lng(), poly)
+    west = min(lng for _, lng in poly)
+    return (at[1] >= F.lit(west - 1e-9)) & inside_polygon(*at, poly)
 
 
 def crimes_by_month(crimes: DataFrame, date: str | None = None) -> DataFrame:
@@ -79,14 +94,14 @@ def crimes_by_month(crimes: DataFrame, date: str | None = None) -> DataFrame:
 
 def crimes_near_point(crimes: DataFrame, lat: float, lng: float, radius_m: float) -> DataFrame:
     """Id, month and haversine distance of placed crimes within ``radius_m`` of the point."""
-    return crimes.where(near_point(lat, lng, radius_m)).select(
-        "id", "month", haversine_m(_lat(), _lng(), lat, lng).alias("distance_m")
-    )
+    at = stored_place(crimes)
+    distance = haversine_m(*(at or (_lat(), _lng())), lat, lng)
+    return crimes.where(near_point(lat, lng, radius_m, at)).select("id", "month", distance.alias("distance_m"))
 
 
 def crimes_in_polygon(crimes: DataFrame, poly: Polygon) -> DataFrame:
     """Id and month of placed crimes inside the boundary."""
-    return crimes.where(in_polygon(poly)).select("id", "month")
+    return crimes.where(in_polygon(poly, stored_place(crimes))).select("id", "month")
 
 
 def search_predicate(
@@ -95,15 +110,16 @@ def search_predicate(
     radius_m: float | None = None,
     poly: Polygon | None = None,
     date: str | None = None,
+    at: tuple[Column, Column] | None = None,
 ) -> Column:
     """AND of the given filters; no filter keeps every crime."""
     pred = F.lit(True)
     if lat is not None or lng is not None or radius_m is not None:
         if lat is None or lng is None or radius_m is None:
             raise ValueError("a point filter needs lat, lng and radius_m")
-        pred = pred & near_point(lat, lng, radius_m)
+        pred = pred & near_point(lat, lng, radius_m, at)
     if poly is not None:
-        pred = pred & in_polygon(poly)
+        pred = pred & in_polygon(poly, at)
     if date is not None:
         pred = pred & (F.col("month") == F.lit(date))
     return pred
@@ -111,7 +127,7 @@ def search_predicate(
 
 def crime_search(crimes: DataFrame, lat=None, lng=None, radius_m=None, poly=None, date=None) -> DataFrame:
     """Crimes passing every given filter, columns unchanged; no filter keeps all."""
-    return crimes.where(search_predicate(lat, lng, radius_m, poly, date)).select(*CRIME_COLUMNS)
+    return crimes.where(search_predicate(lat, lng, radius_m, poly, date, stored_place(crimes))).select(*CRIME_COLUMNS)
 
 
 def _embedded(crimes: DataFrame) -> DataFrame:
@@ -136,7 +152,8 @@ def outcomes_in_area(
     """Outcomes whose placed crime is near the point or inside the polygon; optional outcome month."""
     if (poly is None) == (lat is None):
         raise ValueError("give either lat, lng and radius_m, or poly")
-    area = near_point(lat, lng, radius_m) if poly is None else in_polygon(poly)
+    at = stored_place(crimes)
+    area = near_point(lat, lng, radius_m, at) if poly is None else in_polygon(poly, at)
     rows = outcomes if date is None else outcomes.where(F.col("date") == F.lit(date))
     return rows.select(*OUTCOME_COLUMNS).join(_embedded(crimes.where(area)), on="crime_id", how="inner")
 

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bluelamp.operators import clustering
 from bluelamp.operators import crimes as ops
-from bluelamp.session import shared_dir
+from bluelamp.session import path_exists, run_dir, shared_dir
+from bluelamp.sources.crime_store import scan_crimes_by_place, sink_crimes_by_place
 from bluelamp.sources.tables import read_table
 
 # Default search point (decimal degrees) and radius in metres.
@@ -36,6 +37,26 @@ def _outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "crime_outcomes")
 
 
+def place_ordered_crimes(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """All crimes from a store in order of place, which is written once and then reused.
+
+    ``crimes_near_point``, ``crimes_in_polygon``, ``crime_search`` and ``outcomes_in_area`` of
+    ``bluelamp.operators.crimes`` read only the searched area of it.
+    """
+    store = store or f"{run_dir(spark, 'place_ordered_crimes')}/crimes"
+    if not path_exists(spark, f"{store}/_SUCCESS"):
+        sink_crimes_by_place(_crimes(spark, data_dir), store)
+    return scan_crimes_by_place(spark, store)
+
+
+def search_stored_crimes(
+    spark: SparkSession, data_dir: str, lat: float = DEFAULT_LAT, lng: float = DEFAULT_LNG,
+    radius_m: float = DEFAULT_RADIUS_M, store: str | None = None,
+) -> DataFrame:
+    """``crimes_near_point`` over the place-ordered store: repeated searches skip most of the crimes."""
+    return ops.crimes_near_point(place_ordered_crimes(spark, data_dir, store), lat, lng, radius_m)
+
+
 def crimes_by_month(spark: SparkSession, data_dir: str, date: str | None = None) -> DataFrame:
     """Crimes of one month (exact text), or every crime when no month is given."""
     return ops.crimes_by_month(_crimes(spark, data_dir), date)
