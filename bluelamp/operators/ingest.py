@@ -221,15 +221,40 @@ def month_restatements(parsed: DataFrame) -> DataFrame:
 
 def stats_groups_after_ingest(history: DataFrame, parsed: DataFrame) -> DataFrame:
     """Stops per month, force, type and outcome class once ingested months replace stored ones."""
-    r = F.col("r")
-    ingested = count_usable_records(
-        parsed, type=r.getItem("type"), outcome_class=classify_outcome(r.getItem("outcome"))
-    )
+    ingested = count_for_stats(parsed)
     stored = history.groupBy("month", "force_id", "type", "outcome_class").agg(F.count(F.lit(1)).alias("n"))
     no_run = F.lit(None).cast(ingested.schema["run"].dataType)
     return of_defining_runs(stored.withColumn("run", no_run).unionByName(ingested)).drop("run")
 
 
+def count_for_stats(parsed: DataFrame) -> DataFrame:
+    """Usable stops counted by what force statistics need, per month and run."""
+    r = F.col("r")
+    return count_usable_records(parsed, type=r.getItem("type"), outcome_class=classify_outcome(r.getItem("outcome")))
+
+
+def counts_by_label(counts: DataFrame, labels: list[str]) -> DataFrame:
+    """``counts`` (of ``count_for_stats``) as the store held them at the end of each calendar month in ``labels``.
+
+    A run holds its month from its own calendar month until that of the month's next usable run.
+    """
+    runs = counts.select("month", "run").distinct()
+    following = F.lead("run").over(Window.partitionBy("month").orderBy("run"))
+    since, until = (F.date_format(run.getField("run_at"), MONTH_FORMAT) for run in (F.col("run"), following))
+    held = runs.withColumns({"since": since, "until": until})
+    during = F.filter(
+        F.array(*map(F.lit, labels)).cast("array<string>"),
+        lambda label: (label >= F.col("since")) & F.coalesce(label < F.col("until"), F.lit(True)),
+    )
+    return counts.join(held.select("month", "run", F.explode(during).alias("label")), ["month", "run"])
+
+
+def stops_of_runs(payloads: DataFrame, runs: DataFrame) -> DataFrame:
+    """The cleaned stops of the given runs (``month``, ``run``); no other payload is parsed."""
+    chosen = payloads.withColumn("run", run_key()).join(F.broadcast(runs), ["month", "run"], "left_semi")
+    return clean_records(parse_payloads(chosen).where(F.col("status") == OK)).select(*STOP_COLUMNS)
+
+
 def reporting_months(payloads: DataFrame, lag: int = 2) -> DataFrame:
     """Per run: its date and month, the default month ``lag`` before the run, and whether they agree."""
     per_run = payloads.groupBy("run_id").agg(F.min("run_at").alias("run_at"), F.min("month").alias("month"))
@@ -366,6 +391,33 @@ ingested AS (
 
 INGEST_STOP_MONTH_SQL = f"WITH {_INGESTED_SQL} SELECT * FROM ingested"
 
+# Force statistics of each month's latest usable run, over all runs and as of the end of each run month.
+_STATS_COLUMNS_SQL = """
+       count(*) AS total_starts_and_stops,
+       count(*) FILTER (WHERE outcome_class = 'Outcome') AS total_outcomes,
+       count(*) FILTER (WHERE type = 'Person search') * 100.0 / count(*) AS person_search_percentage,
+       count(*) FILTER (WHERE type = 'Vehicle search') * 100.0 / count(*) AS vehicle_search_percentage,
+       count(*) FILTER (WHERE type = 'Person and Vehicle search') * 100.0 / count(*) AS person_vehicle_search_percentage
+"""
+INGESTED_FORCE_STATS_SQL = f"WITH {_INGESTED_SQL} SELECT force_id, {_STATS_COLUMNS_SQL} FROM ingested GROUP BY force_id"
+MONTHLY_SNAPSHOTS_SQL = f"""
+WITH {_PARSED_PAYLOADS_SQL},
+labels AS (SELECT DISTINCT strftime(run_at, '%Y-%m') AS label FROM stop_payloads),
+held AS (
+  SELECT label, month, arg_max(run_id, (run_at, run_id)) AS run_id
+  FROM statuses JOIN labels ON strftime(run_at, '%Y-%m') <= label WHERE status = 'ok' GROUP BY ALL
+),
+stops AS (
+  SELECT h.label, s.force_id, e.elem ->> 'type' AS type,
+         CASE WHEN (e.elem ->> 'outcome') IS NOT DISTINCT FROM '' AND json_type(e.elem -> 'outcome') = 'VARCHAR'
+              THEN 'No outcome' ELSE 'Outcome' END AS outcome_class
+  FROM statuses s JOIN held h ON h.month = s.month AND h.run_id = s.run_id
+  JOIN elements e ON e.fetch_id = s.fetch_id
+  WHERE s.status = 'ok'
+)
+SELECT label, force_id, {_STATS_COLUMNS_SQL} FROM stops GROUP BY label, force_id
+"""
+
 INGEST_RUN_REPORT_SQL = f"""
 WITH {_INGESTED_SQL}
 SELECT r.run_id, r.month, r.fetches, r.usable, r.records, r.fetches - r.usable AS dropped,

@@ -136,8 +136,8 @@ def outcome_rate_by_type(stops: DataFrame) -> DataFrame:
     )
 
 
-def stats_document(stats: DataFrame) -> DataFrame:
-    """Each statistics row as a JSON document keyed by its force id, nulls written as JSON null."""
+def stats_document(stats: DataFrame, *keep: str) -> DataFrame:
+    """Each statistics row as a JSON document keyed by its force id, nulls written as JSON null; also the columns ``keep``."""
     body = F.struct(
         F.col("total_starts_and_stops"),
         F.col("total_outcomes"),
@@ -148,7 +148,7 @@ def stats_document(stats: DataFrame) -> DataFrame:
         ).alias("type_percentages"),
     )
     document = F.to_json(F.create_map(F.col("force_id"), body), {"ignoreNullFields": "false"})
-    return stats.select("force_id", F.when(F.col("force_id").isNotNull(), document).alias("document"))
+    return stats.select(*keep, "force_id", F.when(F.col("force_id").isNotNull(), document).alias("document"))
 
 
 FORCE_STATS_SQL = """

@@ -8,14 +8,16 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bluelamp.functions.months import snapshot_label
+from bluelamp.functions.months import MONTH_FORMAT, snapshot_label
 from bluelamp.operators import crimes as crime_ops
 from bluelamp.operators import ingest as ops
 from bluelamp.operators import stats as stats_ops
 from bluelamp.plans.stats import publish_stats
 from bluelamp.session import path_exists, run_dir, shared_dir
+from bluelamp.sources.csv import scan_stops_csv
 from bluelamp.sources.fetch import fetch_payloads
-from bluelamp.sources.stop_store import scan_store, sink_month, sink_statuses
+from bluelamp.sources.snapshots import sink_snapshots
+from bluelamp.sources.stop_store import load_once, scan_store, sink_month, sink_statuses
 from bluelamp.sources.tables import read_table
 
 # Default request range and template for the public stop-and-search feed.
@@ -88,20 +90,42 @@ def ingest_stop_month(spark: SparkSession, data_dir: str, output_root: str | Non
     return scan_store(spark, store)
 
 
-def load_history_into_store(spark: SparkSession, history: DataFrame, store: str) -> None:
-    """Lay the stop history out as the month-partitioned store."""
-    sink_month(history, store)
-
-
 def merge_month_into_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
-    """Replace whole ingested months of the store; return the store afterwards."""
+    """Replace whole ingested months of the store; return the store afterwards.
+
+    A store that ``output_root`` already holds is kept, and only its ingested months are written.
+    """
     root = output_root or run_dir(spark, "merge_month_into_history")
     store = f"{root}/stops"
-    load_history_into_store(spark, read_table(spark, data_dir, "stop_history"), store)
+    load_once(read_table(spark, data_dir, "stop_history"), store)
     ingest_into_store(spark, read_table(spark, data_dir, "stop_payloads"), store, f"{root}/statuses")
     return scan_store(spark, store)
 
 
+def import_monthly_files(spark: SparkSession, path: str, output_root: str | None = None) -> DataFrame:
+    """Bring flat monthly CSV files of stops, whatever their column order, into the store; return their rows."""
+    store = f"{output_root or run_dir(spark, 'import_monthly_files')}/stops"
+    sink_month(scan_stops_csv(spark, path), store)
+    return scan_store(spark, store)
+
+
+def backfill_monthly_snapshots(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """The force statistics that each month's ingest runs would have published, with the store they leave.
+
+    Payloads are parsed once and only counted. One snapshot folder per run month is written under
+    ``spark-output``, and the store gets the stops of the runs that hold their months in the end.
+    """
+    root = output_root or run_dir(spark, "backfill_monthly_snapshots")
+    payloads = read_table(spark, data_dir, "stop_payloads")
+    counts = ops.count_for_stats(ops.parse_payloads(payloads)).checkpoint()
+    labels = payloads.select(F.date_format("run_at", MONTH_FORMAT).alias("label")).distinct()
+    held = ops.counts_by_label(counts, sorted(row.label for row in labels.collect() if row.label))
+    stats = stats_ops.force_stats_of_counts(held, "label").checkpoint()
+    sink_snapshots(stats_ops.stats_document(stats, "label"), f"{root}/spark-output")
+    sink_month(ops.stops_of_runs(payloads, counts.groupBy("month").agg(F.max("run").alias("run"))), f"{root}/stops")
+    return stats
+
+
 def refresh_stats_after_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Force statistics over the history with each ingested month replaced, in one pass over both tables."""
     groups = ops.stats_groups_after_ingest(read_table(spark, data_dir, "stop_history"), _parsed(spark, data_dir))
@@ -122,7 +146,7 @@ def monthly_refresh(
     if not overwrite and path_exists(spark, f"{root}/spark-output/{label}"):
         raise FileExistsError(f"snapshot {label} is already published under {root}/spark-output")
     store = f"{root}/stops"
-    load_history_into_store(spark, read_table(spark, data_dir, "stop_history"), store)
+    load_once(read_table(spark, data_dir, "stop_history"), store)
     ingest_into_store(spark, read_table(spark, data_dir, "stop_payloads"), store, f"{root}/statuses")
     published = publish_stats(
         spark, scan_store(spark, store), f"{root}/spark-output", as_of=as_of, overwrite=overwrite

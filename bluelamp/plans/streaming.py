@@ -40,3 +40,9 @@ def stream_ingest_payloads(spark: SparkSession, data_dir: str, output_root: str
     """Stops of each month's latest usable run, ingested as fetches stream in."""
     root = output_root or run_dir(spark, "stream_ingest_payloads")
     return ingest.stream_ingest_payloads(spark, table_path(data_dir, "stop_payloads"), root, FILES_PER_BATCH)
+
+
+def stream_restated_stats(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Per-force statistics kept from feed fetches read as a stream, corrected when a rerun restates a month."""
+    root = output_root or run_dir(spark, "stream_restated_stats")
+    return stats.refresh_restated_stats(spark, table_path(data_dir, "stop_payloads"), root, FILES_PER_BATCH)

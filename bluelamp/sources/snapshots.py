@@ -8,12 +8,13 @@ names starting with an underscore.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bluelamp.operators.snapshots import STATS_FIELDS, parse_stats_lines
-from bluelamp.session import glob_paths
+from bluelamp.session import glob_paths, hadoop_fs, path_exists
 
 _MONTH_FOLDER = re.compile(r"^\d{4}-\d{2}$")
 
@@ -35,6 +36,32 @@ def sink_snapshot(
     return path
 
 
+def sink_snapshots(documents: DataFrame, root: str) -> list[str]:
+    """Write ``document`` lines to ``root/<label>`` for every ``label``, all in one job; return the labels.
+
+    The folders appear once all files are written, each with its completion marker last. A label that is
+    published already is refused before anything appears.
+    """
+    spark = documents.sparkSession
+    root = root.rstrip("/")
+    written = f"{root}/.writing-{uuid.uuid4().hex}"
+    lines = documents.where("document IS NOT NULL AND label IS NOT NULL").select("label", F.col("document").alias("value"))
+    lines.hint("rebalance", F.col("label")).write.partitionBy("label").text(written)
+    folders = {path.rsplit("/label=", 1)[1]: path for path in glob_paths(spark, f"{written}/label=*")}
+    published = [label for label in folders if path_exists(spark, f"{root}/{label}")]
+    if published:
+        raise FileExistsError(f"already published under {root}: {', '.join(published)}")
+    for label, path in folders.items():
+        fs, source = hadoop_fs(spark, path)
+        target = hadoop_fs(spark, f"{root}/{label}")[1]
+        if not fs.rename(source, target):
+            raise OSError(f"could not publish {target}")
+        fs.create(hadoop_fs(spark, f"{root}/{label}/_SUCCESS")[1]).close()
+    fs, rest = hadoop_fs(spark, written)
+    fs.delete(rest, True)
+    return list(folders)
+
+
 def sink_named_result(result: DataFrame, root: str, name: str, overwrite: bool = False) -> str:
     """Write a job's result rows as JSON lines under ``root/name`` with a completion marker."""
     path = f"{root.rstrip('/')}/{name}"

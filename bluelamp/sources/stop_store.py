@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bluelamp.functions.stops import STOP_COLUMNS
-from bluelamp.session import path_exists
+from bluelamp.session import hadoop_fs, path_exists
 
 STORE_SCHEMA = (
     "force_id STRING, type STRING, officer_defined_ethnicity STRING, age_range STRING, outcome_class STRING, "
@@ -18,19 +18,13 @@ STORE_SCHEMA = (
 )
 
 
-def sink_month(stops: DataFrame, root: str, writers_per_month: int | None = None) -> None:
+def sink_month(stops: DataFrame, root: str) -> None:
     """Replace the months present in ``stops`` under ``root``; other months stay as they are.
 
-    By default each task writes the months it holds, so the write needs no shuffle and a month
-    holding a third of all stops is written by as many tasks as hold it; cap file sizes with
-    ``spark.sql.files.maxRecordsPerFile`` if tasks are large. ``writers_per_month`` instead
-    shuffles rows by month and a hash of the whole row into that many files per month, to compact
-    many small inputs (identical rows land together, so the split is deterministic on retries).
+    Rows are dealt out by month first. Adaptive execution splits a month by its size and gathers small
+    ones, so a month has as many files as its size needs, however many tasks hold parts of it.
     """
-    rows = stops.select(*STOP_COLUMNS)
-    if writers_per_month:
-        salt = F.pmod(F.xxhash64(*[F.col(c) for c in STOP_COLUMNS]), F.lit(writers_per_month))
-        rows = rows.repartition(F.col("month"), salt)
+    rows = stops.select(*STOP_COLUMNS).hint("rebalance", F.col("month"))
     (
         rows.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -39,6 +33,14 @@ def sink_month(stops: DataFrame, root: str, writers_per_month: int | None = None
     )
 
 
+def load_once(stops: DataFrame, root: str) -> None:
+    """Write ``stops`` to the store if it has never been loaded before; a marker file tells."""
+    fs, marker = hadoop_fs(stops.sparkSession, f"{root}/_LOADED")
+    if not fs.exists(marker):
+        sink_month(stops, root)
+        fs.create(marker).close()
+
+
 def scan_store(spark: SparkSession, root: str) -> DataFrame:
     """The store as stop rows in store column order; a ``month`` filter prunes partitions.
 

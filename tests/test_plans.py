@@ -7,12 +7,15 @@ import json
 import os
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
 from bluelamp.operators import crimes as crime_ops
 from bluelamp.operators import directory as directory_ops
 from bluelamp.operators import mutations
 from bluelamp.operators import stats as stats_ops
+from bluelamp.plans import ingest
+from bluelamp.sources.snapshots import complete_month_folders, scan_latest_snapshot, sink_snapshots
 from bluelamp.sources.stop_store import scan_store, sink_month
 from bluelamp.sources.tables import read_table
 from tests.conftest import data_root, rows_of_spark
@@ -106,3 +109,36 @@ def test_nesting_the_flat_tables_gives_the_profiles(spark):
     one = directory_ops.nest_profiles(forces, methods, ids="quiet-vale").collect()
     assert [(r.id, r.engagement_methods) for r in one] == [("quiet-vale", [])]
     assert directory_ops.nest_profiles(forces, methods, ids="no-such-force").count() == 0
+
+
+def test_a_second_merge_leaves_other_months_alone(spark, odd, scratch):
+    def files() -> dict[str, set[str]]:
+        folders = [name for name in os.listdir(f"{scratch}/stops") if name.startswith("month=")]
+        return {name: {f for f in os.listdir(f"{scratch}/stops/{name}") if f.endswith(".parquet")} for name in folders}
+
+    first = sorted(map(repr, ingest.merge_month_into_history(spark, odd, scratch).collect()))
+    before = files()
+    ingested = {f"month={row.month}" for row in ingest.ingest_stop_month(spark, odd).select("month").distinct().collect()}
+    assert sorted(map(repr, ingest.merge_month_into_history(spark, odd, scratch).collect())) == first
+    after = files()
+    assert set(before) - ingested and all(after[name] == before[name] for name in set(before) - ingested)
+    assert all(after[name] != before[name] for name in ingested)
+
+
+def test_backfilled_snapshots_are_published_and_end_with_the_store(spark, odd, scratch):
+    found = ingest.backfill_monthly_snapshots(spark, odd, scratch)
+    labels = sorted({row.label for row in found.collect()})
+    assert complete_month_folders(spark, f"{scratch}/spark-output") == labels and len(labels) > 1
+    latest = found.where(F.col("label") == labels[-1]).drop("label")
+    store = scan_store(spark, f"{scratch}/stops")
+    assert rows_of_spark(latest) == rows_of_spark(stats_ops.force_stats(store))
+    assert rows_of_spark(store) == rows_of_spark(ingest.ingest_stop_month(spark, odd))
+    assert rows_of_spark(scan_latest_snapshot(spark, f"{scratch}/spark-output").select(*latest.columns)) == rows_of_spark(latest)
+
+
+def test_published_labels_are_not_written_again(spark, scratch):
+    documents = spark.createDataFrame([("2019-01", "{}"), ("2019-02", "{}")], "label STRING, document STRING")
+    sink_snapshots(documents.where("label = '2019-02'"), scratch)
+    with pytest.raises(FileExistsError, match="2019-02"):
+        sink_snapshots(documents, scratch)
+    assert complete_month_folders(spark, scratch) == ["2019-02"]

@@ -21,7 +21,7 @@ from bluelamp.operators import snapshots as snapshot_ops
 from bluelamp.operators import stats as stats_ops
 from bluelamp.operators.relational import assign_gapless_ids
 from bluelamp.sources.snapshots import complete_month_folders, read_snapshot_lines, sink_snapshot
-from bluelamp.sources.stop_store import scan_store, sink_month
+from bluelamp.sources.stop_store import load_once, scan_store, sink_month
 from bluelamp.sources.tables import read_table
 from tests.conftest import data_root, rows_of_spark
 
@@ -324,7 +324,7 @@ def test_ingest_leaves_other_months_files_untouched(spark, scratch):
 
     data_dir = os.path.join(data_root(), "odd")
     store = f"{scratch}/stops"
-    ingest_plans.load_history_into_store(spark, read_table(spark, data_dir, "stop_history"), store)
+    load_once(read_table(spark, data_dir, "stop_history"), store)
 
     def files():
         out = {}
@@ -391,9 +391,9 @@ def test_reporting_month_override_and_force_requests(spark):
     assert url == "https://feed.example/forces/north%20fallow/people"
 
 
-def test_compacting_month_writes_keep_every_row(spark, scratch):
-    stops = read_table(spark, os.path.join(data_root(), "odd"), "stop_history")
-    sink_month(stops, f"{scratch}/stops", writers_per_month=4)
+def test_month_files_follow_size_and_keep_every_row(spark, scratch):
+    stops = read_table(spark, os.path.join(data_root(), "odd"), "stop_history").repartition(8)
+    sink_month(stops, f"{scratch}/stops")
     assert rows_of_spark(scan_store(spark, f"{scratch}/stops")) == rows_of_spark(stops.select(*scan_store(spark, f"{scratch}/stops").columns))
     month_dirs = [d for d in os.listdir(f"{scratch}/stops") if d.startswith("month=")]
-    assert all(len([f for f in os.listdir(f"{scratch}/stops/{d}") if f.endswith(".parquet")]) <= 4 for d in month_dirs)
+    assert all(len([f for f in os.listdir(f"{scratch}/stops/{d}") if f.endswith(".parquet")]) == 1 for d in month_dirs)

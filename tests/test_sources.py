@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import csv
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from bluelamp.operators import directory as ops
@@ -184,3 +186,27 @@ def test_flat_monthly_files_are_read_by_column_name(spark, scratch):
     rows = spark.createDataFrame([("2019-01", "18-24", "Person search", "Outcome", "made-up", "Other")], names)
     rows.write.csv(f"{scratch}/flat", header=True)
     assert scan_stops_csv(spark, f"{scratch}/flat").select(names).collect() == rows.collect()
+
+
+def test_files_with_other_column_orders_and_line_breaks(spark, scratch):
+    # Stops made up for the test, with texts that a careless reader would change.
+    stops = [
+        {"force_id": "made-up", "month": "2019-01", "type": " a, \"b\"\r\nc ", "officer_defined_ethnicity": "NA", "age_range": None, "outcome_class": "é"},
+        {"force_id": "null", "month": "2019-02", "type": "Uknown", "officer_defined_ethnicity": "\n", "age_range": "'", "outcome_class": "#x"},
+    ]
+    orders = [sorted(stops[0]), sorted(stops[0], reverse=True), [*sorted(stops[0])[3:], "extra", *sorted(stops[0])[:3]]]
+    os.makedirs(f"{scratch}/flat")
+    for number, order in enumerate(orders):
+        with open(f"{scratch}/flat/{number}.csv", "w", encoding="utf-8-sig" if number == 1 else "utf-8", newline="") as file:
+            writer = csv.DictWriter(file, order, restval="unused", lineterminator="\n")
+            writer.writeheader()
+            writer.writerows(stops)
+    open(f"{scratch}/flat/3.csv", "w").close()
+    found = [row.asDict() for row in scan_stops_csv(spark, f"{scratch}/flat").collect()]
+    assert sorted(found, key=repr) == sorted([{name: stop[name] for name in found[0]} for stop in stops * 3], key=repr)
+
+
+def test_files_without_a_needed_column_are_refused(spark, scratch):
+    spark.createDataFrame([("made-up", "2019-01")], "force_id STRING, month STRING").write.csv(f"{scratch}/flat", header=True)
+    with pytest.raises(ValueError, match="age_range"):
+        scan_stops_csv(spark, f"{scratch}/flat")

@@ -91,6 +91,17 @@ def test_stream_ingest_resumes_with_runs_out_of_order(spark):
     assert rows_of_spark(statuses.select(*expected.columns)) == rows_of_spark(expected)
 
 
+def test_restated_stats_equal_the_batch_result_after_every_step(spark):
+    payloads = read_table(spark, os.path.join(data_root(), "odd"), "stop_payloads")
+    work = tempfile.mkdtemp(prefix="stream-restated-")
+    staged = _split(payloads, f"{work}/staged", 6, "fetch_id")
+    for upto in (2, 5, 6):
+        _feed(staged, f"{work}/source", upto)
+        got = stats.refresh_restated_stats(spark, f"{work}/source", f"{work}/out", max_files_per_trigger=1)
+        received = ingest_ops.parse_payloads(spark.read.parquet(f"{work}/source"))
+        assert rows_of_spark(got) == rows_of_spark(stats_ops.force_stats(ingest_ops.ingest_stop_month(received)))
+
+
 def test_streams_without_usable_input_return_empty_tables(spark, scratch):
     for name, schema in (("stops", STORE_SCHEMA), ("crimes", crimes.CRIME_SCHEMA), ("outcomes", crimes.OUTCOME_SCHEMA)):
         spark.createDataFrame([], schema).write.parquet(f"{scratch}/{name}")
@@ -101,7 +112,8 @@ def test_streams_without_usable_input_return_empty_tables(spark, scratch):
         crimes.stream_crime_counts(spark, f"{scratch}/crimes", f"{scratch}/c2", f"{scratch}/o2"),
         crimes.stream_latest_outcomes(spark, f"{scratch}/outcomes", f"{scratch}/c3", f"{scratch}/o3"),
         ingest.stream_ingest_payloads(spark, f"{scratch}/payloads", f"{scratch}/ingest"),
+        stats.refresh_restated_stats(spark, f"{scratch}/payloads", f"{scratch}/restated"),
     ]
-    assert [r.count() for r in results] == [0, 0, 0, 0]
+    assert [r.count() for r in results] == [0, 0, 0, 0, 0]
     assert results[3].columns == list(STOP_COLUMNS)
     assert "force_id" in results[0].columns and "crime_id" in results[2].columns
