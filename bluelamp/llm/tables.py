@@ -16,14 +16,19 @@ def whole_text(docs: DataFrame) -> Column:
     return F.coalesce(docs["text"], F.lit(""))
 
 
-#: Rows of a few dozen bytes that may be sent to every executor.
-SMALL = 500_000
+#: Bytes that may be sent to every executor.
+SMALL = 32 << 20
+
+
+def bytes_of(rows: DataFrame) -> int:
+    """About how many bytes ``rows`` take, arrays of any length included."""
+    return rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
 
 
 def send_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, marked for a broadcast join if a count shows that there are at most ``SMALL``.
+    """``rows``, marked for a broadcast join if their measured size is at most ``SMALL``.
 
     Larger ones are joined by a shuffle, with the same result. ``rows`` should be a checkpoint, since
-    it is counted.
+    it is read for measuring.
     """
-    return F.broadcast(rows) if rows.count() <= SMALL else rows
+    return F.broadcast(rows) if bytes_of(rows) <= SMALL else rows
