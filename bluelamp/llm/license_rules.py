@@ -144,11 +144,6 @@ cc by | cc-by-nc-3.0 | \bcc[- ]by[- ]nc[- ]3\.0
 cc by | cc-by-nd-4.0 | \bcc[- ]by[- ]nd[- ]4\.0
 cc by | cc-by-nc-sa-4.0 | \bcc[- ]by[- ]nc[- ]sa[- ]4\.0
 cc by | cc-by-nc-nd-4.0 | \bcc[- ]by[- ]nc[- ]nd[- ]4\.0
-cc-by | cc-by-4.0 | \bcc-by-4\.0
-cc-by | cc-by-sa-4.0 | \bcc-by-sa-4\.0
-cc-by | cc-by-nc-4.0 | \bcc-by-nc-4\.0
-cc-by | cc-by-nc-sa-4.0 | \bcc-by-nc-sa-4\.0
-cc-by | cc-by-nd-4.0 | \bcc-by-nd-4\.0
 cc0 | cc0-1.0 | \bcc0(?:[- ]1\.0)?\b
 creative commons | cc-by-4.0 | creative commons attribution 4\.0
 creative commons | cc-by-3.0 | creative commons attribution 3\.0

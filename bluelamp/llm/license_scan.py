@@ -12,7 +12,7 @@ labels. Repeated rows are scanned each.
 from __future__ import annotations
 
 import re
-from functools import lru_cache
+from functools import lru_cache, reduce
 from typing import NamedTuple
 
 import ahocorasick
@@ -48,11 +48,18 @@ class Match(NamedTuple):
 
 
 _GAP = re.compile(r"[-\s]+")
+#: The end of a pattern that ends with a version number.
+_VERSION = re.compile(r"[0-9](?:\)\??)?$")
+#: UTF-8 of spaces that no line is broken at. In rules they are gaps, in the words of phrases characters.
+_FIXED_SPACES = (b"\xc2\xa0", b"\xe2\x80\xaf")
 
 
 def compiled(pattern: str) -> re.Pattern:
-    """A rule's pattern with its gaps spelled out: ``" ?"`` is an optional one, ``[- ]`` one with or without hyphens."""
-    pattern = pattern.replace("{v}", r"(?:version |v\.? ?)?")
+    """A rule's pattern with its gaps spelled out: ``" ?"`` is an optional one, ``[- ]`` one with or without hyphens.
+
+    No further digit may follow a version number, so that years aren't taken for one.
+    """
+    pattern = pattern.replace("{v}", r"(?:version |v\.? ?)?") + (r"(?!\.?[0-9])" if _VERSION.search(pattern) else "")
     return re.compile(pattern.replace(" ?", r"\s*").replace("[- ]", r"[-\s]+").replace(" ", r"\s+"))
 
 
@@ -94,7 +101,8 @@ def scan(text: str | None) -> dict:
     plain = raw.decode("latin-1")
     is_word = _IS_WORD[np.frombuffer(raw, np.uint8)]
     starts = np.flatnonzero(is_word & ~np.concatenate([[False], is_word[:-1]])) if len(raw) else np.empty(0, int)
-    matches = outermost([Match(*m.span(), rule) for rule in possible_rules(plain) for m in rule.pattern.finditer(plain)])
+    spaced = reduce(lambda text, space: text.replace(space, b" " * len(space)), _FIXED_SPACES, raw).decode("latin-1")
+    matches = outermost([Match(*m.span(), rule) for rule in possible_rules(spaced) for m in rule.pattern.finditer(spaced)])
     base = [(m.start(), label) for label, pattern in _PHRASE_PATTERNS if "license" in plain for m in pattern.finditer(plain)]
     words = np.searchsorted(starts, [at for at, _ in base])
     base_labels = {label for _, label in base}

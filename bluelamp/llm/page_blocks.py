@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 from typing import NamedTuple
 
 #: Elements that lie inside a line of text and don't end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt ruby s samp"
-    " small span strike strong sub sup time tt u var wbr".split()
+    " small span strike strong sub sup time tt u var wbr"
+    " math maction menclose merror mfrac mi mn mo mover mpadded mphantom mroot mrow ms mspace msqrt mstyle msub msubsup msup"
+    " mtable mtd mtext mtr munder munderover semantics".split()
 )
 #: Elements without content.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content isn't shown as text. A head isn't one: it may lack its end, and all that can stand in it is unseen.
-UNSEEN = frozenset("script style template noscript svg math title select button textarea iframe object video audio canvas".split())
+UNSEEN = frozenset(
+    "script style template noscript svg annotation annotation-xml title select button textarea iframe object video audio canvas".split()
+)
+#: Unseen elements that, left open, end where another one of their kind or a block element starts.
+SHORT = frozenset("select button object video audio canvas".split())
 #: Elements that end an open paragraph or an open sibling of their own kind.
 SIBLINGS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}}
 
@@ -39,6 +46,7 @@ _MARKUP = re.compile(
     r"""|<(?P<end2>/?)(?P<tag2>[a-zA-Z][^\s/>]*)[^>]*(?:>|\Z)""",
     re.DOTALL,
 )
+_BLOCK = r"p|div|h[1-6]|ul|ol|dl|table|article|section|main|header|footer|aside|nav|form|blockquote|pre|figure|hr|body"
 _NAMED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
 _ATTRIBUTE = re.compile(r"""([^\s"'>/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+)))?""")
 _MAY_HIDE = re.compile(r"hidden|display", re.IGNORECASE)
@@ -59,6 +67,28 @@ class _Open(NamedTuple):
     hidden: bool
 
 
+@lru_cache
+def _end_of(tag: str) -> re.Pattern:
+    """An element's end tag or, for a short one, the start of another."""
+    return re.compile(rf"</{re.escape(tag)}\s*>" + (rf"|<{tag}\b" if tag in SHORT else ""), re.IGNORECASE)
+
+
+@lru_cache
+def _block_start() -> re.Pattern:
+    return re.compile(rf"<(?:{_BLOCK})\b", re.IGNORECASE)
+
+
+def _after_unseen(page: str, tag: str, at: int) -> int:
+    """Where the page goes on after an unseen element that starts before ``at``."""
+    end = _end_of(tag).search(page, at)
+    if end and end[0].startswith("</"):
+        return end.end()
+    if tag not in SHORT:
+        return len(page)
+    block = _block_start().search(page, at, end.start() if end else len(page))
+    return block.start() if block else end.start() if end else len(page)
+
+
 @lru_cache(maxsize=1 << 14)
 def _kinds(attributes: str) -> tuple[str, ...]:
     """What the names in an element's attributes say about it."""
@@ -100,6 +130,7 @@ def _text_features(text: str, linked: int) -> list[str]:
 def blocks(page: str) -> list[Block]:
     """The visible leaf blocks of a page in their order."""
     stack = [_Open("", frozenset(), "page", False)]
+    standing: Counter[str] = Counter()
     found: list[Block] = []
     pieces: list[str] = []
     linked = depth = at = 0
@@ -131,20 +162,22 @@ def blocks(page: str) -> list[Block]:
             continue
         if tag in UNSEEN and not closing:
             if not attributes.endswith("/"):
-                end = re.compile(rf"</{re.escape(tag)}\s*>", re.IGNORECASE).search(page, at)
-                at = end.end() if end else len(page)
+                at = _after_unseen(page, tag, at)
             continue
         finish()
         if tag in VOID or tag in UNSEEN or tag == "head":
             continue
         if closing:
-            if any(element.tag == tag for element in stack):
-                while stack.pop().tag != tag:
-                    pass
+            while standing[tag]:
+                last = stack.pop().tag
+                standing[last] -= 1
+                if last == tag:
+                    break
             continue
         if stack[-1].tag == "p" or stack[-1].tag in SIBLINGS.get(tag, ()):
-            stack.pop()
+            standing[stack.pop().tag] -= 1
         stack.append(_opened(tag, attributes, stack[-1]))
+        standing[tag] += 1
     pieces.append(page[at:])
     finish()
     return found

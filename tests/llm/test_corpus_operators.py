@@ -9,6 +9,7 @@ import hashlib
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter
 
@@ -131,6 +132,20 @@ def test_short_licence_names(text, label):
     assert label in license_scan.scan(f"Under {text}.")["labels"].split(",")
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("GNU General Public License 1991", "gpl"),
+        ("Apache License, 2019 edition", "apache"),
+        ("Apache License 2.", "apache,apache-2.0"),
+        ("Apache\u00a0License,\u202fVersion\u00a02.0", "apache-2.0"),
+        ("under the MIT\u00a0License", "mit"),
+    ],
+)
+def test_years_and_fixed_spaces_in_licence_names(text, labels):
+    assert license_scan.scan(text)["labels"] == labels
+
+
 def licence_rules() -> list[list[str]]:
     """Keyword, label and pattern of every rule."""
     return [line.split(" | ", 2) for lines, _ in GROUPS for line in lines.strip().splitlines()]
@@ -309,3 +324,23 @@ def test_shown_text_is_kept(start):
 @pytest.mark.parametrize("attributes", ["hidden", 'class="a" hidden=""', "style='color: red; DISPLAY : none'", "style=display:none"])
 def test_hidden_text_is_left_out(attributes):
     assert [block.text for block in blocks(f"<div {attributes}><p>Unseen.</p></div><p>Shown.</p>")] == ["Shown."]
+
+
+@pytest.mark.parametrize(
+    ("page", "texts"),
+    [
+        ("<p>So <math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math> holds.</p>", ["So x=2 holds."]),
+        ("<p>Before.</p><button>Menu<p>After.</p><p>End.</p>", ["Before.", "After.", "End."]),
+        ("<button>One<div>Shown.</div><button>Two</button>More.", ["Shown.", "More."]),
+        ("<button><div>Unseen</div></button><p>Shown.</p>", ["Shown."]),
+        ("<select><option>a<option>b<p>Shown.", ["Shown."]),
+    ],
+)
+def test_formulas_and_text_after_open_elements_are_kept(page, texts):
+    assert [block.text for block in blocks(page)] == texts
+
+
+def test_stray_end_tags_take_no_time():
+    start = time.perf_counter()
+    assert [block.text for block in blocks("<div>" * 2000 + "</section>" * 20_000 + "Shown.")] == ["Shown."]
+    assert time.perf_counter() - start < 1
