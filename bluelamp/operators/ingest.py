@@ -307,6 +307,30 @@ def merge_months(history: DataFrame, ingested: DataFrame) -> DataFrame:
     return kept.select(*STOP_COLUMNS).unionByName(ingested.select(*STOP_COLUMNS))
 
 
+def compare_with_feed(stored: DataFrame, fetched: DataFrame) -> DataFrame:
+    """Equal stops counted on both sides (``stored``, ``fetched``), for months that the feed has."""
+    sides = [
+        rows.select(*STOP_COLUMNS, F.lit(own).alias("stored"), F.lit(1 - own).alias("fetched")) for rows, own in ((stored, 1), (fetched, 0))
+    ]
+    counts = sides[0].unionByName(sides[1]).groupBy(*STOP_COLUMNS).agg(F.sum("stored").alias("stored"), F.sum("fetched").alias("fetched"))
+    months = counts.where("fetched > 0").select("month").distinct()
+    return counts.join(F.broadcast(months), "month", "left_semi")
+
+
+def unmatched_stops(counts: DataFrame) -> DataFrame:
+    """Stops of ``compare_with_feed`` without a partner, as often as they lack one, with the ``side`` that holds them."""
+    more = F.col("stored") - F.col("fetched")
+    side = F.when(more > 0, "store").otherwise("feed")
+    return counts.where(more != 0).select(*STOP_COLUMNS, side.alias("side"), F.explode(F.array_repeat(F.lit(True), F.abs(more).cast("int")))).drop("col")
+
+
+def feed_agreement(counts: DataFrame) -> DataFrame:
+    """Per force and month: stops in the store, in the feed, and pairs of equal ones."""
+    return counts.groupBy("force_id", "month").agg(
+        F.sum("stored").alias("stored"), F.sum("fetched").alias("fetched"), F.sum(F.least("stored", "fetched")).alias("matching")
+    )
+
+
 def build_fetch_requests(forces: DataFrame, first: str, last: str, template: str) -> DataFrame:
     """One request URL per listed force and month in ``[first, last]``, the id percent-encoded."""
     rows = forces.select(F.col("id").alias("force_id"), F.explode(month_sequence(F.lit(first), F.lit(last))).alias("month"))
@@ -418,6 +442,17 @@ stops AS (
 SELECT label, force_id, {_STATS_COLUMNS_SQL} FROM stops GROUP BY label, force_id
 """
 
+RECONCILE_STORE_WITH_FEED_SQL = f"""
+WITH {_INGESTED_SQL},
+sides AS (
+  SELECT force_id, month, type, officer_defined_ethnicity, age_range, outcome_class, 1 AS s, 0 AS f FROM stop_history
+  UNION ALL SELECT *, 0, 1 FROM ingested
+),
+counts AS (SELECT * EXCLUDE (s, f), sum(s) AS s, sum(f) AS f FROM sides GROUP BY ALL)
+SELECT force_id, month, CAST(sum(s) AS BIGINT) AS stored, CAST(sum(f) AS BIGINT) AS fetched, CAST(sum(least(s, f)) AS BIGINT) AS matching
+FROM counts WHERE month IN (SELECT month FROM ingested) GROUP BY force_id, month
+"""
+
 INGEST_RUN_REPORT_SQL = f"""
 WITH {_INGESTED_SQL}
 SELECT r.run_id, r.month, r.fetches, r.usable, r.records, r.fetches - r.usable AS dropped,

@@ -281,12 +281,12 @@ def _falsy_sql(field: str) -> str:
     )
 
 
-_VALIDATED_SQL = _POSTS_SQL.format(**{f"fails_{f}": _falsy_sql(f) for f in REQUIRED_FIELDS})
+VALIDATED_SQL = _POSTS_SQL.format(**{f"fails_{f}": _falsy_sql(f) for f in REQUIRED_FIELDS})
 
-VALIDATE_INSERT_REQUESTS_SQL = f"WITH {_VALIDATED_SQL} SELECT request_id, status, failing_fields FROM validated"
+VALIDATE_INSERT_REQUESTS_SQL = f"WITH {VALIDATED_SQL} SELECT request_id, status, failing_fields FROM validated"
 
 INSERT_FORCES_SQL = f"""
-WITH {_VALIDATED_SQL},
+WITH {VALIDATED_SQL},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY status, id ORDER BY received_at, request_id) AS nth FROM validated
 )
@@ -298,7 +298,7 @@ FROM ranked
 """
 
 FORCES_AFTER_INSERT_SQL = f"""
-WITH {_VALIDATED_SQL},
+WITH {VALIDATED_SQL},
 ranked AS (
   SELECT *, row_number() OVER (PARTITION BY id ORDER BY received_at, request_id) AS nth
   FROM validated WHERE status = 'valid'
@@ -311,7 +311,7 @@ FROM ranked WHERE nth = 1 AND id NOT IN (SELECT id FROM force_directory)
 
 # State before each request from a running window per id over the requests touching it.
 API_REQUEST_REPLAY_SQL = f"""
-WITH {_VALIDATED_SQL},
+WITH {VALIDATED_SQL},
 events AS (
   SELECT r.request_id, r.received_at, r.method, r.route,
          CASE WHEN r.method = 'POST' THEN v.id ELSE r.force_id END AS key,
@@ -351,7 +351,7 @@ FROM current
 """
 
 REPLAY_DIRECTORY_REQUESTS_SQL = f"""
-WITH {_VALIDATED_SQL},
+WITH {VALIDATED_SQL},
 last_delete AS (
   SELECT force_id AS id, max((received_at, request_id)) AS last_del
   FROM force_requests WHERE method = 'DELETE' AND force_id IS NOT NULL AND force_id <> ''

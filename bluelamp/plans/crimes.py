@@ -6,9 +6,10 @@ concave boundary around one city centre, used when a job is run without argument
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bluelamp.operators import clustering
+from bluelamp.operators import clustering, crime_documents
 from bluelamp.operators import crimes as ops
 from bluelamp.session import path_exists, run_dir, shared_dir
 from bluelamp.sources.crime_store import scan_crimes_by_place, sink_crimes_by_place
@@ -220,3 +221,26 @@ def near_repeat_crimes(spark: SparkSession, data_dir: str, radius_m: float = 200
 def crimes_awaiting_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per category and month, the crimes still waiting for their first outcome."""
     return ops.crimes_awaiting_outcome(_crimes(spark, data_dir), _outcomes(spark, data_dir))
+
+
+def publish_crime_documents(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Write every crime and outcome as one JSON document per line; return the published documents.
+
+    One job writes ``kind=crime``, ``kind=outcome`` and, set aside, ``kind=unknown_crime`` for outcomes whose crime
+    is missing.
+    """
+    root = output_root or run_dir(spark, "publish_crime_documents")
+    made = crime_documents.crime_documents(_crimes(spark, data_dir), _outcomes(spark, data_dir))
+    made.withColumnRenamed("document", "value").write.mode("errorifexists").partitionBy("kind").text(f"{root}/documents")
+    published = read_crime_documents(spark, f"{root}/documents").where(F.col("kind") != crime_documents.UNKNOWN_CRIME)
+    is_crime = F.col("kind") == crime_documents.CRIME
+
+    def value(of_crime: str, of_outcome: str) -> Column:
+        return F.when(is_crime, F.get_json_object("document", of_crime)).otherwise(F.get_json_object("document", of_outcome))
+
+    return published.select("kind", value("$.month", "$.date").alias("month"), value("$.id", "$.crime.id").cast("long").alias("crime_id"), "document")
+
+
+def read_crime_documents(spark: SparkSession, path: str) -> DataFrame:
+    """The ``kind`` and ``document`` of every published line."""
+    return spark.read.schema("value STRING, kind STRING").text(path).select("kind", F.col("value").alias("document"))

@@ -109,6 +109,15 @@ def import_monthly_files(spark: SparkSession, path: str, output_root: str | None
     return scan_store(spark, store)
 
 
+def reconcile_store_with_feed(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """How far the monthly store agrees with the feed; stops that only one of them holds are written apart."""
+    root = output_root or run_dir(spark, "reconcile_store_with_feed")
+    fetched = ops.ingest_stop_month(_parsed(spark, data_dir))
+    counts = ops.compare_with_feed(read_table(spark, data_dir, "stop_history"), fetched).checkpoint()
+    ops.unmatched_stops(counts).write.mode("errorifexists").parquet(f"{root}/unmatched")
+    return ops.feed_agreement(counts)
+
+
 def backfill_monthly_snapshots(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """The force statistics that each month's ingest runs would have published, with the store they leave.
 

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from bluelamp.operators import force_periods
 from bluelamp.operators import mutations as ops
 from bluelamp.session import run_dir, shared_dir
+from bluelamp.sources.changes import compact, next_version, read_newest, write_changes
 from bluelamp.sources.tables import read_table
 
 
@@ -57,3 +59,25 @@ def replay_directory_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def api_request_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTTP status each logged request gets from the state before it."""
     return ops.api_request_replay(_requests(spark, data_dir), _directory(spark, data_dir))
+
+
+def update_force_history(spark: SparkSession, requests: DataFrame, directory: DataFrame, root: str) -> DataFrame:
+    """Add the periods that a batch of requests begins or ends to the history under ``root``; return all periods.
+
+    The first batch also stores the forces of ``directory``. Later ones write only what they change.
+    """
+    stored = force_periods.stored_periods(directory, requests)
+    version = next_version(spark, root)
+    if not version:
+        write_changes(stored, root, version)
+        version += 1
+    before = read_newest(stored, root, force_periods.PERIOD_KEY)
+    write_changes(force_periods.changed_periods(requests, before), root, version)
+    compact(stored, root, force_periods.PERIOD_KEY)
+    return read_newest(stored, root, force_periods.PERIOD_KEY)
+
+
+def force_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Every period during which a force was in the directory, with its values then."""
+    root = output_root or run_dir(spark, "force_history")
+    return update_force_history(spark, _requests(spark, data_dir), _directory(spark, data_dir), root)

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bluelamp.operators.crimes import crime_counts_by_category_month, latest_outcome_per_crime
-from bluelamp.streaming.common import overwrite_table, read_result, run_available, stream_parquet, upsert_partitions
+from bluelamp.sources.changes import compact, read_newest, write_changes
+from bluelamp.streaming.common import overwrite_table, read_result, run_available, stream_parquet
 
 CRIME_SCHEMA = (
     "id BIGINT, category STRING, location_type STRING, latitude STRING, longitude STRING, street_id INT, "
@@ -27,21 +27,18 @@ def stream_crime_counts(spark: SparkSession, source: str, checkpoint: str, out:
 
 
 def stream_latest_outcomes(spark: SparkSession, source: str, checkpoint: str, out: str,
-                           buckets: int | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Each crime's current outcome, upserted per micro-batch.
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Each crime's current outcome, kept up to date per micro-batch.
 
-    The streaming aggregate keeps one state row per crime and emits only crimes changed by the
-    batch (update mode); those rows replace their crimes in a table partitioned by a hash bucket
-    of the crime id (as many buckets as shuffle partitions unless given), so a batch rewrites only
-    the buckets it touches.
+    The streaming aggregate keeps one state row per crime and emits only crimes changed by the batch
+    (update mode). These rows are appended to the table, and readers take the newest row of each crime, so a
+    batch writes in proportion to its changes.
     """
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    outcomes = stream_parquet(spark, source, OUTCOME_SCHEMA, max_files_per_trigger)
-    latest = latest_outcome_per_crime(outcomes)
+    latest = latest_outcome_per_crime(stream_parquet(spark, source, OUTCOME_SCHEMA, max_files_per_trigger))
 
-    def upsert(batch: DataFrame, _id: int) -> None:
-        rows = batch.withColumn("bucket", F.pmod(F.xxhash64("crime_id"), F.lit(buckets)))
-        upsert_partitions(spark, rows, out, ["crime_id"], "bucket")
+    def append(batch: DataFrame, batch_id: int) -> None:
+        write_changes(batch, out, batch_id)
+        compact(batch, out, ["crime_id"])
 
-    run_available(latest, checkpoint, upsert, "update")
-    return read_result(latest, out).drop("bucket")
+    run_available(latest, checkpoint, append, "update")
+    return read_newest(spark.createDataFrame([], latest.schema), out, ["crime_id"])

@@ -67,10 +67,9 @@ def test_crime_counts_and_latest_outcomes_resume(spark):
     outcomes = read_table(spark, data_dir, "crime_outcomes")
     staged = _split(outcomes, f"{work}/outcomes", 4, "date")
     _feed(staged, f"{work}/osrc", 2)
-    crimes.stream_latest_outcomes(spark, f"{work}/osrc", f"{work}/ock", f"{work}/oout", buckets=8, max_files_per_trigger=1)
+    crimes.stream_latest_outcomes(spark, f"{work}/osrc", f"{work}/ock", f"{work}/oout", max_files_per_trigger=1)
     _feed(staged, f"{work}/osrc", 4)
-    got = crimes.stream_latest_outcomes(spark, f"{work}/osrc", f"{work}/ock", f"{work}/oout", buckets=8,
-                                        max_files_per_trigger=1)
+    got = crimes.stream_latest_outcomes(spark, f"{work}/osrc", f"{work}/ock", f"{work}/oout", max_files_per_trigger=1)
     assert rows_of_spark(got) == rows_of_spark(crime_ops.latest_outcome_per_crime(outcomes))
 
 
