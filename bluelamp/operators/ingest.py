@@ -255,6 +255,13 @@ def stops_of_runs(payloads: DataFrame, runs: DataFrame) -> DataFrame:
     return clean_records(parse_payloads(chosen).where(F.col("status") == OK)).select(*STOP_COLUMNS)
 
 
+def stop_places(parsed: DataFrame) -> DataFrame:
+    """The forces and places (coordinates as text) of the stops in each month's defining run, counted."""
+    location = F.from_json(F.col("r").getItem("location"), LOCATION_SCHEMA)
+    counts = count_usable_records(parsed, latitude=location.getField("latitude"), longitude=location.getField("longitude"))
+    return of_defining_runs(counts).select("force_id", "latitude", "longitude", "n")
+
+
 def reporting_months(payloads: DataFrame, lag: int = 2) -> DataFrame:
     """Per run: its date and month, the default month ``lag`` before the run, and whether they agree."""
     per_run = payloads.groupBy("run_id").agg(F.min("run_at").alias("run_at"), F.min("month").alias("month"))

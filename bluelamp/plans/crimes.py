@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bluelamp.operators import clustering, crime_documents
+from bluelamp.operators import clustering, crime_documents, places
 from bluelamp.operators import crimes as ops
+from bluelamp.operators import ingest as ingest_ops
 from bluelamp.session import path_exists, run_dir, shared_dir
 from bluelamp.sources.crime_store import scan_crimes_by_place, sink_crimes_by_place
 from bluelamp.sources.tables import read_table
@@ -244,3 +245,16 @@ def publish_crime_documents(spark: SparkSession, data_dir: str, output_root: str
 def read_crime_documents(spark: SparkSession, path: str) -> DataFrame:
     """The ``kind`` and ``document`` of every published line."""
     return spark.read.schema("value STRING, kind STRING").text(path).select("kind", F.col("value").alias("document"))
+
+
+def crime_series(spark: SparkSession, data_dir: str, radius_m: float = 100.0) -> DataFrame:
+    """Near-repeat crimes joined into series through place and time."""
+    shared_dir(spark)
+    return places.crime_series(_crimes(spark, data_dir), radius_m)
+
+
+def assign_crimes_to_forces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every crime with the force whose stops lie nearest."""
+    shared_dir(spark)
+    stops = ingest_ops.stop_places(ingest_ops.parse_payloads(read_table(spark, data_dir, "stop_payloads")))
+    return places.nearest_force(_crimes(spark, data_dir), stops)
