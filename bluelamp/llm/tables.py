@@ -32,3 +32,19 @@ def send_if_small(rows: DataFrame) -> DataFrame:
     it is read for measuring.
     """
     return F.broadcast(rows) if bytes_of(rows) <= SMALL else rows
+
+
+#: How many rows of a table may be sent to every executor because they meet many others.
+FREQUENT = 1 << 12
+
+
+def join_frequent(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` joined with ``table``, which has one row per ``keys`` and its number of ``uses`` in ``rows``.
+
+    Table rows used by at least one in ``FREQUENT`` rows, of which there can't be more than that, are broadcast, so
+    that a key held by very many rows never gathers them in one task. Both inputs should be checkpoints.
+    """
+    is_frequent = F.col("uses") * FREQUENT >= rows.count()
+    frequent = table.where(is_frequent)
+    rest = rows.join(F.broadcast(frequent.select(keys)), keys, "left_anti")
+    return rows.join(F.broadcast(frequent), keys).unionByName(rest.join(table.where(~is_frequent), keys)).drop("uses")
