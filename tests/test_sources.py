@@ -155,6 +155,16 @@ def test_officers_by_request_matches_python(spark):
         assert got == {r.request_id: (r.force_id, {"officers": by_force.get(r.force_id, [])}) for r in requests}
 
 
+def test_large_people_answers_are_spread_over_tasks(spark):
+    people = spark.createDataFrame([(k, "a", "made-up name", "", "x" * 50) for k in range(50)], "record_id long, force_id string, name string, rank string, bio string")
+    rows = [(k, "GET", "/dataset/forces/{id}/people", "a") for k in range(200)]
+    asked, listed = spark.createDataFrame(rows, "request_id long, method string, route string, force_id string"), spark.createDataFrame([("a", 0)], "id string, list_pos long")
+    found = ops.officers_by_request(asked, listed, people, task_bytes=50_000)
+    in_task = found.groupBy(F.spark_partition_id()).agg(F.sum(F.length("response")).alias("bytes"), F.count("*").alias("n")).collect()
+    assert sum(row.n for row in in_task) == 200
+    assert max(row.bytes for row in in_task) < 250_000 < sum(row.bytes for row in in_task)
+
+
 def test_force_lookups_match_profiles(spark):
     from bluelamp.plans import directory as plans
 
