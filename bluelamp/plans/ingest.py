@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -163,10 +164,12 @@ def monthly_refresh(
     return published.select("force_id", *stats_ops.STATS_COLUMNS)
 
 
-def fetch_and_store_payloads(spark: SparkSession, requests: DataFrame, root: str, concurrency: int = 8) -> DataFrame:
+def fetch_and_store_payloads(
+    spark: SparkSession, requests: DataFrame, root: str, concurrency: int = 8, transport: Callable[..., DataFrame] = fetch_payloads
+) -> DataFrame:
     """Fetch each request once, ``concurrency`` at a time, write the answers to a new folder under ``root/payloads`` and return them."""
     path = f"{root}/payloads/{uuid.uuid4().hex}"
-    fetch_payloads(requests, concurrency=concurrency).write.mode("errorifexists").parquet(path)
+    transport(requests, concurrency=concurrency).write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
 
 
