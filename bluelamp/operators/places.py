@@ -6,10 +6,12 @@ meet in a grid of cubes through the Earth: what lies within a cube's width is in
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bluelamp.functions.geo import EARTH_RADIUS_M, coordinate, haversine_m, space_cell
+from bluelamp.functions.geo import EARTH_RADIUS_M, coordinate, haversine_m, join_near, space_cell
 from bluelamp.functions.months import month_index
 from bluelamp.operators.crimes import is_placed
 from bluelamp.operators.graph import connected_components
@@ -22,19 +24,19 @@ def _located(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.where(is_placed()).select(*columns, coordinate(F.col("latitude")).alias("lat"), coordinate(F.col("longitude")).alias("lng"))
 
 
-def _in_cubes(points: DataFrame, side_m: float) -> DataFrame:
-    return points.withColumns(dict(zip(CUBE, space_cell(F.col("lat"), F.col("lng"), side_m), strict=True)))
-
+def _distance() -> Column:
+    return haversine_m(F.col("lat"), F.col("lng"), F.col("other_lat"), F.col("other_lng"))
 
-def _around(points: DataFrame) -> DataFrame:
-    """Each point once for its own cube and once for each adjoining one."""
-    for axis in CUBE:
-        points = points.withColumn(axis, F.explode(F.array(*[F.col(axis) + step for step in (-1, 0, 1)])))
-    return points
 
+def _grouped(points: DataFrame, radius_m: float) -> DataFrame:
+    """``points`` with the ``node`` they belong to: the least id of all in a cube that is nowhere wider than the radius.
 
-def _distance() -> Column:
-    return haversine_m(F.col("lat"), F.col("lng"), F.col("other_lat"), F.col("other_lng"))
+    These are linked with each other, so only links between nodes are left to follow.
+    """
+    across = 2 * EARTH_RADIUS_M * math.sin(min(radius_m / (2 * EARTH_RADIUS_M), math.pi / 2)) * 0.999999
+    place = space_cell(F.col("lat"), F.col("lng"), across / math.sqrt(3)) if radius_m >= 1 else [F.col("lat"), F.col("lng")]
+    least = F.min("first_id").over(Window.partitionBy("category", "m", *place))
+    return points.withColumn("node", F.when(F.col("m").isNull(), F.col("first_id")).otherwise(least))
 
 
 def crime_series(crimes: DataFrame, radius_m: float = 100.0) -> DataFrame:
@@ -43,12 +45,11 @@ def crime_series(crimes: DataFrame, radius_m: float = 100.0) -> DataFrame:
     A step leads at most ``radius_m`` metres away, within a month or to the next. ``series_id`` is the least id.
     """
     located = _located(crimes, "id", "category", "month")
-    points = located.groupBy("category", "month", "lat", "lng").agg(F.min("id").alias("node"), F.count(F.lit(1)).alias("crimes")).checkpoint()
-    celled = _in_cubes(points.withColumn("m", month_index(F.col("month"))), radius_m * 1.000001 + 0.01)
-    others = celled.select("category", "m", *CUBE, F.col("lat").alias("other_lat"), F.col("lng").alias("other_lng"), F.col("node").alias("b"))
-    near = _around(celled.withColumn("m", F.explode(F.array(F.col("m"), F.col("m") - 1))).withColumnRenamed("node", "a"))
-    links = near.join(others, ["category", "m", *CUBE]).where(F.col("a") != F.col("b")).where(_distance() <= F.lit(float(radius_m)))
-    found = connected_components(links.select("a", "b"))
+    points = located.groupBy("category", "month", "lat", "lng").agg(F.min("id").alias("first_id"), F.count(F.lit(1)).alias("crimes"))
+    points = _grouped(points.withColumn("m", month_index(F.col("month"))), radius_m).checkpoint()
+    others = points.select("category", F.explode(F.array("m", F.col("m") + 1)).alias("m"), F.col("lat").alias("other_lat"), F.col("lng").alias("other_lng"), F.col("node").alias("b"))
+    near = join_near(points.select("category", "m", "lat", "lng", F.col("node").alias("a")), others, ["category", "m"], radius_m)
+    found = connected_components(near.where("a <> b").select("a", "b").distinct().checkpoint())
     joined = points.join(found, "node", "left").withColumn("series_id", F.coalesce("component", "node"))
     series = joined.groupBy("series_id").agg(
         F.sum("crimes").alias("crimes"), F.min("month").alias("first_month"), F.max("month").alias("last_month")
