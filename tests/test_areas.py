@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow.parquet as pq
 
 from bluelamp.operators import crimes as ops
+from bluelamp.operators import boundaries
 from bluelamp.operators.boundaries import count_in_boundaries
 from bluelamp.sources.crime_store import scan_crimes_by_place, sink_crimes_by_place
 from bluelamp.sources.tables import read_table
@@ -79,3 +80,12 @@ def test_counts_in_many_boundaries_equal_single_searches(spark):
             if ay != by:
                 inside ^= ((ay > lat) != (by > lat)) & (ax + (lat - ay) * (bx - ax) / (by - ay) > lng)
         assert rows[key] == (inside.sum(), answered[inside].sum()), key
+
+
+def test_places_of_a_crowded_cell_are_dealt_out(spark):
+    held = spark.createDataFrame([(0, 1, 1, k / 1e4, 0.5) for k in range(1000)] + [(0, 1, 2, 0.5, 0.5)], "level int, row long, column long, lat double, lng double")
+    cells = spark.createDataFrame([(1, 0, 1, 1), (2, 0, 1, 1), (3, 0, 1, 2), (4, 0, 9, 9)], "boundary_id long, level int, row long, column long")
+    sought, dealt = boundaries.deal_out(cells, held, together=50)
+    assert max(row["count"] for row in dealt.groupBy("row", "column", "part").count().collect()) < 100
+    met = sought.join(dealt, ["level", "row", "column", "part"]).groupBy("boundary_id").count()
+    assert sorted(map(tuple, met.collect())) == [(1, 1000), (2, 1000), (3, 1)]
