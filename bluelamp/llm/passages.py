@@ -89,8 +89,9 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     ``cluster`` is equal for passages that share blocks, and for similar paragraphs. ``removable`` is false where the
     document is the one that keeps the text. A passage may lie inside a paragraph that is reported too.
     """
-    placed, paragraphs = place_blocks(docs), sketch_paragraphs(docs).checkpoint()
-    clusters = connected_components(block_links(placed).union(similar_sets(docs, paragraphs))).checkpoint()
+    placed = place_blocks(docs)
+    paragraphs, frequencies = sketch_paragraphs(docs)
+    clusters = connected_components(block_links(placed).union(similar_sets(docs, paragraphs, frequencies))).checkpoint()
     return passages_of_blocks(docs, placed, clusters).unionByName(repeated_paragraphs(paragraphs, clusters))
 
 

@@ -44,11 +44,24 @@ def _set_id(members: np.ndarray) -> int:
     return int.from_bytes(hashlib.blake2b(members.tobytes(), digest_size=8).digest(), "little", signed=True)
 
 
-def _place(members: np.ndarray) -> np.ndarray:
+def place_of(members: np.ndarray) -> np.ndarray:
     """The members' places in the table of frequencies."""
     return (members >> np.uint64(64 - TABLE.bit_length() + 1)).astype(np.int64)
 
 
+def count_members(members: np.ndarray) -> np.ndarray:
+    """A table of frequencies of ``members``."""
+    return np.bincount(place_of(members), minlength=TABLE).astype(np.uint32)
+
+
+def packed_counts(table: np.ndarray) -> tuple[pa.Array, pa.Array]:
+    """The numbers of the table's used parts, and their compressed counts."""
+    pieces = table.reshape(-1, PART)
+    used = np.flatnonzero(pieces.any(axis=1))
+    packed = [pa.compress(pieces[k].tobytes(), "lz4_raw", asbytes=True) for k in used]
+    return pa.array(used, pa.int32()), pa.array(packed, pa.binary())
+
+
 def _text_id(docs: DataFrame) -> Column:
     return F.xxhash64(docs["text"])
 
@@ -66,7 +79,7 @@ def _sets_and_frequencies(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for part in slices(batch, "text", 2 << 20):
                 sets = shingle_sets(part.column("text").to_pylist(), width)
-                table += np.bincount(_place(np.concatenate(sets)), minlength=TABLE).astype(np.uint32)
+                table += count_members(np.concatenate(sets))
                 ids = pa.array([_set_id(own) if len(own) else None for own in sets], pa.int64())
                 lengths = pa.array([len(own) for own in sets], pa.int64())
                 yield pa.RecordBatch.from_arrays(
@@ -80,12 +93,10 @@ def _sets_and_frequencies(docs: DataFrame, width: int) -> DataFrame:
                     ],
                     ["doc_id", "text_id", "n_shingles", "set_id", "part", "counts"],
                 )
-        pieces = table.reshape(-1, PART)
-        used = np.flatnonzero(pieces.any(axis=1))
-        packed = [pa.compress(pieces[k].tobytes(), "lz4_raw", asbytes=True) for k in used]
-        none = pa.nulls(len(used), pa.int64())
+        parts, counts = packed_counts(table)
+        none = pa.nulls(len(parts), pa.int64())
         yield pa.RecordBatch.from_arrays(
-            [none, none, none, none, pa.array(used, pa.int32()), pa.array(packed, pa.binary())],
+            [none, none, none, none, parts, counts],
             ["doc_id", "text_id", "n_shingles", "set_id", "part", "counts"],
         )
 
@@ -94,7 +105,7 @@ def _sets_and_frequencies(docs: DataFrame, width: int) -> DataFrame:
     )
 
 
-def _frequencies(parts: DataFrame) -> np.ndarray:
+def sum_frequencies(parts: DataFrame) -> np.ndarray:
     """The summed table; its size doesn't depend on the data."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +135,7 @@ def _beginnings(docs: DataFrame, frequencies: np.ndarray, width: int, percent: i
             if len(own):
                 needed = -(-len(own) * percent // 100)
                 first = len(own) - needed + 1 + len(own) // 10
-                members.append(own[np.lexsort((own, frequencies[_place(own)]))[:first]])
+                members.append(own[np.lexsort((own, frequencies[place_of(own)]))[:first]])
                 ids.append(_set_id(own))
                 lengths.append(len(own))
         counts = [len(own) for own in members[1:]]
@@ -134,7 +145,7 @@ def _beginnings(docs: DataFrame, frequencies: np.ndarray, width: int, percent: i
     return map_texts(docs.select("text"), "text", run, "member long, set_id long, n long")
 
 
-def _families(beginnings: DataFrame, percent: int) -> DataFrame:
+def possible_families(beginnings: DataFrame, percent: int) -> DataFrame:
     """``set_id`` and ``family`` of the sets that may have a similar one; similar sets share a family."""
     by_size = Window.partitionBy("member").orderBy("n", "set_id")
 
@@ -153,18 +164,32 @@ def _families(beginnings: DataFrame, percent: int) -> DataFrame:
     return connected_components(pairs.select("a", F.col("set_id").alias("b"))).toDF("set_id", "family")
 
 
-def _links_within(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of similar sets inside families; ``families`` has ``doc_id``, ``text_id``, ``set_id``, ``family``, ``n``."""
+def with_tasks(families: DataFrame) -> DataFrame:
+    """``families`` (``set_id``, ``family``, ``n`` and others) with the ``tasks`` that compare each set with all of its family."""
     so_far = Window.partitionBy("family").orderBy("n", "set_id").rowsBetween(Window.unboundedPreceding, -1)
     blocks = families.withColumn("block", F.floor(F.coalesce(F.sum("n").over(so_far), F.lit(0)) / BLOCK))
     last = blocks.groupBy("family").agg(F.max("block").alias("last"))
     pair = "concat_ws(':', family, least(block, other), greatest(block, other))"
-    tasks = blocks.join(last, "family").select(
-        "doc_id",
-        "text_id",
-        "set_id",
-        F.expr(f"transform(filter(sequence(0L, last), other -> last = 0 OR other != block), other -> {pair})").alias("tasks"),
-    ).checkpoint()
+    tasks = F.expr(f"transform(filter(sequence(0L, last), other -> last = 0 OR other != block), other -> {pair})")
+    return blocks.join(last, "family").withColumn("tasks", tasks).drop("family", "n", "block", "last")
+
+
+def links_in_tasks(sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs that connect all similar sets of each task; ``sets`` has ``set_id``, ``tasks`` and the ``members``."""
+
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        group = group.drop_duplicates("set_id")
+        ids = group["set_id"].to_numpy()
+        pairs = similar_sets([np.frombuffer(own, np.uint64) for own in group["members"]], percent)
+        return pd.DataFrame([(ids[a], ids[b]) for a, b in pairs], columns=["a", "b"], dtype="int64")
+
+    spread = sets.select("set_id", F.explode("tasks").alias("task"), "members")
+    return spread.groupBy("task").applyInPandas(compare, "a long, b long")
+
+
+def _links_within(docs: DataFrame, families: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of similar sets inside families; ``families`` has ``doc_id``, ``text_id``, ``set_id``, ``family``, ``n``."""
+    tasks = with_tasks(families).select("doc_id", "text_id", "set_id", "tasks").checkpoint()
 
     def sets(batch: pa.RecordBatch) -> pa.RecordBatch:
         found = shingle_sets(batch.column("text").to_pylist(), width)
@@ -174,16 +199,8 @@ def _links_within(docs: DataFrame, families: DataFrame, width: int, percent: int
         columns = [batch.column("set_id"), batch.column("tasks"), pa.array([own.tobytes() for own in found], pa.binary())]
         return pa.RecordBatch.from_arrays(columns, ["set_id", "tasks", "members"]).filter(pa.array(right, pa.bool_()))
 
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.drop_duplicates("set_id")
-        ids = group["set_id"].to_numpy()
-        pairs = similar_sets([np.frombuffer(own, np.uint64) for own in group["members"]], percent)
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in pairs], columns=["a", "b"], dtype="int64")
-
     needed = docs.join(send_if_small(tasks), _same_row(docs, tasks)).select(tasks["set_id"], tasks["tasks"], docs["text"])
-    rows = map_texts(needed, "text", sets, "set_id long, tasks array<string>, members binary")
-    spread = rows.select("set_id", F.explode("tasks").alias("task"), "members")
-    return spread.groupBy("task").applyInPandas(compare, "a long, b long")
+    return links_in_tasks(map_texts(needed, "text", sets, "set_id long, tasks array<string>, members binary"), percent)
 
 
 def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
@@ -195,8 +212,8 @@ def _linked(docs: DataFrame, width: int, percent: int) -> DataFrame:
     members = first.where("part IS NULL").select("doc_id", "text_id", "n_shingles", "set_id")
     row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_id")
     classes = members.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min(row).alias("row"), F.first("n_shingles").alias("n"))
-    beginnings = _beginnings(docs, _frequencies(first.where("part IS NOT NULL")), width, percent)
-    families = _families(beginnings, percent).join(classes.select("set_id", "row.doc_id", "row.text_id", "n"), "set_id")
+    beginnings = _beginnings(docs, sum_frequencies(first.where("part IS NOT NULL")), width, percent)
+    families = possible_families(beginnings, percent).join(classes.select("set_id", "row.doc_id", "row.text_id", "n"), "set_id")
     linked = connected_components(_links_within(docs, families, width, percent).checkpoint()).toDF("set_id", "component")
     named = classes.join(linked, "set_id", "left").select("set_id", "row", F.coalesce("component", "set_id").alias("component"))
     smallest = named.groupBy("component").agg(F.min("row").alias("first"))

@@ -40,6 +40,25 @@ def test_changed_paragraphs_are_found_to_their_last_word(spark):
             assert found[k].cluster == found[k + 1].cluster
 
 
+def test_no_similar_pair_is_left_out(spark):
+    rng = random.Random(9)
+    groups = []
+    for _ in range(700):
+        first = words(rng, 60)
+        second = list(first)
+        second[rng.randrange(10, 50)] = "changed"
+        second[-1] = "end"
+        groups.append([first, second])
+    base, other = words(rng, 120), words(rng, 120)
+    # Neighbours in this chain are similar, its ends aren't.
+    groups.append([other[: 8 * k] + base[8 * k :] for k in range(12)])
+    assert all(similarity(a, b) >= 0.8 for group in groups for a, b in zip(group, group[1:]))
+    rows = [(1000 * k + j, " ".join(text)) for k, group in enumerate(groups) for j, text in enumerate(group)]
+    found = find_repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted(row.doc_id for row in found) == [doc_id for doc_id, _ in rows]
+    assert len({(row.doc_id // 1000, row.cluster) for row in found}) == len({row.cluster for row in found}) == len(groups)
+
+
 def test_odd_rows(spark):
     rng = random.Random(5)
     text = " ".join(words(rng, 70))
