@@ -27,7 +27,7 @@ from bluelamp.llm.batches import map_texts
 from bluelamp.operators.graph import connected_components
 from bluelamp.llm.paragraphs import repeated_paragraphs, similar_sets, sketch_paragraphs
 from bluelamp.llm.shingles import mix, sequence_hashes, word_hashes
-from bluelamp.llm.tables import join_frequent, send_if_small
+from bluelamp.llm.tables import frequent_values, join_frequent, send_if_small
 
 #: Words of a shingle, shingles of a sketched paragraph, and words by which blocks are compared.
 WIDTH, PARAGRAPH, BLOCK = 5, 24, 26
@@ -61,26 +61,24 @@ def _block_hashes(runs: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 
 def sketch_blocks(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``start`` (word number) and ``block`` (hash of its words) of every sketched block."""
+    """Each document's sketched blocks: their ``starts`` (word numbers) and ``blocks`` (hashes of their words)."""
 
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         words, bounds = word_hashes(batch.column("text").to_pylist())
         runs = sequence_hashes(words, WIDTH)
-        ids, starts, blocks = [], [np.empty(0, int)], [np.empty(0, np.uint64)]
-        for row, (first, end) in enumerate(zip(bounds[:-1], bounds[1:], strict=True)):
+        starts, blocks = [np.empty(0, int)], [np.empty(0, np.uint64)]
+        for first, end in zip(bounds[:-1], bounds[1:], strict=True):
             own = runs[first : max(first, end - WIDTH + 1)]
             found = block_starts(own)
             found = found[found + BLOCK <= end - first]
-            ids.append(np.full(len(found), row))
             starts.append(found)
             blocks.append(_block_hashes(own, found))
-        doc_ids = batch.column("doc_id").take(pa.array(np.concatenate([np.empty(0, int), *ids])))
-        return pa.RecordBatch.from_arrays(
-            [doc_ids, pa.array(np.concatenate(starts), pa.int32()), pa.array(np.concatenate(blocks).view(np.int64))],
-            ["doc_id", "start", "block"],
-        )
+        bounds = pa.array(np.cumsum([len(own) for own in starts]), pa.int32())
+        values = pa.array(np.concatenate(starts), pa.int32()), pa.array(np.concatenate(blocks).view(np.int64))
+        lists = [pa.ListArray.from_arrays(bounds, own) for own in values]
+        return pa.RecordBatch.from_arrays([batch.column("doc_id"), *lists], ["doc_id", "starts", "blocks"])
 
-    return map_texts(docs.select("doc_id", "text"), "text", run, "doc_id long, start int, block long")
+    return map_texts(docs.select("doc_id", "text"), "text", run, "doc_id long, starts array<int>, blocks array<long>")
 
 
 def find_repeated_passages(docs: DataFrame) -> DataFrame:
@@ -89,46 +87,60 @@ def find_repeated_passages(docs: DataFrame) -> DataFrame:
     ``cluster`` is equal for passages that share blocks, and for similar paragraphs. ``removable`` is false where the
     document is the one that keeps the text. A passage may lie inside a paragraph that is reported too.
     """
-    placed = place_blocks(docs)
+    passages = shared_passages(docs)
     paragraphs, frequencies = sketch_paragraphs(docs)
-    clusters = connected_components(block_links(placed).union(similar_sets(docs, paragraphs, frequencies))).checkpoint()
-    return passages_of_blocks(docs, placed, clusters).unionByName(repeated_paragraphs(paragraphs, clusters))
+    clusters = connected_components(passage_links(passages).union(similar_sets(docs, paragraphs, frequencies))).checkpoint()
+    return with_clusters(docs, passages, clusters).unionByName(repeated_paragraphs(paragraphs, clusters))
 
 
 def find_shared_blocks(docs: DataFrame) -> DataFrame:
     """The passages inside other text, to their first and last word."""
-    placed = place_blocks(docs)
-    return passages_of_blocks(docs, placed, connected_components(block_links(placed)))
+    passages = shared_passages(docs)
+    return with_clusters(docs, passages, connected_components(passage_links(passages)))
+
 
+def repeated_blocks(docs: DataFrame) -> DataFrame:
+    """Every place of a block that several documents share, with the least (``keeper``) and the greatest (``other``) of its places."""
+    sketched = sketch_blocks(docs.where("doc_id IS NOT NULL")).checkpoint()
+    blocks = sketched.select("doc_id", F.inline(F.arrays_zip("starts", "blocks")).alias("start", "block"))
+    place, same = F.struct("doc_id", "start"), Window.partitionBy("block")
+    frequent = F.broadcast(frequent_values(blocks, "block").checkpoint())
+    held_by_many = blocks.join(frequent, "block", "left_semi")
+    ends = held_by_many.groupBy("block").agg(F.min(place).alias("keeper"), F.max(place).alias("other"))
+    rest = blocks.join(frequent, "block", "left_anti").withColumns({"keeper": F.min(place).over(same), "other": F.max(place).over(same)})
+    return held_by_many.join(F.broadcast(ends), "block").unionByName(rest).where("keeper.doc_id < other.doc_id")
 
-def place_blocks(docs: DataFrame) -> DataFrame:
-    """Every block that several documents share, with its number of ``passage`` in the document and its ``twin`` elsewhere."""
-    blocks = sketch_blocks(docs.where("doc_id IS NOT NULL")).checkpoint()
-    place = F.struct("doc_id", "start")
-    repeated = blocks.groupBy("block").agg(F.min(place).alias("keeper"), F.max(place).alias("other"), F.count("*").alias("uses"))
-    repeated = repeated.where("keeper.doc_id < other.doc_id").checkpoint()
+
+def shared_passages(docs: DataFrame) -> DataFrame:
+    """The passages that repeated blocks form: their ``first`` and ``last`` block, each with its ``twin`` elsewhere, and all ``blocks``."""
     removable = F.col("doc_id") != F.col("keeper.doc_id")
-    found = join_frequent(blocks, repeated, ["block"]).select(
+    found = repeated_blocks(docs).select(
         "doc_id", "start", "block", removable.alias("removable"), F.when(removable, F.col("keeper")).otherwise(F.col("other")).alias("twin")
     )
     inside = Window.partitionBy("doc_id", "removable").orderBy("start", "block")
     opens = F.coalesce(F.col("start") > F.lag("start").over(inside) + BLOCK, F.lit(True)).cast("int")
     numbered = found.withColumn("opens", opens).withColumn("passage", F.sum("opens").over(inside))
-    first = F.first("block").over(inside.partitionBy("doc_id", "removable", "passage").orderBy("start", "block"))
-    return numbered.withColumn("first_block", first).checkpoint()
+    block = F.struct("start", "block", "twin")
+    passages = numbered.groupBy("doc_id", "removable", "passage").agg(
+        F.min(block).alias("first"), F.max(block).alias("last"), F.collect_set("block").alias("blocks")
+    )
+    return passages.withColumn("first_block", F.col("first.block")).checkpoint()
 
 
-def block_links(placed: DataFrame) -> DataFrame:
-    """Links between the blocks of each passage."""
-    return placed.select(F.col("first_block").alias("a"), F.col("block").alias("b"))
+def passage_links(passages: DataFrame) -> DataFrame:
+    """Links between the first blocks of passages that share a block, and from each to the least block of its passage.
 
+    Their number follows that of the different passages, however long these are.
+    """
+    held = passages.select("first_block", F.explode("blocks").alias("block")).distinct()
+    shared = held.select(F.col("first_block").alias("a"), F.min("first_block").over(Window.partitionBy("block")).alias("b"))
+    return shared.where("a <> b").union(passages.select("first_block", F.array_min("blocks"))).distinct()
 
-def passages_of_blocks(docs: DataFrame, placed: DataFrame, clusters: DataFrame) -> DataFrame:
-    """The passages that the blocks of ``placed`` form, each with the component of its blocks in ``clusters``."""
-    block = F.struct("start", "block", "twin")
-    passages = placed.groupBy("doc_id", "removable", "passage", "first_block").agg(F.min(block).alias("first"), F.max(block).alias("last"))
+
+def with_clusters(docs: DataFrame, passages: DataFrame, clusters: DataFrame) -> DataFrame:
+    """``passages`` to their first and last word, each with the component of its blocks in ``clusters``."""
     return (
-        extend(docs, passages.checkpoint())
+        extend(docs, passages.drop("blocks"))
         .join(clusters.withColumnRenamed("node", "first_block"), "first_block", "left")
         .select("doc_id", "first_word", "end_word", F.coalesce("component", "first_block").alias("cluster"), "removable")
     )
@@ -177,12 +189,16 @@ def extend(docs: DataFrame, passages: DataFrame) -> DataFrame:
     """
     key = ["doc_id", "removable", "passage", "first_block"]
     ends = passages.select(*key, F.explode(F.array_distinct(F.array("first", "last"))).alias("end")).select(*key, "end.*")
+    place = ["doc_id", "start", "block"]
     twins = ends.groupBy(F.col("twin.doc_id").alias("doc_id"), F.col("twin.start").alias("start"), "block").agg(F.count("*").alias("uses"))
-    around = surroundings(docs, ends.select("doc_id", "start").union(ends.select("twin.*"))).checkpoint()
-    of_twins = twins.join(around, ["doc_id", "start", "block"]).select(
-        F.struct("doc_id", "start").alias("twin"), "block", "uses", F.col("around").alias("there")
-    )
-    both = join_frequent(ends.join(around, ["doc_id", "start", "block"]).checkpoint(), of_twins.checkpoint(), ["twin", "block"])
+    # Both kinds of places meet their surroundings in one join, so that these are shuffled once.
+    asked = ends.select(*place, F.struct(*key[1:], "twin").alias("end"), F.lit(None).cast("long").alias("uses"))
+    asked = asked.union(twins.select(*place, F.lit(None).cast(asked.schema["end"].dataType), "uses"))
+    around = surroundings(docs, ends.select("doc_id", "start").union(ends.select("twin.*")))
+    known = asked.join(around, place).checkpoint()
+    of_ends = known.where("end IS NOT NULL").select(*place, "end.*", "around")
+    of_twins = known.where("end IS NULL").select(F.struct("doc_id", "start").alias("twin"), "block", "uses", F.col("around").alias("there"))
+    both = join_frequent(of_ends, of_twins, ["twin", "block"])
 
     def equal_words(side: str) -> Column:
         same = F.zip_with(f"around.{side}", f"there.{side}", lambda a, b: F.coalesce(a == b, F.lit(False)))

@@ -38,6 +38,11 @@ def send_if_small(rows: DataFrame) -> DataFrame:
 FREQUENT = 1 << 12
 
 
+def frequent_values(rows: DataFrame, column: str) -> DataFrame:
+    """All values that at least one in ``FREQUENT`` rows holds in ``column``, and some others, no more than ``FREQUENT`` in all."""
+    return rows.freqItems([column], 1 / FREQUENT).select(F.explode(f"{column}_freqItems").alias(column))
+
+
 def join_frequent(rows: DataFrame, table: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` joined with ``table``, which has one row per ``keys`` and its number of ``uses`` in ``rows``.
 

@@ -7,7 +7,7 @@ import random
 import pytest
 
 from bluelamp.llm import tables
-from bluelamp.llm.passages import find_shared_blocks
+from bluelamp.llm.passages import find_shared_blocks, passage_links, shared_passages
 
 
 def words(rng: random.Random, count: int) -> list[str]:
@@ -39,3 +39,12 @@ def test_odd_rows(spark):
     got = {(row.doc_id, row.first_word, row.end_word, row.removable) for row in found.collect()}
     assert got == {(1, 1, 71, False), (2, 0, 70, True), (2, 70, 140, True), (5, 0, 70, True)}
     assert find_shared_blocks(docs.where("false")).count() == 0
+
+
+def test_long_passages_make_no_more_links(spark):
+    rng = random.Random(8)
+    passages = [words(rng, 1500) for _ in range(20)]
+    rows = [(20 * copy + k, " ".join(words(rng, 40) + passage)) for copy in range(3) for k, passage in enumerate(passages)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert passage_links(shared_passages(docs)).count() <= 2 * len(rows)
+    assert len({row.cluster for row in find_shared_blocks(docs).collect()}) == len(passages)
