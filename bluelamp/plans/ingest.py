merge_month_into_history: load only the history months that the ingest keeps

Symptom: a first load shuffled and wrote the whole stop history, then replaced every ingested month of it.
Evidence: 103 of 135 MB of shuffle were history rows, dealt out by month; the ingested months among them were overwritten right after.
Fix: the ingested months are written first, and the history is loaded around them; a small list of months filters its rows before the shuffle.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 691 -> 513 s, shuffle 1.29 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 336 -> 36 MB; at 6 GB of input CPU 2666 -> 2378 s, shuffle 7.75 -> 1.93 GB, spill 0.00 -> 0.00 GB, read 1.44 -> 1.44 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 403 -> 36 MB; with hot keys, at 1 GB of input CPU 591 -> 526 s, shuffle 1.29 -> 0.32 GB, spill 0.00 -> 0.00 GB, read 0.24 -> 0.24 GB, longest task 6 -> 3 s, peak JVM execution memory of a task 336 -> 35 MB.

@@ -94,12 +94,13 @@ def ingest_stop_month(spark: SparkSession, data_dir: str, output_root: str | Non
 def merge_month_into_history(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Replace whole ingested months of the store; return the store afterwards.
 
-    A store that ``output_root`` already holds is kept, and only its ingested months are written.
+    A store that ``output_root`` already holds is kept, and only its ingested months are written. A new one gets
+    the ingested months first and then the history of all others.
     """
     root = output_root or run_dir(spark, "merge_month_into_history")
     store = f"{root}/stops"
-    load_once(read_table(spark, data_dir, "stop_history"), store)
-    ingest_into_store(spark, read_table(spark, data_dir, "stop_payloads"), store, f"{root}/statuses")
+    ingested = ingest_into_store(spark, read_table(spark, data_dir, "stop_payloads"), store, f"{root}/statuses")
+    load_once(read_table(spark, data_dir, "stop_history"), store, newer=ingested)
     return scan_store(spark, store)
 
 

@@ -33,14 +33,25 @@ def sink_month(stops: DataFrame, root: str) -> None:
     )
 
 
-def load_once(stops: DataFrame, root: str) -> None:
-    """Write ``stops`` to the store if it has never been loaded before; a marker file tells."""
+def load_once(stops: DataFrame, root: str, newer: DataFrame | None = None) -> None:
+    """Write ``stops`` to the store if it has never been loaded before; a marker file tells.
+
+    ``newer`` are stops that the store has already: their months stay as they are, and the rows of ``stops`` that
+    they replace are never shuffled or written.
+    """
     fs, marker = hadoop_fs(stops.sparkSession, f"{root}/_LOADED")
     if not fs.exists(marker):
-        sink_month(stops, root)
+        sink_month(stops if newer is None else _of_other_months(stops, newer), root)
         fs.create(marker).close()
 
 
+def _of_other_months(stops: DataFrame, newer: DataFrame) -> DataFrame:
+    """The rows of ``stops`` whose month ``newer`` lacks. The store keeps an empty month as a missing one."""
+    month = F.nullif(F.col("month"), F.lit(""))
+    replaced = newer.select(month.alias("replaced")).distinct()
+    return stops.join(F.broadcast(replaced), month.eqNullSafe(F.col("replaced")), "left_anti")
+
+
 def scan_store(spark: SparkSession, root: str) -> DataFrame:
     """The store as stop rows in store column order; a ``month`` filter prunes partitions.
 

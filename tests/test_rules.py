@@ -201,6 +201,54 @@ def test_store_replaces_only_written_months(spark, scratch):
     assert got == [("a", "2019-01"), ("a", "2019-01"), ("b", "2019-02")]
 
 
+def test_a_new_store_is_loaded_around_newer_months(spark, scratch, monkeypatch):
+    from bluelamp.sources import stop_store
+
+    cols = "force_id STRING, month STRING, type STRING, officer_defined_ethnicity STRING, age_range STRING, outcome_class STRING"
+    rest = (None, "Uknown", "Uknown", "Outcome")
+    months = ("2019-01", "2019-02", "2019-02", "2019-03", "2019-03", "", None)
+    history = spark.createDataFrame([("old", month, *rest) for month in months], cols)
+    written = []
+
+    def counted(stops, root):
+        written.append(sorted(str(r.month) for r in stops.collect()))
+        sink_month(stops, root)
+
+    monkeypatch.setattr(stop_store, "sink_month", counted)
+    cases = (
+        (["2019-02"], ["", "2019-01", "2019-03", "2019-03", "None"], ["new 2019-02", "old 2019-01", "old 2019-03", "old 2019-03", "old None", "old None"]),
+        ([""], ["2019-01", "2019-02", "2019-02", "2019-03", "2019-03"], ["new None", "old 2019-01", "old 2019-02", "old 2019-02", "old 2019-03", "old 2019-03"]),
+        ([], sorted(map(str, months)), ["old 2019-01", "old 2019-02", "old 2019-02", "old 2019-03", "old 2019-03", "old None", "old None"]),
+    )
+    for case, (new, loaded, stored) in enumerate(cases):
+        store = f"{scratch}/{case}"
+        newer = spark.createDataFrame([("new", month, *rest) for month in new], cols)
+        sink_month(newer, store)
+        load_once(history, store, newer=newer)
+        load_once(history, store, newer=newer)
+        assert written.pop() == loaded and not written
+        assert sorted(f"{r.force_id} {r.month}" for r in scan_store(spark, store).collect()) == stored
+
+
+def test_merge_writes_no_stored_rows_that_it_replaces(spark, scratch, monkeypatch):
+    from bluelamp.plans import ingest as ingest_plans
+    from bluelamp.sources import stop_store
+
+    written = []
+
+    def counted(stops, root):
+        written.extend(r.month for r in stops.select("month").distinct().collect())
+        sink_month(stops, root)
+
+    monkeypatch.setattr(stop_store, "sink_month", counted)
+    monkeypatch.setattr(ingest_plans, "sink_month", counted)
+    data_dir = os.path.join(data_root(), "odd")
+    merged = ingest_plans.merge_month_into_history(spark, data_dir, f"{scratch}/out")
+    assert len(written) == len(set(written)) > 1
+    first = rows_of_spark(merged)
+    assert rows_of_spark(ingest_plans.merge_month_into_history(spark, data_dir, f"{scratch}/out")) == first
+
+
 def test_latest_outcome_tie_breaks(spark):
     rows = [(1, "b", "B", "2019-03", None), (1, "a", "A", "2019-03", "p2"), (1, "a", "A", "2019-03", None),
             (1, "a", "A", "2019-03", "p1"), (1, "z", "Z", "2019-02", "p0"), (2, "c", "C", "2018-12", None),
