@@ -230,7 +230,8 @@ def test_a_new_store_is_loaded_around_newer_months(spark, scratch, monkeypatch):
         assert sorted(f"{r.force_id} {r.month}" for r in scan_store(spark, store).collect()) == stored
 
 
-def test_merge_writes_no_stored_rows_that_it_replaces(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("job", ["merge_month_into_history", "monthly_refresh"])
+def test_no_stored_rows_are_written_that_the_ingest_replaces(spark, scratch, monkeypatch, job):
     from bluelamp.plans import ingest as ingest_plans
     from bluelamp.sources import stop_store
 
@@ -243,10 +244,12 @@ def test_merge_writes_no_stored_rows_that_it_replaces(spark, scratch, monkeypatc
     monkeypatch.setattr(stop_store, "sink_month", counted)
     monkeypatch.setattr(ingest_plans, "sink_month", counted)
     data_dir = os.path.join(data_root(), "odd")
-    merged = ingest_plans.merge_month_into_history(spark, data_dir, f"{scratch}/out")
+    again = {"overwrite": True} if job == "monthly_refresh" else {}
+    first = rows_of_spark(getattr(ingest_plans, job)(spark, data_dir, output_root=f"{scratch}/out"))
     assert len(written) == len(set(written)) > 1
-    first = rows_of_spark(merged)
-    assert rows_of_spark(ingest_plans.merge_month_into_history(spark, data_dir, f"{scratch}/out")) == first
+    stored = rows_of_spark(scan_store(spark, f"{scratch}/out/stops"))
+    assert rows_of_spark(getattr(ingest_plans, job)(spark, data_dir, output_root=f"{scratch}/out", **again)) == first
+    assert rows_of_spark(scan_store(spark, f"{scratch}/out/stops")) == stored
 
 
 def test_latest_outcome_tie_breaks(spark):
